@@ -9,10 +9,13 @@ result.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
-from souq.plans import catalog, changes, customers, identity, orders
-from souq.sources.snapshot import Snapshot, read_table, write_outputs
+from souq.plans import catalog, changes, customers, identity, intake, legacy, orders, quality, signups
+from souq.session import checkpoint_dir
+from souq.sources.snapshot import Snapshot, read_table, table_path, write_outputs
 
 
 def _finish(spark: SparkSession, out: str | None, name: str, result: DataFrame,
@@ -296,3 +299,207 @@ def cascade_delete_customers(spark, snapshot, out=None):
     s = Snapshot(spark, snapshot)
     r = changes.cascade_delete_customers({name: s[name] for name in changes.DELETE_ORDER})
     return _finish(spark, out, "cascade_delete_customers", r["deleted"], {n: r[n] for n in changes.DELETE_ORDER})
+
+
+# --- intake, signups, identity groups ----------------------------------------
+
+def validate_intake(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    checks = intake.validate_intake(s.change_log)
+    return _finish(spark, out, "validate_intake", checks, {
+        "valid": checks.where("valid"), "rejects": checks.where("NOT valid")})
+
+
+def normalize_order_requests(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "normalize_order_requests", intake.normalize_order_requests(s.change_log))
+
+
+def attach_order_requests(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    r = intake.attach_order_requests(s.change_log, s.customers)
+    return _finish(spark, out, "attach_order_requests", r["result"],
+                   {"new_orders": r["orders"], "new_customers": r["customers"]})
+
+
+def backfill_codes(spark, snapshot, out=None, width: int = 8):
+    s = Snapshot(spark, snapshot)
+    r = intake.backfill_codes(s.customers, width)
+    return _finish(spark, out, "backfill_codes", r["result"], {"customers": r["customers"]})
+
+
+def standardize_phones(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "standardize_phones", intake.standardize_phones(s.customers))
+
+
+def expire_sessions(spark, snapshot, out=None, as_of=intake.DEFAULT_AS_OF):
+    s = Snapshot(spark, snapshot)
+    kept = intake.expire_sessions(s.portal_sessions, as_of)
+    return _finish(spark, out, "expire_sessions", kept,
+                   {"portal_sessions": s.portal_sessions.join(kept.select("token_hash"), "token_hash", "left_semi")})
+
+
+def customer_identity_groups(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    checkpoint_dir(spark, tempfile.mkdtemp(prefix="souq-checkpoints-") if out is None else f"{out.rstrip('/')}/_checkpoints")
+    return _finish(spark, out, "customer_identity_groups", identity.customer_identity_groups(s.customers, s.shop_orders))
+
+
+def provision_profiles(spark, snapshot, out=None, mode: str = "overwrite"):
+    s = Snapshot(spark, snapshot)
+    r = signups.provision_profiles(signups.signups(s.change_log), mode)
+    result = r["profiles"].select("account_id", "full_name", "phone", "email", "country", "address", "role")
+    return _finish(spark, out, "provision_profiles", result, {"profiles": r["profiles"], "rejects": r["rejects"]})
+
+
+def link_signups(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    r = signups.link_signups(s.change_log, s.customers, s.shop_orders)
+    return _finish(spark, out, "link_signups", r["result"], {"customers": r["customers"], "shop_orders": r["shop_orders"]})
+
+
+def signup_intake(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    r = signups.signup_intake(s.change_log, s.customers, s.shop_orders)
+    return _finish(spark, out, "signup_intake", r["result"], {
+        "profiles": r["profiles"], "customers": r["customers"], "shop_orders": r["shop_orders"],
+        "quarantine": r["quarantine"]})
+
+
+# --- legacy migration -------------------------------------------------------
+
+def flatten_customer_documents(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    r = legacy.flatten_customer_documents(s.change_log)
+    result = r["customers"].select("phone", "name", "email", "country", "address", "status", "balance", "payload")
+    return _finish(spark, out, "flatten_customer_documents", result, {"orders": r["orders"]})
+
+
+def import_directory_documents(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "import_directory_documents", legacy.import_directory_documents(s.change_log))
+
+
+def consolidate_legacy_records(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "consolidate_legacy_records", legacy.consolidate_legacy_records(s.change_log))
+
+
+def rekey_legacy_orders(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "rekey_legacy_orders", legacy.rekey_legacy_orders(s.change_log))
+
+
+def merge_legacy_customers(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    docs = legacy.customer_docs(s.change_log)
+    r = legacy.merge_legacy_customers(s.customers, legacy.flatten_customers(docs))
+    return _finish(spark, out, "merge_legacy_customers", r["result"], {"customers": r["customers"]})
+
+
+def merge_legacy_orders(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    r = legacy.merge_legacy_orders(s.shop_orders, s.customers, legacy.incoming_orders(s.change_log))
+    return _finish(spark, out, "merge_legacy_orders", r["result"], {"shop_orders": r["shop_orders"], "dropped": r["dropped"]})
+
+
+def reconcile_load(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "reconcile_load", legacy.reconcile_load(s.change_log, s.customers, s.shop_orders))
+
+
+def legacy_import(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    r = legacy.legacy_import(s.change_log, s.customers, s.shop_orders)
+    if not out:
+        return r["result"]
+    write_outputs(spark, out, {"customers": r["customers"], "shop_orders": r["shop_orders"]})
+    imported = Snapshot(spark, out)
+    report = legacy.reconcile_load(s.change_log, imported.customers, imported.shop_orders)
+    write_outputs(spark, f"{out.rstrip('/')}/_report", {"legacy_import": r["result"], "reconcile_load": report})
+    return spark.read.parquet(table_path(f"{out.rstrip('/')}/_report", "legacy_import"))
+
+
+def nest_customer_documents(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    r = legacy.nest_customer_documents(s.customers, s.shop_orders)
+    if out:
+        r["documents"].write.mode("errorifexists").json(f"{out.rstrip('/')}/customer_documents.json")
+    return _finish(spark, out, "nest_customer_documents", r["result"])
+
+
+def export_directory_documents(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    if out:
+        legacy.export_documents_json(s.staff, s.branches, s.settlement_reports).write.mode("errorifexists").json(
+            f"{out.rstrip('/')}/directory_documents.json")
+    return _finish(spark, out, "export_directory_documents",
+                   legacy.export_directory_documents(s.staff, s.branches, s.settlement_reports))
+
+
+# --- snapshots and quality --------------------------------------------------
+
+def snapshot_load(spark, snapshot, out=None):
+    r = quality.snapshot_load(spark, snapshot)
+    if out:
+        write_outputs(spark, f"{out.rstrip('/')}/_quarantine", r["quarantine"])
+    return _finish(spark, out, "snapshot_load", r["result"])
+
+
+WRITTEN_TABLES = ("customers", "shop_orders", "staff", "branches", "settlement_reports", "products", "carts",
+                  "cart_items", "messages", "rewards", "portal_sessions")
+
+
+def snapshot_write(spark, snapshot, out=None):
+    """Without ``out``: the (table, part, rows) a write would produce; with it, the write's own count."""
+    s = Snapshot(spark, snapshot)
+    tables = {name: s[name] for name in WRITTEN_TABLES}
+    if not out:
+        return quality.snapshot_parts(tables)
+    return quality.snapshot_write(spark, tables, out)
+
+
+def snapshot_diff(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "snapshot_diff", quality.snapshot_diff(s.shop_orders, s.change_log))
+
+
+def change_feed_audit(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "change_feed_audit", quality.change_feed_audit(s.change_log))
+
+
+def ordered_listing(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "ordered_listing", quality.ordered_listing({n: s[n] for n in quality.LISTED_TABLES}))
+
+
+def audit_constraints(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    names = ("customers", "shop_orders", "staff", "branches", "settlement_reports", "products", "carts", "cart_items",
+             "messages", "rewards", "portal_sessions")
+    return _finish(spark, out, "audit_constraints", quality.audit_constraints({n: s[n] for n in names}))
+
+
+def scoped_extract(spark, snapshot, out=None):
+    s = Snapshot(spark, snapshot)
+    names = quality.STAFF_TABLES + ("carts", "cart_items")
+    return _finish(spark, out, "scoped_extract", quality.scoped_extract({n: s[n] for n in names}),
+                   {"staff_viewers": quality.staff_viewers(s.staff)})
+
+
+def ledger_refresh(spark, snapshot, out=None):
+    """Apply collection calls, then report both ledgers from the updated orders."""
+    s = Snapshot(spark, snapshot)
+    updated = changes.apply_collections(s.shop_orders, s.change_log)["shop_orders"]
+    if not out:
+        return orders.branch_ledger(updated, s.branches)
+    write_outputs(spark, out, {"shop_orders": updated})
+    fresh = Snapshot(spark, out)
+    report = f"{out.rstrip('/')}/_ledgers"
+    write_outputs(spark, report, {
+        "branch_ledger": orders.branch_ledger(fresh.shop_orders, s.branches),
+        "courier_ledger": orders.courier_ledger(fresh.shop_orders, s.staff, s.settlement_reports),
+    })
+    return spark.read.parquet(table_path(report, "branch_ledger"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souq.functions.text import digits, first_truthy, js_trim, strip_whitespace
+from souq.operators.components import connected_components
 from souq.operators.joins import salted_join
 from souq.operators.keys import newest_first, oldest_first
 from souq.plans.orders import order_view
@@ -210,3 +211,30 @@ def attribute_requests(change_log: DataFrame, sessions: DataFrame) -> DataFrame:
     c = calls(change_log.where(F.col("token_hash").isNotNull()), "cart_add", "address_change", "send_message", "cancel_order")
     tagged = with_session_customer(c, sessions, "customer_id")
     return tagged.select("seq", "kind", "customer_id", F.col("customer_id").isNotNull().alias("valid"))
+
+
+def customer_identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers that are probably one person: connected by equal non-empty phone
+    digits, or by an order that pairs with both under the admin ownership rule.
+
+    The graph is bipartite (customer, phone-digits key): every customer joins
+    its own digits key, and the id-owner of an order joins the order's digits
+    key when some customer holds those digits.  That connects exactly the
+    customers an order pairs with, without listing customer pairs.
+    """
+    cust = customers.select(F.col("id").alias("member"), digits("phone").alias("hub"))
+    own = cust.where(F.col("hub") != "")
+    view = order_view(orders)
+    order_keys = view.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("member"),
+        digits(js_trim(first_truthy(view["customer_phone"], view["p_customer_phone"], view["p_phone"]))).alias("hub"),
+    ).where(F.col("hub") != "")
+    held = own.select(F.col("hub").alias("_held")).distinct()
+    known = cust.select(F.col("member").alias("_m"))
+    order_edges = salted_join(order_keys, held, "hub", "_held", "member", how="left_semi")
+    order_edges = salted_join(order_edges, known, "member", "_m", "hub", how="left_semi")
+    comps = connected_components(cust.select("member"), own.unionByName(order_edges))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comps.join(sizes, "component").select(
+        F.col("member").alias("customer_id"), F.col("component").alias("group_id"), "group_size"
+    )
