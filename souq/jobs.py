@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from souq.plans import catalog, changes, customers, identity, intake, legacy, orders, quality, signups
 from souq.session import checkpoint_dir
 from souq.sources.snapshot import Snapshot, read_table, table_path, write_outputs
+from souq.streaming import jobs as streams
 
 
 def _finish(spark: SparkSession, out: str | None, name: str, result: DataFrame,
@@ -503,3 +504,26 @@ def ledger_refresh(spark, snapshot, out=None):
         "courier_ledger": orders.courier_ledger(fresh.shop_orders, s.staff, s.settlement_reports),
     })
     return spark.read.parquet(table_path(report, "branch_ledger"))
+
+
+# --- streams ------------------------------------------------------------------
+
+def stream_cart_state(spark, snapshot, out=None):
+    """Streaming cart state; ``out`` keeps checkpoint and state so a restart resumes."""
+    return streams.stream_cart_state(spark, snapshot, out)
+
+
+def stream_order_changes(spark, snapshot, out=None):
+    return streams.stream_order_changes(spark, snapshot, out)
+
+
+def stream_ledgers(spark, snapshot, out=None):
+    return streams.stream_ledgers(spark, snapshot, out)
+
+
+def stream_signups(spark, snapshot, out=None):
+    return streams.stream_signups(spark, snapshot, out)
+
+
+def stream_document_sync(spark, snapshot, out=None):
+    return streams.stream_document_sync(spark, snapshot, out)

@@ -93,28 +93,31 @@ def apply_status_updates(orders: DataFrame, change_log: DataFrame) -> dict[str,
     return {"result": nxt.select(F.col("id").alias("order_id"), "status", "updated_at"), "shop_orders": nxt}
 
 
-def apply_collections(orders: DataFrame, change_log: DataFrame) -> dict[str, DataFrame]:
-    """Latest collection call per known order patched into the payload."""
-    latest = latest_by(_known(collection_changes(change_log), orders), ["order_id"], "seq", ["ts", "collected"])
-    patch = latest.select(
-        "order_id", "ts", "collected",
-        F.when(F.col("collected"), F.lit(st.REMITTED)).otherwise(F.lit(st.PENDING)).alias("financial_status"),
-        F.when(F.col("collected"), iso_utc(F.col("ts"))).alias("collect_date"),
-    )
-    j = salted_join(orders, patch.withColumnRenamed("order_id", "_cid"), "id", "_cid", "id", how="left")
+def apply_collection_state(orders: DataFrame, latest: DataFrame) -> DataFrame:
+    """Orders with the latest collection call per order (order_id, ts, collected)
+    patched into their payloads; other orders unchanged."""
+    patch = latest.select(F.col("order_id").alias("_cid"), F.col("ts").alias("_cts"), F.col("collected").alias("_col"))
+    j = salted_join(orders, patch, "id", "_cid", "id", how="left")
     touched = F.col("_cid").isNotNull()
-    nxt = j.select(
+    return j.select(
         *[c for c in orders.columns if c not in ("payload", "updated_at")],
-        F.when(touched, patched_payload(F.col("payload"), F.col("collected"), F.col("ts"))).otherwise(
+        F.when(touched, patched_payload(F.col("payload"), F.col("_col"), F.col("_cts"))).otherwise(
             F.col("payload")
         ).alias("payload"),
-        F.when(touched, F.col("ts")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(touched, F.col("_cts")).otherwise(F.col("updated_at")).alias("updated_at"),
     ).select(*orders.columns)
-    result = patch.select(
-        "order_id", F.col("collected").alias("is_settled"), "financial_status", "collect_date",
+
+
+def apply_collections(orders: DataFrame, change_log: DataFrame) -> dict[str, DataFrame]:
+    """Latest collection call per known order patched into the payload."""
+    latest = latest_by(_known(collection_changes(change_log), orders), ["order_id"], "seq", ["ts", "collected"])
+    result = latest.select(
+        "order_id", F.col("collected").alias("is_settled"),
+        F.when(F.col("collected"), F.lit(st.REMITTED)).otherwise(F.lit(st.PENDING)).alias("financial_status"),
+        F.when(F.col("collected"), iso_utc(F.col("ts"))).alias("collect_date"),
         F.col("ts").alias("updated_at"),
     )
-    return {"result": result, "shop_orders": nxt}
+    return {"result": result, "shop_orders": apply_collection_state(orders, latest)}
 
 
 def _cancel_outcomes(requests: DataFrame, orders: DataFrame, updates: DataFrame | None) -> DataFrame:
