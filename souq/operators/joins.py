@@ -3,9 +3,11 @@
 * ``bounded_broadcast`` broadcasts a side only after proving it is small: it
   counts at most ``max_rows + 1`` rows of that side and falls back to a
   shuffle join beyond the bound.
-* ``salted_join`` spreads hot keys of the large side over several tasks.  Hot
-  keys are found with one aggregate over the large side and capped at
-  ``max_hot`` keys, so the hot-key table itself is size-bounded and broadcast.
+* ``salted_join`` first tries the same proof on its lookup side and broadcasts
+  it when small (no shuffle, so no skew).  Beyond the bound it spreads hot
+  keys of the large side over several tasks.  Hot keys are found with one
+  aggregate over the large side and capped at ``max_hot`` keys, so the
+  hot-key table itself is size-bounded and broadcast.
   Rows of a hot key get a salt computed from a hash of a row column (so a
   recomputed task puts every row in the same bucket again); the matching rows
   of the other side are copied once per salt.  Keys that are not hot use
@@ -27,12 +29,15 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
         return default
 
 
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    max_rows = _conf_int(df, "souq.broadcast.maxRows", DEFAULT_BROADCAST_ROWS) if max_rows is None else max_rows
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    max_rows = max_rows or _conf_int(df, "souq.broadcast.maxRows", DEFAULT_BROADCAST_ROWS)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def hot_keys(df: DataFrame, key: Column, min_rows: int, max_hot: int) -> DataFrame:
@@ -67,6 +72,9 @@ def salted_join(
     tests see exactly what an unsalted join sees.  ``salt_source`` names a
     column of ``big`` whose hash spreads a hot key's rows.
     """
+    if fits_broadcast(small):
+        joined = big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+        return joined
     buckets = buckets or _conf_int(big, "souq.skew.buckets", 16)
     min_rows = min_rows or _conf_int(big, "souq.skew.hotKeyRows", 5000)
     hot = F.broadcast(hot_keys(big, F.col(big_key), min_rows, max_hot))

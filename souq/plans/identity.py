@@ -45,33 +45,42 @@ def _customer_phone_key(customers: DataFrame, mode: str):
 def owner_pairs(orders: DataFrame, customers: DataFrame, mode: str = "guarded", extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct (customer_id, order_id, matched_by) pairs under an ownership rule.
 
-    ``extra`` carries order-view columns (status, created_at, …) along.
-    matched_by is 'id' when the id rule holds, else 'phone'.
+    "Same id OR same phone key" is one equi-join on a tagged key: every order
+    and every customer contributes an ``i:<id>`` key and a ``p:<phone key>``
+    key.  A customer matching one order both ways would appear twice; the
+    phone match is dropped when the id rule holds for the same customer, so
+    each pair appears once without a de-duplicating shuffle.  ``extra``
+    carries order-view columns (status, created_at, …) along.
     """
     view = order_view(orders)
-    cols = ["order_id", *extra]
-    cust = customers.select(F.col("id").alias("c_id"), _customer_phone_key(customers, mode).alias("c_key"))
-
-    by_id = salted_join(
-        view.where(F.col("customer_id").isNotNull()).select(*cols, "customer_id"),
-        cust.select("c_id"),
-        "customer_id",
-        "c_id",
+    cols = ["order_id", "customer_id", *[c for c in extra if c != "customer_id"]]
+    phone = _order_phone_key(view, mode)
+    phone_ok = (phone != "") if mode == "guarded" else phone.isNotNull()
+    o_keys = view.select(
+        *cols,
+        F.explode(F.array(
+            F.when(F.col("customer_id").isNotNull(), F.concat(F.lit("i:"), F.col("customer_id"))),
+            F.when(phone_ok, F.concat(F.lit("p:"), phone)),
+        )).alias("o_key"),
+    ).where(F.col("o_key").isNotNull())
+    c_phone = _customer_phone_key(customers, mode)
+    c_phone_ok = (c_phone != "") if mode == "guarded" else c_phone.isNotNull()
+    c_keys = customers.select(
+        F.col("id").alias("c_id"),
+        F.explode(F.array(
+            F.concat(F.lit("i:"), F.col("id")),
+            F.when(c_phone_ok, F.concat(F.lit("p:"), c_phone)),
+        )).alias("c_key"),
+    ).where(F.col("c_key").isNotNull())
+    j = salted_join(o_keys, c_keys, "o_key", "c_key", "order_id", how="inner")
+    by_id = F.col("o_key").startswith("i:")
+    same_customer = F.coalesce(F.col("customer_id") == F.col("c_id"), F.lit(False))
+    kept = j.where(by_id | ~same_customer)
+    return kept.select(
+        F.col("c_id").alias("customer_id"),
         "order_id",
-        how="inner",
-    ).select(F.col("c_id").alias("customer_id"), *cols, F.lit("id").alias("matched_by"))
-
-    keyed = view.select(*cols, _order_phone_key(view, mode).alias("o_key"))
-    c_keyed = cust
-    if mode == "guarded":
-        keyed = keyed.where(F.col("o_key") != "")
-        c_keyed = cust.where(F.col("c_key") != "")
-    by_phone = salted_join(keyed, c_keyed, "o_key", "c_key", "order_id", how="inner").select(
-        F.col("c_id").alias("customer_id"), *cols, F.lit("phone").alias("matched_by")
-    )
-    both = by_id.unionByName(by_phone)
-    return both.groupBy("customer_id", "order_id").agg(
-        F.min("matched_by").alias("matched_by"), *[F.first(c).alias(c) for c in extra]
+        F.when(by_id, "id").otherwise("phone").alias("matched_by"),
+        *[c for c in extra],
     )
 
 

@@ -29,9 +29,12 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "souq.skew.hotKeyRows": "50",
+            "souq.broadcast.maxRows": "0",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Broadcasts are disabled here so every join takes the salted shuffle
+    # path; the entry checks run with the default broadcast bound.
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="souq-ckpt-"))
     yield session
