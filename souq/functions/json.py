@@ -158,9 +158,10 @@ def array_length(v: Column, key: str) -> Column:
 class Doc:
     """Keys of one JSON column, extracted once per row.
 
-    ``attach`` adds, for every key, the key's variant node and its schema
-    string as columns named ``<prefix><key>`` and ``<prefix><key>__t``; the
-    accessors build rules from those columns.
+    ``attach`` adds, for every key, the key's variant node, its schema string
+    and its text as columns named ``<prefix><key>``, ``<prefix><key>__t`` and
+    ``<prefix><key>__s``; the accessors build rules from those columns, so
+    each key is read out of the document once per row.
     """
 
     def __init__(self, prefix: str):
@@ -172,7 +173,9 @@ class Doc:
         df = df.withColumn(doc, parse(source))
         df = df.select("*", *[get(F.col(doc), k).alias(self.prefix + k) for k in keys])
         return df.select(
-            "*", *[F.schema_of_variant(F.col(self.prefix + k)).alias(self.prefix + k + "__t") for k in keys]
+            "*",
+            *[F.schema_of_variant(F.col(self.prefix + k)).alias(self.prefix + k + "__t") for k in keys],
+            *[text_of(F.col(self.prefix + k)).alias(self.prefix + k + "__s") for k in keys],
         )
 
     def helper_columns(self, df: DataFrame) -> list[str]:
@@ -188,7 +191,7 @@ class Doc:
         return kind_of(self.node(key), self.schema(key))
 
     def text(self, key: str) -> Column:
-        return text_of(self.node(key))
+        return F.col(self.prefix + key + "__s")
 
     def string(self, key: str) -> Column:
         return F.when(self.schema(key) == "STRING", self.text(key))
@@ -197,16 +200,26 @@ class Doc:
         return present_of(self.node(key), self.schema(key))
 
     def truthy(self, key: str) -> Column:
-        return truthy_of(self.node(key), self.schema(key))
+        node, schema = self.node(key), self.schema(key)
+        return (
+            F.when(node.isNull() | (schema == "VOID"), False)
+            .when(schema == "BOOLEAN", F.coalesce(self.text(key) == "true", F.lit(False)))
+            .when(schema == "STRING", F.coalesce(self.text(key) != "", F.lit(False)))
+            .when(_is_number(node, schema), F.coalesce(F.try_variant_get(node, "$", "double") != 0, F.lit(False)))
+            .otherwise(True)
+        )
 
     def truthy_text(self, key: str) -> Column:
         return F.when(self.truthy(key), self.text(key))
 
     def is_true(self, key: str) -> Column:
-        return is_true_of(self.node(key), self.schema(key))
+        return F.coalesce((self.schema(key) == "BOOLEAN") & (self.text(key) == "true"), F.lit(False))
 
     def number(self, key: str, target: str = WIDE) -> Column:
-        return number_of(self.node(key), self.schema(key), target)
+        node, schema = self.node(key), self.schema(key)
+        return F.when(_is_number(node, schema), F.try_variant_get(node, "$", target)).when(
+            schema == "STRING", try_cast(js_trim(self.text(key)), target)
+        )
 
     def array_length(self, key: str) -> Column:
         return F.when(

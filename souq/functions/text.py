@@ -20,6 +20,17 @@ from pyspark.sql import functions as F
 # whitespace), every Unicode separator (\p{Z}) and the byte-order mark.
 JS_WHITESPACE = r"[\s\p{Z}\x{FEFF}]"
 
+# The same set listed out (ECMAScript WhiteSpace and LineTerminator): tab,
+# line feed, vertical tab, form feed, carriage return, space, no-break space,
+# ogham space mark, en quad through hair space, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic
+# space, byte-order mark.
+JS_WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
+
 
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -27,7 +38,7 @@ def col(c: Column | str) -> Column:
 
 def js_trim(c: Column | str) -> Column:
     """Trim all surrounding whitespace; NULL stays NULL."""
-    return F.regexp_replace(col(c), rf"^{JS_WHITESPACE}+|{JS_WHITESPACE}+$", "")
+    return F.btrim(col(c), F.lit(JS_WHITESPACE_CHARS))
 
 
 def space_trim(c: Column | str) -> Column:
