@@ -56,7 +56,7 @@ def flatten_customers(docs: DataFrame) -> DataFrame:
     """One customer row per phone, the last document winning."""
     item = F.col("item")
     rows = docs.where(F.col("phone") != "").select(
-        "seq", "pos", "phone",
+        "seq", "pos", "ts", "phone",
         F.coalesce(J.truthy_text(item, "name"), J.truthy_text(item, "full_name"), F.lit("")).alias("name"),
         J.truthy_text(item, "email").alias("email"),
         J.truthy_text(item, "country").alias("country"),
@@ -72,13 +72,13 @@ def flatten_customers(docs: DataFrame) -> DataFrame:
 def flatten_orders(docs: DataFrame) -> DataFrame:
     """Nested orders of documents with a phone; the last duplicate legacy id wins."""
     nested = docs.where(F.col("phone") != "").select(
-        "seq", F.col("pos").alias("doc_pos"), "phone",
+        "seq", "ts", F.col("pos").alias("doc_pos"), "phone",
         F.posexplode(F.try_variant_get("item", "$.orders", "array<variant>")).alias("order_pos", "o"),
     )
     o = F.col("o")
     original = F.coalesce(J.truthy_text(o, "legacyId"), J.truthy_text(o, "id"), J.truthy_text(o, "orderId"))
     rows = nested.select(
-        "seq", "doc_pos", "order_pos", "phone",
+        "seq", "ts", "doc_pos", "order_pos", "phone",
         original.alias("original"),
         F.coalesce(original, F.concat(F.col("phone"), F.lit("-"), F.col("order_pos").cast("string"))).alias("legacy_id"),
         F.coalesce(J.truthy_text(o, "status"), F.lit("new")).alias("status"),
@@ -149,7 +149,7 @@ def merge_legacy_customers(customers: DataFrame, incoming: DataFrame) -> dict[st
         F.col("i.country").alias("country"), F.col("i.address").alias("address"), F.col("i.status").alias("status"),
         F.when(matched, F.col("c.balance")).otherwise(F.col("i.balance")).cast("decimal(14,2)").alias("balance"),
         merged_payload.alias("payload"),
-        F.col("c.id").alias("_id"), F.col("i.seq").alias("_seq"),
+        F.col("c.id").alias("_id"), F.col("i.seq").alias("_seq"), F.col("i.ts").alias("_ts"),
     )
     updates = result.where(F.col("outcome") == "updated")
     cj = customers.join(updates.select(*[F.col(x).alias("u_" + x) for x in
@@ -165,9 +165,9 @@ def merge_legacy_customers(customers: DataFrame, incoming: DataFrame) -> dict[st
         F.concat(F.lit("customer-"), F.md5(F.concat(F.lit("legacy:"), F.col("phone")))).alias("id"),
         F.lit(None).cast("string").alias("auth_user_id"), "phone", "name", "email", "country", "address", "status",
         "balance", F.lit(None).cast("string").alias("customer_code"), F.lit(None).cast("string").alias("password_hash"),
-        "payload", F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"),
+        "payload", F.col("_ts").alias("created_at"), F.col("_ts").alias("updated_at"),
     )
-    return {"result": result.drop("_id", "_seq"), "customers": kept.unionByName(inserted)}
+    return {"result": result.drop("_id", "_seq", "_ts"), "customers": kept.unionByName(inserted)}
 
 
 def incoming_orders(change_log: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def incoming_orders(change_log: DataFrame) -> DataFrame:
     keys = rekey(rows)
     rows = rows.join(keys, ["original", "phone"], "left").withColumn(
         "legacy_id", F.coalesce("new_legacy_id", "legacy_id"))
-    return last_orders(rows).select("legacy_id", "phone", "status", "payload")
+    return last_orders(rows).select("legacy_id", "phone", "status", "payload", "ts")
 
 
 def merge_legacy_orders(orders: DataFrame, customers: DataFrame, incoming: DataFrame) -> dict[str, DataFrame]:
@@ -198,6 +198,7 @@ def merge_legacy_orders(orders: DataFrame, customers: DataFrame, incoming: DataF
         F.col("status").alias("n_status"),
         F.when(matched, F.to_json(shallow_merge(as_map(F.col("_old_payload")), as_map(F.col("payload"))))).otherwise(
             F.col("payload")).alias("n_payload"),
+        F.col("ts").alias("n_ts"),
     )
     oj = orders.join(merged.where(F.col("_oid").isNotNull()), F.col("id") == F.col("_oid"), "left")
     upd = F.col("_oid").isNotNull()
@@ -208,7 +209,7 @@ def merge_legacy_orders(orders: DataFrame, customers: DataFrame, incoming: DataF
         F.concat(F.lit("order-"), F.md5(F.concat(F.lit("legacy:"), F.col("n_legacy_id")))).alias("id"),
         F.col("n_legacy_id").alias("legacy_id"), F.col("n_customer_id").alias("customer_id"), F.col("n_phone").alias("customer_phone"),
         F.col("n_status").alias("status"), F.col("n_payload").alias("payload"),
-        F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"),
+        F.col("n_ts").alias("created_at"), F.col("n_ts").alias("updated_at"),
     )
     return {"result": result, "shop_orders": kept.unionByName(inserted), "dropped": dropped}
 
