@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the customer views."""
 
 from souq.plans.identity_sql import ATTRIBUTE_ORDERS_GUARDED_SQL, ATTRIBUTE_ORDERS_PORTAL_SQL
-from souq.plans.orders_sql import js_trim
+from souq.plans.orders_sql import js_trim, truthy
 
 CUSTOMER_ORDER_COUNTS_SQL = f"""
 WITH pairs AS ({ATTRIBUTE_ORDERS_GUARDED_SQL}),
@@ -100,3 +100,42 @@ SELECT seq, kind, ts, deliveries, coalesce(ts < prev_max, false) AS late,
     AS lateness_seconds
 FROM prev
 """
+
+
+def _num(t: str, s: str) -> str:
+    """A JSON number or numeric string as a decimal, NULL otherwise."""
+    return (f"(CASE WHEN {t} = 'VARCHAR' THEN TRY_CAST({js_trim(s)} AS DECIMAL(38,10)) "
+            f"WHEN {t} IN ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') THEN NULL "
+            f"ELSE TRY_CAST({s} AS DECIMAL(38,10)) END)")
+
+
+def _j(key: str) -> tuple[str, str]:
+    return f"json_type(payload, '$.{key}')", f"json_extract_string(payload, '$.{key}')"
+
+
+CUSTOMER_DIRECTORY_SQL = f"""
+SELECT id AS customer_id,
+  coalesce(nullif(customer_code, ''), CASE WHEN {truthy(*_j('code'))} THEN {_j('code')[1]} END, '') AS code,
+  name, phone,
+  concat_ws(' / ', nullif(country, ''), CASE WHEN {truthy(*_j('state'))} THEN {_j('state')[1]} END) AS region,
+  address,
+  CAST(trunc(CASE WHEN {_j('completedOrders')[0]} IS NOT NULL AND {_j('completedOrders')[0]} <> 'NULL'
+                  THEN {_num(*_j('completedOrders'))}
+                  WHEN {_j('completed_orders')[0]} IS NOT NULL AND {_j('completed_orders')[0]} <> 'NULL'
+                  THEN {_num(*_j('completed_orders'))}
+                  ELSE 0 END) AS BIGINT) AS completed,
+  CAST(trunc(CASE WHEN {truthy(*_j('usageCount'))} THEN {_num(*_j('usageCount'))} ELSE 0 END) AS BIGINT) AS usage,
+  CAST(CASE WHEN json_type(payload, '$.rewardsLog') = 'ARRAY' THEN json_array_length(payload, '$.rewardsLog') ELSE 0 END
+       AS INTEGER) AS reward_log,
+  balance > 0 AS balance_eligible
+FROM customers
+"""
+
+ACTIVITY_LOG_SQL = """
+SELECT 'message' AS entry, m.id AS entry_id, m.customer_id, coalesce(nullif(c.name, ''), m.customer_id) AS customer_label,
+       m.body, CAST(NULL AS DECIMAL(12,2)) AS amount, m.created_at
+FROM messages m LEFT JOIN customers c ON c.id = m.customer_id
+UNION ALL
+SELECT 'reward', r.id, r.customer_id, coalesce(nullif(c.name, ''), r.customer_id), coalesce(r.note, ''), r.amount, r.created_at
+FROM rewards r LEFT JOIN customers c ON c.id = r.customer_id
+"""

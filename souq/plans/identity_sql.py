@@ -79,3 +79,55 @@ SELECT customer_id, digits, country_code, international,
   count(*) OVER (PARTITION BY international) AS international_holders
 FROM i
 """
+
+_OLDEST_BY_DIGITS = f"""SELECT {digits('phone')} AS dd, arg_min(id, (created_at, id)) AS cid FROM customers"""
+
+RESOLVE_ACCOUNTS_SQL = f"""
+WITH sig AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'signup'),
+s AS (
+  SELECT json_extract_string(args, '$.id') AS account_id, arg_max(args, seq) AS args
+  FROM sig WHERE json_extract_string(args, '$.id') IS NOT NULL GROUP BY 1
+),
+d AS (
+  SELECT account_id, {digits("json_extract_string(args, '$.phone')")} AS dp,
+         {digits("json_extract_string(args, '$.raw_user_meta_data.phone')")} AS dm
+  FROM s
+),
+oldest AS ({_OLDEST_BY_DIGITS} GROUP BY 1),
+acct AS (SELECT auth_user_id, arg_min(id, (created_at, id)) AS cid FROM customers WHERE auth_user_id IS NOT NULL GROUP BY 1)
+SELECT d.account_id, coalesce(a.cid, p.cid, m.cid) AS customer_id,
+  CASE WHEN a.cid IS NOT NULL THEN 'account' WHEN p.cid IS NOT NULL THEN 'phone'
+       WHEN m.cid IS NOT NULL THEN 'meta_phone' END AS matched_by
+FROM d LEFT JOIN acct a ON a.auth_user_id = d.account_id
+LEFT JOIN oldest p ON p.dd = d.dp AND d.dp <> ''
+LEFT JOIN oldest m ON m.dd = d.dm AND d.dm <> ''
+"""
+
+MATCH_CONTACT_LIST_SQL = f"""
+WITH contacts AS (
+  SELECT DISTINCT json_extract_string(args, '$.phone') AS contact FROM change_log
+  WHERE kind = 'order_request' AND json_type(args, '$.phone') = 'VARCHAR' AND json_extract_string(args, '$.phone') <> ''
+),
+act AS (SELECT {digits('phone')} AS dd, arg_min(id, (created_at, id)) AS cid FROM customers WHERE status = 'active' GROUP BY 1),
+c AS (
+  SELECT contact, {digits('contact')} AS d1,
+    CASE WHEN regexp_replace(contact, '^0+', '') <> contact AND regexp_replace(contact, '^0+', '') <> ''
+         THEN {digits("regexp_replace(contact, '^0+', '')")} END AS d2
+  FROM contacts
+)
+SELECT c.contact, coalesce(a1.cid, a2.cid) AS customer_id,
+  CASE WHEN a1.cid IS NOT NULL THEN 'as_written' WHEN a2.cid IS NOT NULL THEN 'zeros_stripped' END AS matched_on
+FROM c LEFT JOIN act a1 ON a1.dd = c.d1 LEFT JOIN act a2 ON a2.dd = c.d2
+"""
+
+SCREEN_DUPLICATE_PHONES_SQL = f"""
+WITH ch AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'account_upsert'),
+cand AS (
+  SELECT seq, {digits(js_trim("json_extract_string(args, '$.phone')"))} AS digits,
+         {js_trim("coalesce(json_extract_string(args, '$.name'), '')")} AS name
+  FROM ch WHERE json_type(args, '$.customer_id') IS NULL OR json_type(args, '$.customer_id') = 'NULL'
+),
+newest AS (SELECT {digits('phone')} AS dd, arg_min(id, (-epoch_us(created_at), id)) AS cid FROM customers GROUP BY 1)
+SELECT seq, digits, n.cid IS NOT NULL AS duplicate, n.cid AS existing_customer_id
+FROM cand LEFT JOIN newest n ON n.dd = cand.digits WHERE name <> '' AND digits <> ''
+"""

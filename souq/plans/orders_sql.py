@@ -153,3 +153,26 @@ STAFF_ROSTER_SQL = """
 SELECT id AS staff_id, name, phone, status, coalesce(json_extract_string(payload, '$.address'), '') AS address, created_at
 FROM staff WHERE role = 'delivery'
 """
+
+COURIER_OPEN_ORDERS_SQL = f"""
+WITH {ORDER_FACTS_CTE}
+SELECT s.id AS staff_id, s.name AS courier, f.order_id, f.label,
+  coalesce({js_trim("CASE WHEN coalesce(c.name, '') <> '' THEN c.name ELSE nullif(json_extract_string(o.payload, '$.customerName'), '') END")}, '') AS customer_name,
+  coalesce({js_trim("CASE WHEN coalesce(c.phone, '') <> '' THEN c.phone ELSE nullif(f.customer_phone, '') END")}, '') AS customer_phone,
+  f.amount, f.status, CASE WHEN f.branch = '' THEN '---' ELSE f.branch END AS branch
+FROM order_facts f JOIN staff s ON s.role = 'delivery' AND s.name = f.courier AND NOT f.settled
+JOIN shop_orders o ON o.id = f.order_id
+LEFT JOIN customers c ON c.id = f.customer_id
+"""
+
+ORDER_REGISTER_SQL = f"""
+WITH {ORDER_FACTS_CTE}
+SELECT f.order_id, f.customer_id, f.label,
+  coalesce({js_trim("coalesce(nullif(c.name, ''), nullif(json_extract_string(o.payload, '$.customerName'), ''))")}, '') AS name,
+  coalesce({js_trim("coalesce(nullif(c.phone, ''), nullif(o.customer_phone, ''))")}, '') AS phone,
+  coalesce({js_trim("coalesce(nullif(c.address, ''), nullif(json_extract_string(o.payload, '$.address'), ''))")}, '') AS address,
+  coalesce({js_trim("coalesce(nullif(json_extract_string(o.payload, '$.details'), ''), nullif(json_extract_string(o.payload, '$.productName'), ''), nullif(json_extract_string(o.payload, '$.notes'), ''))")}, '') AS details,
+  f.amount, f.branch, f.courier, o.status, o.created_at
+FROM order_facts f JOIN shop_orders o ON o.id = f.order_id
+LEFT JOIN customers c ON c.id = o.customer_id
+"""
