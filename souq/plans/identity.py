@@ -25,7 +25,7 @@ from souq.sources.changes import call_args, calls, with_session_customer
 MODES = ("portal", "payload", "guarded", "raw")
 
 
-def _order_phone_key(view: DataFrame, mode: str):
+def order_phone_key(view: DataFrame, mode: str):
     contact = first_truthy(view["customer_phone"], view["p_customer_phone"], view["p_phone"])
     if mode == "portal":
         return digits("customer_phone")
@@ -38,7 +38,7 @@ def _order_phone_key(view: DataFrame, mode: str):
     raise ValueError(f"unknown ownership mode {mode!r}")
 
 
-def _customer_phone_key(customers: DataFrame, mode: str):
+def customer_phone_key(customers: DataFrame, mode: str):
     return F.col("phone") if mode == "raw" else digits("phone")
 
 
@@ -54,7 +54,7 @@ def owner_pairs(orders: DataFrame, customers: DataFrame, mode: str = "guarded",
     """
     view = order_view(orders)
     cols = ["order_id", "customer_id", *[c for c in extra if c != "customer_id"]]
-    phone = _order_phone_key(view, mode)
+    phone = order_phone_key(view, mode)
     phone_ok = (phone != "") if mode == "guarded" else phone.isNotNull()
     o_keys = view.select(
         *cols,
@@ -63,7 +63,7 @@ def owner_pairs(orders: DataFrame, customers: DataFrame, mode: str = "guarded",
             F.when(phone_ok, F.concat(F.lit("p:"), phone)),
         )).alias("o_key"),
     ).where(F.col("o_key").isNotNull())
-    c_phone = _customer_phone_key(customers, mode)
+    c_phone = customer_phone_key(customers, mode)
     c_phone_ok = (c_phone != "") if mode == "guarded" else c_phone.isNotNull()
     c_keys = customers.select(
         F.col("id").alias("c_id"),
@@ -84,6 +84,46 @@ def owner_pairs(orders: DataFrame, customers: DataFrame, mode: str = "guarded",
     )
 
 
+def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict | None = None) -> DataFrame:
+    """Per customer: owned orders (``orders``) and owned orders meeting each flag,
+    without listing (customer, order) pairs.
+
+    An order is owned by customer c when its customer_id is c (A) or its phone
+    key equals c's key (B).  Counting by inclusion-exclusion,
+    owned(c) = A(c) + B(key(c)) - both(c), where both(c) counts orders whose
+    customer_id is c and whose key equals c's key.  A, B and both are plain
+    aggregates, so a phone key shared by millions of orders and customers
+    (the empty key in the portal rule) costs one row per key.  ``flags`` maps
+    output names to boolean expressions over the order view; every customer
+    gets a row, zeros included.
+    """
+    flags = flags or {}
+    view = order_view(orders)
+    key = order_phone_key(view, mode)
+    o = view.select("order_id", "customer_id", key.alias("o_key"), *[c.alias(n) for n, c in flags.items()])
+    key_ok = (F.col("o_key") != "") if mode == "guarded" else F.col("o_key").isNotNull()
+
+    def metrics(prefix):
+        return [F.count(F.lit(1)).alias(prefix + "orders")] + [F.count_if(F.col(n)).alias(prefix + n) for n in flags]
+
+    by_id = o.where(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("a_id")).agg(*metrics("a_"))
+    by_key = o.where(key_ok).groupBy(F.col("o_key").alias("b_key")).agg(*metrics("b_"))
+    c_key = customer_phone_key(customers, mode)
+    cust = customers.select(F.col("id").alias("c_id"), c_key.alias("c_key"))
+    both = salted_join(o.where(F.col("customer_id").isNotNull() & key_ok), cust, "customer_id", "c_id", "order_id",
+                       how="inner").where(F.col("o_key") == F.col("c_key"))
+    both = both.groupBy(F.col("customer_id").alias("x_id")).agg(*metrics("x_"))
+    j = cust.join(by_id, F.col("c_id") == F.col("a_id"), "left")
+    j = salted_join(j, by_key, "c_key", "b_key", "c_id", how="left")
+    j = j.join(both, F.col("c_id") == F.col("x_id"), "left")
+
+    def owned(name):
+        return (F.coalesce(F.col("a_" + name), F.lit(0)) + F.coalesce(F.col("b_" + name), F.lit(0))
+                - F.coalesce(F.col("x_" + name), F.lit(0))).cast("bigint").alias(name)
+
+    return j.select(F.col("c_id").alias("customer_id"), owned("orders"), *[owned(n) for n in flags])
+
+
 def attribute_orders(orders: DataFrame, customers: DataFrame, mode: str) -> DataFrame:
     return owner_pairs(orders, customers, mode).select("customer_id", "order_id", "matched_by")
 

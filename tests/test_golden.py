@@ -225,3 +225,12 @@ def test_rekey_suffixes_every_shared_id(spark):
     log = golden.change_log(spark, [(1, "doc_write", None, {"key": "adminCustomersList", "value": docs})])
     got = {(r["original"], r["phone"]): r["new_legacy_id"] for r in legacy.rekey_legacy_orders(log).collect()}
     assert got == {("#X-1", "111"): "X-1-111", ("#X-1", "222"): "X-1-222", ("#X-2", "111"): "X-2"}
+
+
+def test_portal_counts_agree_with_portal_pairs(spark, sf001):
+    from souq.sources.snapshot import Snapshot
+    s = Snapshot(spark, sf001)
+    docs = by_key(customers.portal_documents(s.customers, s.shop_orders, s.messages, s.rewards), "customer_id", "orders")
+    lists = by_key(customers.customer_360(s.customers, s.shop_orders, s.messages, s.rewards), "customer_id", "order_ids")
+    assert docs.keys() == lists.keys()
+    assert all(docs[c][0] == len(lists[c][0]) for c in docs)
