@@ -1,10 +1,11 @@
 """Schema-on-read access to the JSON ``payload`` and ``args`` columns.
 
-Payloads are parsed once per row into Spark's VARIANT type with
-``try_parse_json`` (malformed text gives NULL instead of failing the job).
-``Doc.attach`` then pulls out each key a job reads, together with the key's
-JSON type, in separate projection levels, so the text is parsed once and
-each key's type is computed once per row however many rules read it.
+Payloads are parsed once per row.  ``Doc.attach`` reads just the keys a job
+needs with ``from_json`` into VARIANT-typed fields (malformed text gives
+NULLs instead of failing the job), then adds each key's JSON type and text in
+separate projection levels, so each key's type is computed once per row
+however many rules read it.  ``parse`` gives a whole-document variant for
+the few places that walk nested documents.
 
 The application that wrote these payloads runs JavaScript, so presence and
 truth follow JavaScript rules: a key can be absent, JSON ``null``, a boolean,
@@ -17,6 +18,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from souq.functions.text import col, js_trim, try_cast
 
@@ -170,8 +172,12 @@ class Doc:
     def attach(self, df: DataFrame, source: str, keys: Iterable[str]) -> DataFrame:
         keys = list(dict.fromkeys(keys))
         doc = f"{self.prefix}_doc"
-        df = df.withColumn(doc, parse(source))
-        df = df.select("*", *[get(F.col(doc), k).alias(self.prefix + k) for k in keys])
+        # Only the listed keys are read, each kept as a variant: the parser
+        # skips every other key (long notes, lineage arrays) without building
+        # it, and fields no caller uses are pruned from the schema.
+        schema = StructType([StructField(k, VariantType(), True) for k in keys])
+        df = df.withColumn(doc, F.from_json(col(source), schema))
+        df = df.select("*", *[F.col(doc).getField(k).alias(self.prefix + k) for k in keys])
         return df.select(
             "*",
             *[F.schema_of_variant(F.col(self.prefix + k)).alias(self.prefix + k + "__t") for k in keys],
