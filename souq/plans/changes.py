@@ -432,39 +432,79 @@ def upsert_customer_accounts(customers: DataFrame, change_log: DataFrame) -> dic
 DELETE_ORDER = ("customers", "shop_orders", "messages", "rewards", "portal_sessions", "carts", "cart_items")
 
 
-def cascade_delete_customers(tables: dict[str, DataFrame], doomed: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Delete customers (by default those whose trimmed, lower-cased status is
-    'blocked') and every row that depends on them.
-
-    Returns ``deleted`` (table_name, id) and the remaining rows of each table.
+def _drop(df: DataFrame, key: str, gone: DataFrame) -> DataFrame:
+    return df.join(gone.select(F.col("id").alias("_del")), F.col(key) == F.col("_del"), "left_anti")
+
+
+def cascade_delete(tables: dict[str, DataFrame], table: str, ids: DataFrame) -> dict[str, DataFrame]:
+    """Delete rows of ``table`` (``ids``: one column ``id``) with the database's
+    cascade rules, returning ``deleted`` (table_name, id), ``refused``
+    (table_name, id, reason) and the next version of every affected table.
+
+    * customers take their orders (linked by id), messages, rewards, portal
+      sessions, carts and cart items; messages citing a deleted order go too;
+    * shop_orders take the messages that cite them;
+    * accounts (ids of signed-up users) take their profile and carts, and the
+      links to them elsewhere (customers.auth_user_id, rewards.granted_by) are
+      set to NULL;
+    * products are refused while any cart item holds them;
+    * staff, branches and settlement reports simply go.
     """
-    customers = tables["customers"]
-    if doomed is None:
-        doomed = customers.where(F.lower(js_trim("status")) == "blocked").select("id")
-    gone_c = doomed.select(F.col("id").alias("_gc"))
-    orders = tables["shop_orders"]
-    gone_o = salted_join(orders, gone_c, "customer_id", "_gc", "id", how="left_semi").select(F.col("id").alias("_go"))
-    msgs = tables["messages"]
-    m_by_c = salted_join(msgs, gone_c, "customer_id", "_gc", "id", how="left_semi")
-    m_by_o = msgs.join(gone_o, F.col("order_id") == F.col("_go"), "left_semi")
-    gone_m = m_by_c.select("id").unionByName(m_by_o.select("id")).distinct()
-    gone_r = tables["rewards"].join(gone_c, F.col("customer_id") == F.col("_gc"), "left_semi").select("id")
-    gone_s = tables["portal_sessions"].join(gone_c, F.col("customer_id") == F.col("_gc"), "left_semi").select(
-        F.col("token_hash").alias("id"))
-    gone_k = tables["carts"].join(gone_c, F.col("customer_id") == F.col("_gc"), "left_semi").select("id")
-    gone_i = tables["cart_items"].join(gone_k.select(F.col("id").alias("_gk")), F.col("cart_id") == F.col("_gk"),
-                                       "left_semi").select("id")
-    deleted_ids = {
-        "customers": doomed.select("id"), "shop_orders": gone_o.select(F.col("_go").alias("id")),
-        "messages": gone_m, "rewards": gone_r, "portal_sessions": gone_s, "carts": gone_k, "cart_items": gone_i,
-    }
+    ids = ids.select("id").distinct()
+    gone: dict[str, DataFrame] = {}
+    refused = None
+    out: dict[str, DataFrame] = {}
+    if table == "customers":
+        gone["customers"] = ids
+        c = ids.select(F.col("id").alias("_gc"))
+        gone["shop_orders"] = salted_join(tables["shop_orders"], c, "customer_id", "_gc", "id", how="left_semi").select("id")
+        o = gone["shop_orders"].select(F.col("id").alias("_go"))
+        msgs = tables["messages"]
+        by_c = salted_join(msgs, c, "customer_id", "_gc", "id", how="left_semi").select("id")
+        by_o = msgs.join(o, F.col("order_id") == F.col("_go"), "left_semi").select("id")
+        gone["messages"] = by_c.unionByName(by_o).distinct()
+        gone["rewards"] = tables["rewards"].join(c, F.col("customer_id") == F.col("_gc"), "left_semi").select("id")
+        gone["portal_sessions"] = tables["portal_sessions"].join(c, F.col("customer_id") == F.col("_gc"), "left_semi").select(
+            F.col("token_hash").alias("id"))
+        gone["carts"] = tables["carts"].join(c, F.col("customer_id") == F.col("_gc"), "left_semi").select("id")
+    elif table == "shop_orders":
+        gone["shop_orders"] = ids
+        gone["messages"] = tables["messages"].join(ids.select(F.col("id").alias("_go")), F.col("order_id") == F.col("_go"),
+                                                   "left_semi").select("id")
+    elif table == "accounts":
+        a = ids.select(F.col("id").alias("_ga"))
+        if "profiles" in tables:
+            gone["profiles"] = tables["profiles"].join(a, F.col("id") == F.col("_ga"), "left_semi").select("id")
+        gone["carts"] = tables["carts"].join(a, F.col("user_id") == F.col("_ga"), "left_semi").select("id")
+        cust = tables["customers"].join(a, F.col("auth_user_id") == F.col("_ga"), "left")
+        out["customers"] = cust.withColumn("auth_user_id", F.when(F.col("_ga").isNull(), F.col("auth_user_id"))).drop("_ga")
+        rew = tables["rewards"].join(a, F.col("granted_by") == F.col("_ga"), "left")
+        out["rewards"] = rew.withColumn("granted_by", F.when(F.col("_ga").isNull(), F.col("granted_by"))).drop("_ga")
+    elif table == "products":
+        held = tables["cart_items"].select(F.col("product_id").alias("_pid")).distinct()
+        blocked = ids.join(held, F.col("id") == F.col("_pid"), "left_semi")
+        refused = blocked.select(F.lit("products").alias("table_name"), "id", F.lit("in_cart").alias("reason"))
+        gone["products"] = ids.join(blocked, "id", "left_anti")
+    else:
+        gone[table] = ids
+    if "carts" in gone:
+        gone["cart_items"] = tables["cart_items"].join(gone["carts"].select(F.col("id").alias("_gk")),
+                                                       F.col("cart_id") == F.col("_gk"), "left_semi").select("id")
     deleted = None
-    for name in DELETE_ORDER:
-        part = deleted_ids[name].select(F.lit(name).alias("table_name"), "id")
+    for name, rows in gone.items():
+        part = rows.select(F.lit(name).alias("table_name"), "id")
         deleted = part if deleted is None else deleted.unionByName(part)
-    out = {"deleted": deleted}
-    for name in DELETE_ORDER:
+    for name, rows in gone.items():
         key = "token_hash" if name == "portal_sessions" else "id"
-        out[name] = tables[name].join(deleted_ids[name].select(F.col("id").alias("_del")), F.col(key) == F.col("_del"),
-                                      "left_anti")
-    return out
+        out[name] = _drop(out.get(name, tables[name]), key, rows)
+    spark = ids.sparkSession
+    empty = spark.createDataFrame([], "table_name string, id string, reason string")
+    return {"deleted": deleted, "refused": refused if refused is not None else empty, **out}
+
+
+def cascade_delete_customers(tables: dict[str, DataFrame], doomed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Delete customers (by default those whose trimmed, lower-cased status is
+    'blocked') and every row that depends on them."""
+    if doomed is None:
+        doomed = tables["customers"].where(F.lower(js_trim("status")) == "blocked").select("id")
+    return cascade_delete(tables, "customers", doomed)

@@ -234,3 +234,60 @@ def test_portal_counts_agree_with_portal_pairs(spark, sf001):
     lists = by_key(customers.customer_360(s.customers, s.shop_orders, s.messages, s.rewards), "customer_id", "order_ids")
     assert docs.keys() == lists.keys()
     assert all(docs[c][0] == len(lists[c][0]) for c in docs)
+
+
+def _small_tables(spark):
+    return {
+        "customers": golden.frame(spark, "customers", [
+            {"id": "c1", "auth_user_id": "u1", "phone": "1", "name": "a", "status": "active", "balance": D("0"),
+             "payload": "{}", "created_at": golden.ts(1), "updated_at": golden.ts(1)}]),
+        "shop_orders": golden.orders(spark),
+        "messages": golden.frame(spark, "messages", [
+            {"id": "m1", "customer_id": "c3", "order_id": "o4", "sender": "staff", "body": "x", "created_at": golden.ts(1)},
+            {"id": "m2", "customer_id": "c3", "order_id": None, "sender": "staff", "body": "y", "created_at": golden.ts(1)}]),
+        "rewards": golden.frame(spark, "rewards", [
+            {"id": "r1", "customer_id": "c1", "amount": D("1"), "granted_by": "u1", "created_at": golden.ts(1)}]),
+        "portal_sessions": golden.sessions(spark, []),
+        "carts": golden.frame(spark, "carts", [
+            {"id": "k1", "user_id": "u1", "customer_id": None, "status": "active", "created_at": golden.ts(1),
+             "updated_at": golden.ts(1)}]),
+        "cart_items": golden.frame(spark, "cart_items", [
+            {"id": "i1", "cart_id": "k1", "product_id": "p1", "quantity": 1, "unit_price": D("1"),
+             "created_at": golden.ts(1), "updated_at": golden.ts(1)}]),
+        "products": golden.frame(spark, "products", [
+            {"id": p, "code": p, "name": p, "price": D("1"), "price_label": "$1", "currency": "$", "stock_quantity": 1,
+             "is_active": True, "created_at": golden.ts(1), "updated_at": golden.ts(1)} for p in ("p1", "p2")]),
+    }
+
+
+def test_cascade_order_takes_its_messages(spark):
+    t = _small_tables(spark)
+    r = changes.cascade_delete(t, "shop_orders", spark.createDataFrame([("o4",)], "id string"))
+    assert sorted((x["table_name"], x["id"]) for x in r["deleted"].collect()) == [("messages", "m1"), ("shop_orders", "o4")]
+
+
+def test_cascade_product_in_cart_is_refused(spark):
+    t = _small_tables(spark)
+    r = changes.cascade_delete(t, "products", spark.createDataFrame([("p1",), ("p2",)], "id string"))
+    assert [(x["id"], x["reason"]) for x in r["refused"].collect()] == [("p1", "in_cart")]
+    assert sorted(x["id"] for x in r["products"].collect()) == ["p1"]
+
+
+def test_cascade_account_clears_links(spark):
+    t = _small_tables(spark)
+    r = changes.cascade_delete(t, "accounts", spark.createDataFrame([("u1",)], "id string"))
+    assert sorted((x["table_name"], x["id"]) for x in r["deleted"].collect()) == [("cart_items", "i1"), ("carts", "k1")]
+    assert r["customers"].first()["auth_user_id"] is None
+    assert r["rewards"].first()["granted_by"] is None
+
+
+def test_insert_only_upsert_keeps_existing_rows(spark):
+    from souq.operators.upsert import upsert_by_key
+    base = spark.createDataFrame([("a", "old", golden.ts(1), golden.ts(1))],
+                                 "key string, value string, created_at timestamp, updated_at timestamp")
+    saves = spark.createDataFrame([("a", "new", 1, golden.ts(2)), ("b", "x", 2, golden.ts(3)), ("b", "y", 3, golden.ts(4))],
+                                  "key string, value string, seq bigint, ts timestamp")
+    got = by_key(upsert_by_key(base, saves, ["key"], ["value"], insert_only=True), "key", "value")
+    assert got == {"a": ("old",), "b": ("y",)}
+    got = by_key(upsert_by_key(base, saves, ["key"], ["value"]), "key", "value", "updated_at")
+    assert got == {"a": ("new", golden.ts(2)), "b": ("y", golden.ts(4))}
