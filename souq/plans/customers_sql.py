@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the customer views."""
 
-from souq.plans.identity_sql import ATTRIBUTE_ORDERS_GUARDED_SQL, ATTRIBUTE_ORDERS_PORTAL_SQL
-from souq.plans.orders_sql import js_trim, truthy
+from souq.plans.identity_sql import ATTRIBUTE_ORDERS_GUARDED_SQL, ATTRIBUTE_ORDERS_PORTAL_SQL, ATTRIBUTE_ORDERS_RAW_SQL
+from souq.plans.orders_sql import ORDER_FACTS_CTE, js_trim, truthy
 
 CUSTOMER_ORDER_COUNTS_SQL = f"""
 WITH pairs AS ({ATTRIBUTE_ORDERS_GUARDED_SQL}),
@@ -139,3 +139,31 @@ UNION ALL
 SELECT 'reward', r.id, r.customer_id, coalesce(nullif(c.name, ''), r.customer_id), coalesce(r.note, ''), r.amount, r.created_at
 FROM rewards r LEFT JOIN customers c ON c.id = r.customer_id
 """
+
+CUSTOMER_STATEMENT_SQL = f"""
+WITH pairs AS ({ATTRIBUTE_ORDERS_RAW_SQL}),
+{ORDER_FACTS_CTE},
+lines AS (
+  SELECT p.customer_id, 'order' AS line_type, o.id AS order_id,
+    coalesce(nullif(o.legacy_id, ''), nullif(json_extract_string(o.payload, '$.id'), ''), o.id) AS label,
+    coalesce(CASE WHEN {truthy(*_j('date'))} THEN {_j('date')[1]} END,
+             CASE WHEN {truthy(*_j('createdAt'))} THEN {_j('createdAt')[1]} END,
+             strftime(o.created_at, '%Y-%m-%dT%H:%M:%S')
+               || CASE WHEN epoch_us(o.created_at) % 1000000 <> 0
+                       THEN '.' || rtrim(lpad(CAST(epoch_us(o.created_at) % 1000000 AS VARCHAR), 6, '0'), '0')
+                       ELSE '' END
+               || '+00:00') AS order_date,
+    CASE WHEN o.status = '' THEN 'قيد المعالجة' ELSE o.status END AS status,
+    f.statement_amount AS amount
+  FROM pairs p JOIN shop_orders o ON o.id = p.order_id JOIN order_facts f ON f.order_id = o.id
+)
+SELECT customer_id, line_type, order_id, label, order_date, status,
+  CASE WHEN contains(status, 'تسليم') OR contains(status, 'توصيل') THEN 'delivered'
+       WHEN contains(status, 'ملغي') OR contains(status, 'رفض') THEN 'cancelled'
+       WHEN contains(status, 'شحن') OR contains(status, 'توزيع') OR contains(status, 'مخزن') THEN 'in_transit'
+       ELSE 'other' END AS status_class,
+  amount
+FROM lines
+UNION ALL
+SELECT customer_id, 'total', NULL, NULL, NULL, NULL, NULL, CAST(sum(amount) AS DECIMAL(18,2)) FROM lines GROUP BY customer_id
+"""

@@ -88,40 +88,47 @@ def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict
     """Per customer: owned orders (``orders``) and owned orders meeting each flag,
     without listing (customer, order) pairs.
 
-    An order is owned by customer c when its customer_id is c (A) or its phone
-    key equals c's key (B).  Counting by inclusion-exclusion,
-    owned(c) = A(c) + B(key(c)) - both(c), where both(c) counts orders whose
-    customer_id is c and whose key equals c's key.  A, B and both are plain
-    aggregates, so a phone key shared by millions of orders and customers
-    (the empty key in the portal rule) costs one row per key.  ``flags`` maps
+    An order is owned by customer c when its customer_id is c or its phone key
+    equals c's key.  By inclusion-exclusion, owned(c) = byId(c) + byKey(key(c))
+    - both(c, key(c)), where both counts orders with that customer_id and that
+    key.  One pass over the orders emits the three tagged keys ``i:<id>``,
+    ``p:<key>`` and ``x:<id>|<key>`` per order and aggregates them (partial per
+    task), so a phone key shared by millions of orders and customers costs one
+    row.  Each customer then looks up its own three keys.  ``flags`` maps
     output names to boolean expressions over the order view; every customer
     gets a row, zeros included.
     """
     flags = flags or {}
     view = order_view(orders)
     key = order_phone_key(view, mode)
-    o = view.select("order_id", "customer_id", key.alias("o_key"), *[c.alias(n) for n, c in flags.items()])
-    key_ok = (F.col("o_key") != "") if mode == "guarded" else F.col("o_key").isNotNull()
-
-    def metrics(prefix):
-        return [F.count(F.lit(1)).alias(prefix + "orders")] + [F.count_if(F.col(n)).alias(prefix + n) for n in flags]
-
-    by_id = o.where(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("a_id")).agg(*metrics("a_"))
-    by_key = o.where(key_ok).groupBy(F.col("o_key").alias("b_key")).agg(*metrics("b_"))
+    key_ok = (key != "") if mode == "guarded" else key.isNotNull()
+    has_id = F.col("customer_id").isNotNull()
+    sep = F.lit("\u0001")
+    tagged = view.select(
+        F.explode(F.array(
+            F.when(has_id, F.concat(F.lit("i:"), F.col("customer_id"))),
+            F.when(key_ok, F.concat(F.lit("p:"), key)),
+            F.when(has_id & key_ok, F.concat(F.lit("x:"), F.col("customer_id"), sep, key)),
+        )).alias("k"),
+        *[c.alias(n) for n, c in flags.items()],
+    ).where(F.col("k").isNotNull())
+    agg = tagged.groupBy("k").agg(F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col(n)).alias(n) for n in flags])
     c_key = customer_phone_key(customers, mode)
-    cust = customers.select(F.col("id").alias("c_id"), c_key.alias("c_key"))
-    both = salted_join(o.where(F.col("customer_id").isNotNull() & key_ok), cust, "customer_id", "c_id", "order_id",
-                       how="inner").where(F.col("o_key") == F.col("c_key"))
-    both = both.groupBy(F.col("customer_id").alias("x_id")).agg(*metrics("x_"))
-    j = cust.join(by_id, F.col("c_id") == F.col("a_id"), "left")
-    j = salted_join(j, by_key, "c_key", "b_key", "c_id", how="left")
-    j = j.join(both, F.col("c_id") == F.col("x_id"), "left")
-
-    def owned(name):
-        return (F.coalesce(F.col("a_" + name), F.lit(0)) + F.coalesce(F.col("b_" + name), F.lit(0))
-                - F.coalesce(F.col("x_" + name), F.lit(0))).cast("bigint").alias(name)
-
-    return j.select(F.col("c_id").alias("customer_id"), owned("orders"), *[owned(n) for n in flags])
+    c_ok = (c_key != "") if mode == "guarded" else c_key.isNotNull()
+    lookups = customers.select(
+        F.col("id").alias("customer_id"),
+        F.explode(F.array(
+            F.concat(F.lit("i:"), F.col("id")),
+            F.when(c_ok, F.concat(F.lit("p:"), c_key)),
+            F.when(c_ok, F.concat(F.lit("x:"), F.col("id"), sep, c_key)),
+        )).alias("ck"),
+    ).where(F.col("ck").isNotNull())
+    j = salted_join(lookups, agg, "ck", "k", "customer_id", how="left")
+    sign = F.when(F.col("ck").startswith("x:"), F.lit(-1)).otherwise(F.lit(1))
+    names = ["orders", *flags]
+    return j.groupBy("customer_id").agg(
+        *[F.sum(sign * F.coalesce(F.col(n), F.lit(0))).cast("bigint").alias(n) for n in names]
+    )
 
 
 def attribute_orders(orders: DataFrame, customers: DataFrame, mode: str) -> DataFrame:

@@ -184,39 +184,52 @@ FOREIGN = [
 
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violated NOT NULL, CHECK, unique, partial-unique and foreign-key rule:
-    (table_name, rule, key)."""
+    (table_name, rule, key).
+
+    Per table, all row rules are evaluated in one pass (each row emits the
+    names of the rules it breaks) and all uniqueness rules in one
+    aggregation (each row emits one (rule, key) entry per unique key it
+    carries); each foreign key is one anti-join.
+    """
     parts = []
 
-    def emit(df: DataFrame, table: str, rule: str, key_col) -> None:
-        parts.append(df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                               key_col.cast("string").alias("key")))
+    def emit(df: DataFrame) -> None:
+        parts.append(df.select("table_name", "rule", F.col("key").cast("string").alias("key")))
 
     for name, df in tables.items():
-        key = F.col(KEYS[name])
-        for c in REQUIRED.get(name, ()):
-            emit(df.where(F.col(c).isNull()), name, f"not_null:{c}", key)
-        for rule, bad in checks().get(name, []):
-            emit(df.where(F.coalesce(bad, F.lit(False))), name, f"check:{rule}", key)
+        key = F.col(KEYS[name]).cast("string")
+        rules = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED.get(name, ())]
+        rules += [(f"check:{r}", F.coalesce(bad, F.lit(False))) for r, bad in checks().get(name, [])]
+        if rules:
+            failed = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules]), lambda x: x.isNotNull())
+            emit(df.select(F.lit(name).alias("table_name"), F.explode(failed).alias("rule"), key.alias("key")))
+        entries = []
         for cols in UNIQUE.get(name, []):
-            present = df
+            present = None
             for c in cols:
-                present = present.where(F.col(c).isNotNull())
-            dup = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-            emit(dup, name, "unique:" + "+".join(cols), F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
-    if "carts" in tables:
-        active = tables["carts"].where(F.col("status") == "active")
-        for c in ("customer_id", "user_id"):
-            dup = active.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-            emit(dup, "carts", f"unique_active:{c}", F.col(c))
-    if "cart_items" in tables:
-        line = [F.col("cart_id"), F.col("product_id")] + [F.coalesce(F.col(c), F.lit("\u0000")) for c in ("color", "size", "weight")]
-        dup = tables["cart_items"].groupBy(F.concat_ws("|", *line).alias("k")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        emit(dup, "cart_items", "unique:cart_line", F.col("k"))
+                e = F.col(c).isNotNull()
+                present = e if present is None else present & e
+            entries.append(F.when(present, F.struct(
+                F.lit("unique:" + "+".join(cols)).alias("rule"),
+                F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key"))))
+        if name == "carts":
+            for c in ("customer_id", "user_id"):
+                entries.append(F.when((F.col("status") == "active") & F.col(c).isNotNull(), F.struct(
+                    F.lit(f"unique_active:{c}").alias("rule"), F.col(c).alias("key"))))
+        if name == "cart_items":
+            line = [F.col("cart_id"), F.col("product_id")] + [F.coalesce(F.col(c), F.lit("\u0000"))
+                                                               for c in ("color", "size", "weight")]
+            entries.append(F.struct(F.lit("unique:cart_line").alias("rule"), F.concat_ws("|", *line).alias("key")))
+        if entries:
+            e = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
+            dup = e.groupBy(F.col("e.rule").alias("rule"), F.col("e.key").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+            emit(dup.where(F.col("n") > 1).select(F.lit(name).alias("table_name"), "rule", "key"))
     for child, col, parent in FOREIGN:
         if child in tables and parent in tables:
             ref = tables[parent].select(F.col(KEYS[parent]).alias("_ref"))
             orphans = tables[child].where(F.col(col).isNotNull()).join(ref, F.col(col) == F.col("_ref"), "left_anti")
-            emit(orphans, child, f"foreign_key:{col}", F.col(KEYS[child]))
+            emit(orphans.select(F.lit(child).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule"),
+                                F.col(KEYS[child]).alias("key")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -291,3 +291,23 @@ def test_insert_only_upsert_keeps_existing_rows(spark):
     assert got == {"a": ("old",), "b": ("y",)}
     got = by_key(upsert_by_key(base, saves, ["key"], ["value"]), "key", "value", "updated_at")
     assert got == {"a": ("new", golden.ts(2)), "b": ("y", golden.ts(4))}
+
+
+def test_audit_finds_each_kind_of_violation(spark):
+    from souq.plans import quality
+    t = _small_tables(spark)
+    bad_items = golden.frame(spark, "cart_items", [
+        {"id": "i1", "cart_id": "k1", "product_id": "p1", "quantity": 0, "unit_price": D("1"),
+         "created_at": golden.ts(1), "updated_at": golden.ts(1)},
+        {"id": "i2", "cart_id": "k1", "product_id": "p1", "quantity": 2, "unit_price": D("1"),
+         "created_at": golden.ts(1), "updated_at": golden.ts(1)},
+        {"id": "i3", "cart_id": "zz", "product_id": "p2", "quantity": 1, "unit_price": None,
+         "created_at": golden.ts(1), "updated_at": golden.ts(1)},
+    ])
+    found = {(r["table_name"], r["rule"], r["key"]) for r in
+             quality.audit_constraints({"cart_items": bad_items, "carts": t["carts"], "products": t["products"]}).collect()}
+    assert ("cart_items", "check:quantity_positive", "i1") in found
+    assert ("cart_items", "unique:cart_line", "k1|p1|\u0000|\u0000|\u0000") in found
+    assert ("cart_items", "not_null:unit_price", "i3") in found
+    assert ("cart_items", "foreign_key:cart_id", "i3") in found
+    assert len(found) == 4
