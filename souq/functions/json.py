@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
+from souq.functions.memo import per_application
 from souq.functions.text import col, js_trim, try_cast
 
 MONEY = "decimal(18,2)"
@@ -157,6 +158,20 @@ def array_length(v: Column, key: str) -> Column:
     return F.coalesce(F.size(F.try_variant_get(n, "$", "array<variant>")), F.lit(0))
 
 
+@per_application
+def _attach_columns(prefix: str, source: str, keys: tuple[str, ...]):
+    doc = f"{prefix}_doc"
+    # Only the listed keys are read, each kept as a variant: the parser skips
+    # every other key (long notes, lineage arrays) without building it, and
+    # fields no caller uses are pruned from the schema.
+    schema = StructType([StructField(k, VariantType(), True) for k in keys])
+    parse_col = F.from_json(col(source), schema)
+    nodes = [F.col(doc).getField(k).alias(prefix + k) for k in keys]
+    derived = [F.schema_of_variant(F.col(prefix + k)).alias(prefix + k + "__t") for k in keys]
+    derived += [text_of(F.col(prefix + k)).alias(prefix + k + "__s") for k in keys]
+    return parse_col, nodes, derived
+
+
 class Doc:
     """Keys of one JSON column, extracted once per row.
 
@@ -170,19 +185,8 @@ class Doc:
         self.prefix = prefix
 
     def attach(self, df: DataFrame, source: str, keys: Iterable[str]) -> DataFrame:
-        keys = list(dict.fromkeys(keys))
-        doc = f"{self.prefix}_doc"
-        # Only the listed keys are read, each kept as a variant: the parser
-        # skips every other key (long notes, lineage arrays) without building
-        # it, and fields no caller uses are pruned from the schema.
-        schema = StructType([StructField(k, VariantType(), True) for k in keys])
-        df = df.withColumn(doc, F.from_json(col(source), schema))
-        df = df.select("*", *[F.col(doc).getField(k).alias(self.prefix + k) for k in keys])
-        return df.select(
-            "*",
-            *[F.schema_of_variant(F.col(self.prefix + k)).alias(self.prefix + k + "__t") for k in keys],
-            *[text_of(F.col(self.prefix + k)).alias(self.prefix + k + "__s") for k in keys],
-        )
+        parse_col, nodes, derived = _attach_columns(self.prefix, source, tuple(dict.fromkeys(keys)))
+        return df.withColumn(f"{self.prefix}_doc", parse_col).select("*", *nodes).select("*", *derived)
 
     def helper_columns(self, df: DataFrame) -> list[str]:
         return [c for c in df.columns if c.startswith(self.prefix)]

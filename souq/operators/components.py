@@ -28,7 +28,8 @@ def connected_components(members: DataFrame, edges: DataFrame, max_rounds: int =
     labels = members.select("member").distinct().withColumn("label", F.col("member")).checkpoint()
     for _ in range(max_rounds):
         hub_min = e.join(labels, "member").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        spread = salted_join(e, hub_min.withColumnRenamed("hub", "_h"), "hub", "_h", "member", how="inner")
+        spread = salted_join(e, hub_min.withColumnRenamed("hub", "_h"), "hub", "_h", "member", how="inner",
+                             check_small=False)
         offered = spread.groupBy("member").agg(F.min("hub_label").alias("offer"))
         nxt = labels.join(offered, "member", "left").select(
             "member",

@@ -63,6 +63,7 @@ def salted_join(
     buckets: int | None = None,
     min_rows: int | None = None,
     max_hot: int = 1000,
+    check_small: bool = True,
 ) -> DataFrame:
     """Equi-join ``big.big_key == small.small_key`` with hot keys of ``big`` salted.
 
@@ -71,8 +72,12 @@ def salted_join(
     copy of the other side's rows for a hot key, so matches, semi and anti
     tests see exactly what an unsalted join sees.  ``salt_source`` names a
     column of ``big`` whose hash spreads a hot key's rows.
+
+    ``check_small=False`` skips the broadcast proof; use it when ``small`` is
+    itself the result of an aggregation, which the proof would compute once
+    more just to count it.
     """
-    if fits_broadcast(small):
+    if check_small and fits_broadcast(small):
         joined = big.join(F.broadcast(small), big[big_key] == small[small_key], how)
         return joined
     buckets = buckets or _conf_int(big, "souq.skew.buckets", 16)

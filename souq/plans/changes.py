@@ -84,7 +84,7 @@ def patched_payload(payload: Column, collected: Column, ts: Column) -> Column:
 def apply_status_updates(orders: DataFrame, change_log: DataFrame) -> dict[str, DataFrame]:
     """Latest status change per known order; returns ``result`` and ``shop_orders``."""
     latest = latest_by(_known(status_changes(change_log), orders), ["order_id"], "seq", ["ts", "new_status"])
-    j = salted_join(orders, latest.withColumnRenamed("order_id", "_cid"), "id", "_cid", "id", how="left")
+    j = orders.join(latest.withColumnRenamed("order_id", "_cid"), F.col("id") == F.col("_cid"), "left")
     nxt = j.select(
         *[c for c in orders.columns if c not in ("status", "updated_at")],
         F.coalesce("new_status", "status").alias("status"),
@@ -97,7 +97,7 @@ def apply_collection_state(orders: DataFrame, latest: DataFrame) -> DataFrame:
     """Orders with the latest collection call per order (order_id, ts, collected)
     patched into their payloads; other orders unchanged."""
     patch = latest.select(F.col("order_id").alias("_cid"), F.col("ts").alias("_cts"), F.col("collected").alias("_col"))
-    j = salted_join(orders, patch, "id", "_cid", "id", how="left")
+    j = orders.join(patch, F.col("id") == F.col("_cid"), "left")
     touched = F.col("_cid").isNotNull()
     return j.select(
         *[c for c in orders.columns if c not in ("payload", "updated_at")],
@@ -172,7 +172,7 @@ def apply_cancellations(orders: DataFrame, change_log: DataFrame, sessions: Data
     """Customer cancellations with the English-only guard; per-request outcome."""
     out = _cancel_outcomes(cancel_requests(change_log, sessions), orders, None)
     done = out.where("accepted").select(F.col("order_id").alias("_cid"), F.col("ts").alias("_cts"))
-    j = salted_join(orders, done, "id", "_cid", "id", how="left")
+    j = orders.join(done, F.col("id") == F.col("_cid"), "left")
     nxt = j.select(
         *[c for c in orders.columns if c not in ("status", "updated_at")],
         F.when(F.col("_cid").isNotNull(), F.lit(CANCELLED_BY_CUSTOMER)).otherwise(F.col("status")).alias("status"),
@@ -207,7 +207,7 @@ def order_change_batch(orders: DataFrame, change_log: DataFrame, sessions: DataF
         F.max(F.when(F.col("is_coll"), F.col("seq"))).alias("coll_seq"),
         F.max_by("ts", "seq").alias("f_ts"),
     )
-    j = salted_join(orders, final.withColumnRenamed("order_id", "_cid"), "id", "_cid", "id", how="left")
+    j = orders.join(final.withColumnRenamed("order_id", "_cid"), F.col("id") == F.col("_cid"), "left")
     touched = F.col("_cid").isNotNull()
     has_coll = F.col("coll_seq").isNotNull()
     d = J.Doc("_b_")

@@ -123,7 +123,10 @@ def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict
             F.when(c_ok, F.concat(F.lit("x:"), F.col("id"), sep, c_key)),
         )).alias("ck"),
     ).where(F.col("ck").isNotNull())
-    j = salted_join(lookups, agg, "ck", "k", "customer_id", how="left")
+    # Both sides are unique per key (one aggregate row per key, at most three
+    # keys per customer), so this join has no hot key; AQE picks broadcast or
+    # shuffle from the runtime sizes.
+    j = lookups.join(agg, F.col("ck") == F.col("k"), "left")
     sign = F.when(F.col("ck").startswith("x:"), F.lit(-1)).otherwise(F.lit(1))
     names = ["orders", *flags]
     return j.groupBy("customer_id").agg(
@@ -287,7 +290,7 @@ def customer_identity_groups(customers: DataFrame, orders: DataFrame) -> DataFra
     ).where(F.col("hub") != "")
     held = own.select(F.col("hub").alias("_held")).distinct()
     known = cust.select(F.col("member").alias("_m"))
-    order_edges = salted_join(order_keys, held, "hub", "_held", "member", how="left_semi")
+    order_edges = salted_join(order_keys, held, "hub", "_held", "member", how="left_semi", check_small=False)
     order_edges = salted_join(order_edges, known, "member", "_m", "hub", how="left_semi")
     comps = connected_components(cust.select("member"), own.unionByName(order_edges))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souq.functions import json as J
+from souq.functions.memo import per_application
 from souq.functions import money, status
 from souq.functions.text import digits, first_truthy, js_trim
 from souq.operators.joins import bounded_broadcast, salted_join
@@ -36,10 +37,15 @@ def order_view(orders: DataFrame) -> DataFrame:
     The payload is parsed once; fields a caller does not select are pruned by
     the optimizer.
     """
+    parsed = J.Doc("_o_").attach(orders, "payload", ORDER_KEYS)
+    return parsed.select(*_order_view_columns())
+
+
+@per_application
+def _order_view_columns() -> list[Column]:
     d = J.Doc("_o_")
-    parsed = d.attach(orders, "payload", ORDER_KEYS)
     settled = d.truthy("isSettled")
-    return parsed.select(
+    return [
         F.col("id").alias("order_id"),
         "legacy_id",
         "customer_id",
@@ -68,7 +74,7 @@ def order_view(orders: DataFrame) -> DataFrame:
         d.truthy_text("date").alias("p_date"),
         d.truthy_text("createdAt").alias("p_created_at"),
         d.text("id").alias("p_id"),
-    )
+    ]
 
 
 def order_facts(orders: DataFrame) -> DataFrame:
