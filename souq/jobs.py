@@ -87,6 +87,19 @@ def order_amount_quantiles(spark, snapshot, out=None):
     return _finish(spark, out, "order_amount_quantiles", orders.order_amount_quantiles(s.shop_orders, s.branches))
 
 
+def courier_cash_position(spark, snapshot, out=None):
+    """Per courier: open order value minus settled money."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "courier_cash_position",
+                   orders.courier_cash_position(s.shop_orders, s.staff, s.settlement_reports))
+
+
+def branch_collection_days(spark, snapshot, out=None):
+    """Per branch and day: collected orders and their value."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "branch_collection_days", orders.branch_collection_days(s.shop_orders, s.branches))
+
+
 # --- identity ---------------------------------------------------------------
 
 def attribute_orders_portal(spark, snapshot, out=None):
@@ -146,6 +159,12 @@ def customer_order_counts(spark, snapshot, out=None):
     return _finish(spark, out, "customer_order_counts", customers.customer_order_counts(s.customers, s.shop_orders))
 
 
+def customer_value(spark, snapshot, out=None):
+    """Per customer: value of owned orders by status class."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "customer_value", customers.customer_value(s.customers, s.shop_orders))
+
+
 def loyalty_progress(spark, snapshot, out=None):
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "loyalty_progress", customers.loyalty_progress(s.customers, s.shop_orders))

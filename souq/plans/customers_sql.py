@@ -167,3 +167,29 @@ FROM lines
 UNION ALL
 SELECT customer_id, 'total', NULL, NULL, NULL, NULL, NULL, CAST(sum(amount) AS DECIMAL(18,2)) FROM lines GROUP BY customer_id
 """
+
+CUSTOMER_VALUE_SQL = f"""
+WITH pairs AS ({ATTRIBUTE_ORDERS_GUARDED_SQL}),
+{ORDER_FACTS_CTE},
+v AS (
+  SELECT p.customer_id, f.amount,
+    CASE WHEN contains(f.status, 'تسليم') OR contains(f.status, 'توصيل') THEN 'delivered'
+         WHEN contains(f.status, 'ملغي') OR contains(f.status, 'رفض') THEN 'cancelled'
+         WHEN contains(f.status, 'شحن') OR contains(f.status, 'توزيع') OR contains(f.status, 'مخزن') THEN 'in_transit'
+         ELSE 'other' END AS cls
+  FROM pairs p JOIN order_facts f ON f.order_id = p.order_id
+),
+agg AS (
+  SELECT customer_id, count(*) AS orders, sum(amount) AS total,
+    sum(amount) FILTER (WHERE cls = 'delivered') AS d, sum(amount) FILTER (WHERE cls = 'cancelled') AS c,
+    sum(amount) FILTER (WHERE cls = 'in_transit') AS t, sum(amount) FILTER (WHERE cls = 'other') AS o
+  FROM v GROUP BY customer_id
+)
+SELECT c.id AS customer_id, CAST(coalesce(a.orders, 0) AS BIGINT) AS orders,
+  CAST(coalesce(a.total, 0) AS DECIMAL(18,2)) AS value_total,
+  CAST(coalesce(a.d, 0) AS DECIMAL(18,2)) AS value_delivered,
+  CAST(coalesce(a.c, 0) AS DECIMAL(18,2)) AS value_cancelled,
+  CAST(coalesce(a.t, 0) AS DECIMAL(18,2)) AS value_in_transit,
+  CAST(coalesce(a.o, 0) AS DECIMAL(18,2)) AS value_other
+FROM customers c LEFT JOIN agg a ON a.customer_id = c.id
+"""

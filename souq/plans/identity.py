@@ -84,7 +84,8 @@ def owner_pairs(orders: DataFrame, customers: DataFrame, mode: str = "guarded",
     )
 
 
-def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict | None = None) -> DataFrame:
+def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict | None = None,
+                 sums: dict | None = None) -> DataFrame:
     """Per customer: owned orders (``orders``) and owned orders meeting each flag,
     without listing (customer, order) pairs.
 
@@ -95,10 +96,12 @@ def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict
     ``p:<key>`` and ``x:<id>|<key>`` per order and aggregates them (partial per
     task), so a phone key shared by millions of orders and customers costs one
     row.  Each customer then looks up its own three keys.  ``flags`` maps
-    output names to boolean expressions over the order view; every customer
-    gets a row, zeros included.
+    output names to boolean expressions over the order view and ``sums`` maps
+    output names to numeric expressions summed over owned orders; every
+    customer gets a row, zeros included.
     """
     flags = flags or {}
+    sums = sums or {}
     view = order_view(orders)
     key = order_phone_key(view, mode)
     key_ok = (key != "") if mode == "guarded" else key.isNotNull()
@@ -111,8 +114,10 @@ def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict
             F.when(has_id & key_ok, F.concat(F.lit("x:"), F.col("customer_id"), sep, key)),
         )).alias("k"),
         *[c.alias(n) for n, c in flags.items()],
+        *[c.alias(n) for n, c in sums.items()],
     ).where(F.col("k").isNotNull())
-    agg = tagged.groupBy("k").agg(F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col(n)).alias(n) for n in flags])
+    agg = tagged.groupBy("k").agg(F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col(n)).alias(n) for n in flags],
+                                  *[F.sum(n).alias(n) for n in sums])
     c_key = customer_phone_key(customers, mode)
     c_ok = (c_key != "") if mode == "guarded" else c_key.isNotNull()
     lookups = customers.select(
@@ -130,7 +135,8 @@ def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict
     sign = F.when(F.col("ck").startswith("x:"), F.lit(-1)).otherwise(F.lit(1))
     names = ["orders", *flags]
     return j.groupBy("customer_id").agg(
-        *[F.sum(sign * F.coalesce(F.col(n), F.lit(0))).cast("bigint").alias(n) for n in names]
+        *[F.sum(sign * F.coalesce(F.col(n), F.lit(0))).cast("bigint").alias(n) for n in names],
+        *[F.sum(sign * F.coalesce(F.col(n), F.lit(0))).cast("decimal(18,2)").alias(n) for n in sums],
     )
 
 

@@ -27,7 +27,7 @@ def zero() -> Column:
 # Payload keys the order reports read.
 ORDER_KEYS = money.KEYS + (
     "id", "assignedBranch", "assignedDelivery", "isSettled", "branchFinancialStatus", "customerName",
-    "customerPhone", "phone", "address", "details", "productName", "notes", "date", "createdAt",
+    "customerPhone", "phone", "address", "details", "productName", "notes", "date", "createdAt", "branchCollectDate",
 )
 
 
@@ -74,6 +74,7 @@ def _order_view_columns() -> list[Column]:
         d.truthy_text("date").alias("p_date"),
         d.truthy_text("createdAt").alias("p_created_at"),
         d.text("id").alias("p_id"),
+        d.text("branchCollectDate").alias("p_collect_date"),
     ]
 
 
@@ -317,3 +318,31 @@ def order_amount_quantiles(orders: DataFrame, branches: DataFrame, accuracy: int
     return q.select(
         "branch", "n", F.col("q")[0].cast(J.MONEY).alias("p50"), F.col("q")[1].cast(J.MONEY).alias("p90")
     )
+
+
+def courier_cash_position(orders: DataFrame, staff: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Cash each courier still holds: open order value minus money settled in reports.
+
+    The courier ledger reports settled money beside the open value without
+    subtracting it; this is the subtracted figure, per delivery staff row.
+    """
+    ledger = courier_ledger(orders, staff, settlements)
+    return ledger.select(
+        "staff_id", "courier", "phone", "open_shipments", F.col("total").alias("open_value"), "settled",
+        (F.col("total") - F.col("settled")).cast(J.MONEY).alias("cash_position"),
+    )
+
+
+def branch_collection_days(orders: DataFrame, branches: DataFrame) -> DataFrame:
+    """Cash collected per branch and UTC day of collection.
+
+    Orders belong to branches as in the branch ledger; an order counts on the
+    day of its payload's collection date when it is collected and that date
+    reads as a timestamp.  One row per (branch, day) with orders and amount.
+    """
+    b = bounded_broadcast(branches.select(F.col("name").alias("b_name")))
+    view = order_view(orders).select(
+        "branch", "amount", "collected", F.to_date(F.col("p_collect_date").try_cast("timestamp")).alias("day"))
+    days = view.where(F.col("collected") & F.col("day").isNotNull()).groupBy("branch", "day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(J.MONEY).alias("amount"))
+    return days.join(b, F.col("branch") == F.col("b_name"), "left_semi")

@@ -176,3 +176,23 @@ SELECT f.order_id, f.customer_id, f.label,
 FROM order_facts f JOIN shop_orders o ON o.id = f.order_id
 LEFT JOIN customers c ON c.id = o.customer_id
 """
+
+COURIER_CASH_POSITION_SQL = f"""
+WITH ledger AS ({COURIER_LEDGER_SQL})
+SELECT staff_id, courier, phone, open_shipments, total AS open_value, settled,
+       CAST(total - settled AS DECIMAL(18,2)) AS cash_position
+FROM ledger
+"""
+
+BRANCH_COLLECTION_DAYS_SQL = f"""
+WITH {ORDER_FACTS_CTE},
+d AS (
+  SELECT f.branch, f.amount,
+    CAST(TRY_CAST(json_extract_string(o.payload, '$.branchCollectDate') AS TIMESTAMPTZ) AS DATE) AS day
+  FROM order_facts f JOIN shop_orders o ON o.id = f.order_id
+  WHERE f.collected
+)
+SELECT branch, day, count(*) AS orders, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+FROM d WHERE day IS NOT NULL AND branch IN (SELECT name FROM branches)
+GROUP BY branch, day
+"""
