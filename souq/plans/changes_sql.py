@@ -117,3 +117,74 @@ SELECT g.seq, g.customer_id, c.id IS NOT NULL AS accepted,
   CASE WHEN c.id IS NOT NULL THEN g.note END AS note
 FROM g LEFT JOIN customers c ON c.id = g.customer_id
 """
+
+APPEND_MESSAGES_SQL = f"""
+WITH ch AS (SELECT DISTINCT seq, ts, token_hash, args FROM change_log WHERE kind = 'send_message'),
+m AS (
+  SELECT ch.seq, s.customer_id,
+    CASE WHEN json_type(ch.args, '$.order_id') IS NOT NULL AND json_type(ch.args, '$.order_id') <> 'NULL'
+         THEN json_extract_string(ch.args, '$.order_id') END AS order_id,
+    trim(coalesce(json_extract_string(ch.args, '$.body'), ''), ' ') AS body
+  FROM ch LEFT JOIN portal_sessions s ON s.token_hash = ch.token_hash AND s.expires_at > ch.ts
+),
+r AS (
+  SELECT m.*, CASE
+    WHEN customer_id IS NULL THEN 'session'
+    WHEN order_id IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM shop_orders o WHERE o.id = m.order_id AND o.customer_id = m.customer_id) THEN 'order'
+    WHEN body = '' THEN 'blank' END AS reason
+  FROM m
+)
+SELECT seq, customer_id, order_id, reason IS NULL AS accepted, reason, CASE WHEN reason IS NULL THEN body END AS body
+FROM r
+"""
+
+APPLY_CANCELLATIONS_SQL = f"""
+WITH ch AS (SELECT DISTINCT seq, ts, token_hash, args FROM change_log WHERE kind = 'cancel_order'),
+r AS (
+  SELECT ch.seq, {_arg('order_id')} AS order_id, s.customer_id AS requester
+  FROM ch LEFT JOIN portal_sessions s ON s.token_hash = ch.token_hash AND s.expires_at > ch.ts
+),
+e AS (
+  SELECT r.*, coalesce(r.requester IS NOT NULL AND o.id IS NOT NULL AND o.customer_id = r.requester
+                       AND o.status NOT IN ('delivered', 'cancelled', 'cancelled_by_customer'), false) AS eligible
+  FROM r LEFT JOIN shop_orders o ON o.id = r.order_id
+),
+f AS (SELECT order_id, min(seq) AS first_seq FROM e WHERE eligible GROUP BY 1)
+SELECT e.seq, e.order_id, e.requester AS customer_id, coalesce(e.eligible AND e.seq = f.first_seq, false) AS accepted
+FROM e LEFT JOIN f ON f.order_id = e.order_id
+"""
+
+
+def _num_arg(key: str, target: str) -> str:
+    t = f"json_type(args, '$.{key}')"
+    return (f"(CASE WHEN {t} = 'VARCHAR' THEN TRY_CAST({js_trim(_arg(key))} AS {target}) "
+            f"WHEN {t} IN ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') THEN NULL "
+            f"WHEN {t} IS NULL THEN NULL ELSE TRY_CAST({_arg(key)} AS {target}) END)")
+
+
+UPSERT_PRODUCTS_SQL = f"""
+WITH ch AS (SELECT DISTINCT seq, ts, args FROM change_log WHERE kind = 'product_upsert'),
+c AS (
+  SELECT seq, ts, {_arg('code')} AS code, {_arg('name')} AS name,
+    {_num_arg('price', 'DECIMAL(12,2)')} AS price, {_num_arg('old_price', 'DECIMAL(12,2)')} AS old_price,
+    {_arg('price_label')} AS price_label, {_arg('image')} AS image,
+    {_num_arg('stock_quantity', 'INTEGER')} AS stock_quantity,
+    CASE WHEN json_type(args, '$.is_active') = 'BOOLEAN' THEN {_arg('is_active')} = 'true' END AS is_active,
+    row_number() OVER (PARTITION BY {_arg('code')} ORDER BY seq DESC) AS rn
+  FROM ch WHERE {_arg('code')} IS NOT NULL
+),
+l AS (SELECT * FROM c WHERE rn = 1)
+SELECT coalesce(p.code, l.code) AS code,
+  CASE WHEN l.seq IS NOT NULL THEN l.name ELSE p.name END AS name,
+  CASE WHEN l.seq IS NOT NULL THEN l.price ELSE p.price END AS price,
+  CASE WHEN l.seq IS NOT NULL THEN l.old_price ELSE p.old_price END AS old_price,
+  CASE WHEN l.seq IS NOT NULL THEN l.price_label ELSE p.price_label END AS price_label,
+  CASE WHEN l.seq IS NOT NULL THEN l.image ELSE p.image END AS image,
+  CASE WHEN l.seq IS NOT NULL THEN l.stock_quantity ELSE p.stock_quantity END AS stock_quantity,
+  CASE WHEN l.seq IS NOT NULL THEN l.is_active ELSE p.is_active END AS is_active,
+  CASE WHEN p.code IS NOT NULL THEN p.currency ELSE 'IQD' END AS currency,
+  p.description,
+  CASE WHEN l.seq IS NOT NULL THEN l.ts ELSE p.updated_at END AS updated_at
+FROM products p FULL OUTER JOIN l ON l.code = p.code
+"""

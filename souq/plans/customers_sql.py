@@ -109,8 +109,8 @@ def _num(t: str, s: str) -> str:
             f"ELSE TRY_CAST({s} AS DECIMAL(38,10)) END)")
 
 
-def _j(key: str) -> tuple[str, str]:
-    return f"json_type(payload, '$.{key}')", f"json_extract_string(payload, '$.{key}')"
+def _j(key: str, doc: str = "payload") -> tuple[str, str]:
+    return f"json_type({doc}, '$.{key}')", f"json_extract_string({doc}, '$.{key}')"
 
 
 CUSTOMER_DIRECTORY_SQL = f"""
@@ -193,3 +193,48 @@ SELECT c.id AS customer_id, CAST(coalesce(a.orders, 0) AS BIGINT) AS orders,
   CAST(coalesce(a.o, 0) AS DECIMAL(18,2)) AS value_other
 FROM customers c LEFT JOIN agg a ON a.customer_id = c.id
 """
+
+CUSTOMER_360_SQL = f"""
+WITH pairs AS ({ATTRIBUTE_ORDERS_PORTAL_SQL}),
+o AS (
+  SELECT p.customer_id, list(p.order_id ORDER BY s.created_at DESC, p.order_id) AS order_ids
+  FROM pairs p JOIN shop_orders s ON s.id = p.order_id GROUP BY 1
+),
+m AS (SELECT customer_id, list(id ORDER BY created_at, id) AS message_ids FROM messages GROUP BY 1),
+r AS (SELECT customer_id, list(id ORDER BY created_at DESC, id) AS reward_ids FROM rewards GROUP BY 1)
+SELECT c.id AS customer_id, c.name, c.phone, c.address, c.customer_code,
+  coalesce(o.order_ids, []::VARCHAR[]) AS order_ids, coalesce(m.message_ids, []::VARCHAR[]) AS message_ids,
+  coalesce(r.reward_ids, []::VARCHAR[]) AS reward_ids
+FROM customers c LEFT JOIN o ON o.customer_id = c.id LEFT JOIN m ON m.customer_id = c.id
+LEFT JOIN r ON r.customer_id = c.id
+WHERE c.status = 'active'
+"""
+
+PORTAL_DOCUMENTS_SQL = f"""
+WITH pairs AS ({ATTRIBUTE_ORDERS_PORTAL_SQL}),
+o AS (
+  SELECT p.customer_id, count(*) AS orders,
+    count(*) FILTER (WHERE lower(s.status) IN ('delivered', 'completed', 'تم التسليم', 'مكتمل')
+                     OR contains(lower(s.status), 'تسليم')) AS completed
+  FROM pairs p JOIN shop_orders s ON s.id = p.order_id GROUP BY 1
+),
+m AS (SELECT customer_id, count(*) AS messages, count(*) FILTER (WHERE sender <> 'customer') AS staff_messages
+      FROM messages GROUP BY 1),
+r AS (SELECT customer_id, sum(amount) AS reward_total FROM rewards GROUP BY 1),
+base AS (
+  SELECT c.id AS customer_id,
+    coalesce(nullif(c.customer_code, ''), CASE WHEN {truthy(*_j('code', 'c.payload'))} THEN {_j('code', 'c.payload')[1]} END, '') AS code,
+    CASE WHEN json_type(c.payload, '$.notifications') = 'ARRAY' THEN json_array_length(c.payload, '$.notifications')
+         ELSE 0 END AS notes,
+    CAST(coalesce(o.orders, 0) AS BIGINT) AS orders, CAST(coalesce(o.completed, 0) AS BIGINT) AS completed,
+    CAST(coalesce(r.reward_total, 0) AS DECIMAL(18,2)) AS reward_total,
+    CAST(coalesce(m.messages, 0) AS BIGINT) AS messages, coalesce(m.staff_messages, 0) AS staff_messages
+  FROM customers c LEFT JOIN o ON o.customer_id = c.id LEFT JOIN m ON m.customer_id = c.id
+  LEFT JOIN r ON r.customer_id = c.id
+  WHERE c.status = 'active'
+)
+SELECT customer_id, code, orders, completed, completed > 0 AND completed % 5 = 0 AS eligible,
+  CAST(CASE WHEN completed > 0 AND completed % 5 = 0 THEN 100 ELSE 20 * (completed % 5) END AS INTEGER) AS progress,
+  reward_total, messages, CAST(notes + staff_messages AS BIGINT) AS notices
+FROM base
+"""
