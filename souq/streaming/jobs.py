@@ -116,26 +116,80 @@ def stream_ledgers(spark: SparkSession, snapshot: str, out: str | None = None, s
     """Collection calls applied as they arrive; branch and courier ledgers refreshed per batch.
 
     The state is the latest collection call per order (highest seq wins, so
-    an early-arriving later call is never overwritten by an older one).
+    an early-arriving later call is never overwritten by an older one).  The
+    first batch writes the starting facts and ledgers; every batch then adds,
+    for the orders it touches only, the change between their previous and new
+    collected (branch) and open (courier) status, so a batch costs in
+    proportion to the orders it touches, not to all orders.
     """
     home = stream_home(spark, "stream_ledgers", out)
     snap = Snapshot(spark, snapshot)
     latest = VersionedTable(spark, f"{home}/latest_collection")
     branch = VersionedTable(spark, f"{home}/branch_ledger")
     courier = VersionedTable(spark, f"{home}/courier_ledger")
+    facts_path = f"{home}/facts"
+
+    def start_tables(batch_id: int) -> DataFrame:
+        facts = orders.order_facts(snap.shop_orders).select(
+            "order_id", "branch", "courier", "amount", F.col("settled").alias("settled_fact"),
+            F.col("collected").alias("collected_fact"))
+        facts.write.mode("overwrite").parquet(facts_path)
+        return spark.read.parquet(facts_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        calls = changes.collection_changes(batch)
-        per_order = calls.groupBy("order_id").agg(F.max_by(F.struct("seq", "ts", "collected"), "seq").alias("c")).select(
+        prev_state = latest.previous(batch_id)
+        if prev_state is None:
+            facts = start_tables(batch_id)
+            prev_branch = orders.branch_ledger(snap.shop_orders, snap.branches)
+            prev_courier = orders.courier_ledger(snap.shop_orders, snap.staff, snap.settlement_reports)
+        else:
+            facts = spark.read.parquet(facts_path)
+            prev_branch = branch.previous(batch_id)
+            prev_courier = courier.previous(batch_id)
+        calls = changes.collection_changes(batch).join(facts.select(F.col("order_id")), "order_id", "left_semi")
+        mine = calls.groupBy("order_id").agg(F.max_by(F.struct("seq", "ts", "collected"), "seq").alias("c")).select(
             "order_id", "c.seq", "c.ts", "c.collected")
-        prev = latest.previous(batch_id)
-        if prev is not None:
-            per_order = prev.unionByName(per_order).groupBy("order_id").agg(
-                F.max_by(F.struct("seq", "ts", "collected"), "seq").alias("c")).select("order_id", "c.seq", "c.ts", "c.collected")
-        state = latest.write(per_order, batch_id)
-        patched = changes.apply_collection_state(snap.shop_orders, state)
-        branch.write(orders.branch_ledger(patched, snap.branches), batch_id)
-        courier.write(orders.courier_ledger(patched, snap.staff, snap.settlement_reports), batch_id)
+        if prev_state is not None:
+            old = prev_state.join(mine.select("order_id"), "order_id", "left_semi")
+            both = old.select("order_id", "seq", "ts", "collected", F.lit(True).alias("was")).unionByName(
+                mine.select("order_id", "seq", "ts", "collected", F.lit(False).alias("was")))
+            winner = both.groupBy("order_id").agg(
+                F.max_by(F.struct("seq", "ts", "collected", "was"), "seq").alias("w"),
+                F.max_by(F.struct("seq", "collected"), F.when(F.col("was"), F.col("seq"))).alias("o"))
+            changed = winner.where(~F.col("w.was")).select(
+                "order_id", F.col("w.seq").alias("seq"), F.col("w.ts").alias("ts"), F.col("w.collected").alias("collected"),
+                F.col("o.collected").alias("old_collected"), F.col("o.seq").isNotNull().alias("had_state"))
+            state = prev_state.join(changed.select("order_id"), "order_id", "left_anti").unionByName(
+                changed.select("order_id", "seq", "ts", "collected"))
+        else:
+            changed = mine.select("order_id", "seq", "ts", "collected", F.lit(None).cast("boolean").alias("old_collected"),
+                                  F.lit(False).alias("had_state"))
+            state = mine
+        latest.write(state, batch_id)
+        # Previous and new flags of the orders this batch changed.
+        f = changed.join(facts, "order_id")
+        was_true = F.coalesce(F.col("old_collected"), F.lit(False))
+        prev_collected = F.when(F.col("had_state"), was_true).otherwise(F.col("collected_fact"))
+        prev_settled = F.when(F.col("had_state"), was_true).otherwise(F.col("settled_fact"))
+        now = F.coalesce(F.col("collected"), F.lit(False))
+        d = f.select(
+            "branch", "courier", "amount",
+            (F.when(now, 1).otherwise(0) - F.when(prev_collected, 1).otherwise(0)).alias("d_collected"),
+            (F.when(~now, 1).otherwise(0) - F.when(~prev_settled, 1).otherwise(0)).alias("d_open"),
+        )
+        db = d.groupBy("branch").agg(F.sum(F.col("amount") * F.col("d_collected")).alias("dc"))
+        b = prev_branch.join(db, "branch", "left").select(
+            "branch", "phone", "shipments", "total",
+            (F.col("collected") + F.coalesce("dc", F.lit(0))).cast("decimal(18,2)").alias("collected"),
+        ).withColumn("remaining", (F.col("total") - F.col("collected")).cast("decimal(18,2)"))
+        branch.write(b, batch_id)
+        dcou = d.groupBy("courier").agg(F.sum("d_open").alias("dn"), F.sum(F.col("amount") * F.col("d_open")).alias("dt"))
+        c = prev_courier.join(dcou.withColumnRenamed("courier", "_dc"), F.col("courier") == F.col("_dc"), "left")
+        total = (F.col("total") + F.coalesce("dt", F.lit(0))).cast("decimal(18,2)")
+        c = c.select("staff_id", "courier", "phone",
+                     (F.col("open_shipments") + F.coalesce("dn", F.lit(0))).cast("bigint").alias("open_shipments"),
+                     total.alias("total"), "settled", total.alias("remaining"))
+        courier.write(c, batch_id)
 
     run_available(change_stream(spark, source or snapshot, ("collection",), max_files_per_trigger), home, process)
     final = branch.read()

@@ -84,3 +84,18 @@ def test_document_sync_routes(spark, snap, scratch):
     got = _run_in_two_starts(spark, streams.stream_document_sync, snap, scratch)
     want = streams.document_routes(Snapshot(spark, snap).change_log)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_stream_courier_ledger_equals_batch(spark, snap, scratch):
+    from souq.plans import orders
+    from souq.streaming.state import VersionedTable
+    feed, files = _feed_folder(spark, snap, scratch)
+    for src, dst in files:
+        os.link(src, dst)
+    out = os.path.join(scratch, "stream")
+    streams.stream_ledgers(spark, snap, out=out, source=feed, max_files_per_trigger=1)
+    got = VersionedTable(spark, os.path.join(out, "courier_ledger")).read()
+    s = Snapshot(spark, snap)
+    patched = changes.apply_collections(s.shop_orders, s.change_log)["shop_orders"]
+    want = orders.courier_ledger(patched, s.staff, s.settlement_reports)
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
