@@ -112,21 +112,10 @@ def to_text(node: Column) -> Column:
 # Convenient for small inputs (settings, change calls); hot paths use Doc.
 
 
-def jtype(v: Column, key: str | None = None) -> Column:
-    n = v if key is None else get(v, key)
-    return kind_of(n, F.schema_of_variant(n))
-
-
 def text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, path(key), "string")
 
 
-def string_value(v: Column, key: str) -> Column:
-    """The value only when it is a JSON string, else NULL."""
-    n = get(v, key)
-    return F.when(F.schema_of_variant(n) == "STRING", text_of(n))
-
-
 def present(v: Column, key: str) -> Column:
     n = get(v, key)
     return present_of(n, F.schema_of_variant(n))
@@ -188,8 +177,6 @@ class Doc:
         parse_col, nodes, derived = _attach_columns(self.prefix, source, tuple(dict.fromkeys(keys)))
         return df.withColumn(f"{self.prefix}_doc", parse_col).select("*", *nodes).select("*", *derived)
 
-    def helper_columns(self, df: DataFrame) -> list[str]:
-        return [c for c in df.columns if c.startswith(self.prefix)]
 
     def node(self, key: str) -> Column:
         return F.col(self.prefix + key)

@@ -77,12 +77,6 @@ def first_truthy(*cols: Column | str) -> Column:
     return F.coalesce(*[nonempty_or_null(c) for c in cols])
 
 
-def blank_to_null(c: Column | str, trim=space_trim) -> Column:
-    """Trimmed value, NULL when the trimmed text is empty."""
-    t = trim(c)
-    return F.when(t != "", t)
-
-
 def try_cast(c: Column | str, target: str) -> Column:
     """Cast that gives NULL instead of failing on unreadable input."""
     return col(c).try_cast(target)

@@ -85,12 +85,6 @@ def order_facts(orders: DataFrame) -> DataFrame:
     )
 
 
-def contact_phone(view: DataFrame) -> Column:
-    """The order's phone for payload-aware ownership: first of customer_phone,
-    payload.customerPhone, payload.phone that is neither NULL nor ''."""
-    return first_truthy(view["customer_phone"], view["p_customer_phone"], view["p_phone"])
-
-
 def with_customer(view: DataFrame, customers: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Left-join each order to the customer named by its customer_id.
 
@@ -101,10 +95,6 @@ def with_customer(view: DataFrame, customers: DataFrame, cols: dict[str, str]) -
     return salted_join(view, right, "customer_id", "_cust_id", "order_id", how="left").drop("_cust_id")
 
 
-def _money_sum(c: Column) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0)).cast(J.MONEY)
-
-
 def branch_totals(facts: DataFrame) -> DataFrame:
     """Per assigned branch name; unknown names are dropped later by the join."""
     return facts.groupBy("branch").agg(

@@ -102,9 +102,5 @@ def write_outputs(spark: SparkSession, out: str | None, tables: dict[str, DataFr
     publish(spark, out, list(tables))
 
 
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
 def with_month(df: DataFrame, ts_col: str = "created_at", name: str = "month") -> DataFrame:
     return df.withColumn(name, F.date_format(F.col(ts_col), "yyyy-MM"))

@@ -1,7 +1,5 @@
 """Approximate reports stay within their stated error of the exact answers."""
 
-import re
-
 from souq.plans import orders, orders_sql
 from souq.sources.snapshot import Snapshot
 from tests.compare import duck
