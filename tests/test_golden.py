@@ -311,3 +311,18 @@ def test_audit_finds_each_kind_of_violation(spark):
     assert ("cart_items", "not_null:unit_price", "i3") in found
     assert ("cart_items", "foreign_key:cart_id", "i3") in found
     assert len(found) == 4
+
+
+def test_search_matches_literal_substrings(spark):
+    rows = [{"id": p, "code": c, "name": n, "price": D("1"), "price_label": "$1", "currency": "$", "stock_quantity": 1,
+             "is_active": a, "created_at": golden.ts(1), "updated_at": golden.ts(1)}
+            for p, c, n, a in [("p1", "PR-1", "فستان أحمر", True), ("p2", "PR-2", "Red Dress 50%", True),
+                               ("p3", "PR-3", "فستان أزرق", False), ("p4", "X.Y", "ab", True)]]
+    prods = golden.frame(spark, "products", rows)
+    names = ["فستان", "  RED dress ", "50%", "pr-", ".", "zzz", "", "a", "ستان أح"]
+    o = golden.frame(spark, "shop_orders", [
+        {"id": f"o{i}", "customer_phone": "", "status": "new", "payload": json.dumps({"productName": n}),
+         "created_at": golden.ts(1), "updated_at": golden.ts(1)} for i, n in enumerate(names)])
+    got = sorted((r["term"], r["product_id"]) for r in catalog.search_catalog(prods, o).collect())
+    assert got == sorted([("فستان", "p1"), ("red dress", "p2"), ("50%", "p2"), ("pr-", "p1"), ("pr-", "p2"),
+                          (".", "p4"), ("a", "p4"), ("ستان أح", "p1")])
