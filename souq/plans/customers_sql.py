@@ -238,3 +238,28 @@ SELECT customer_id, code, orders, completed, completed > 0 AND completed % 5 = 0
   reward_total, messages, CAST(notes + staff_messages AS BIGINT) AS notices
 FROM base
 """
+
+NOTIFICATION_FEED_SQL = f"""
+WITH arr AS (
+  SELECT id, json_extract(payload, '$.notifications[*]') AS items FROM customers
+  WHERE json_type(payload, '$.notifications') = 'ARRAY'
+),
+notes AS (
+  SELECT id AS customer_id, generate_subscripts(items, 1) AS k, unnest(items) AS item FROM arr
+),
+rows AS (
+  SELECT customer_id, 0 AS part, CAST(k AS BIGINT) AS k, '' AS tie,
+    CASE WHEN json_type(item) = 'VARCHAR' THEN json_extract_string(item, '$')
+         WHEN {truthy("json_type(item, '$.body')", "json_extract_string(item, '$.body')")}
+           THEN json_extract_string(item, '$.body')
+         ELSE json_extract_string(item, '$.message') END AS body,
+    CASE WHEN json_type(item) <> 'VARCHAR' THEN TRY_CAST(json_extract_string(item, '$.created_at') AS TIMESTAMPTZ) END
+      AS created_at
+  FROM notes
+  UNION ALL
+  SELECT customer_id, 1, epoch_us(created_at), id, body, created_at FROM messages WHERE sender <> 'customer'
+)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY part, k, tie) AS INTEGER) AS position,
+       body, created_at
+FROM rows
+"""
