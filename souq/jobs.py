@@ -48,41 +48,49 @@ def courier_ledger(spark, snapshot, out=None):
 
 
 def branch_order_detail(spark, snapshot, out=None):
+    """Order lines behind each branch ledger row."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "branch_order_detail", orders.branch_order_detail(s.shop_orders, s.customers, s.branches))
 
 
 def courier_open_orders(spark, snapshot, out=None):
+    """Unsettled order lines behind each courier ledger row, with their branch."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "courier_open_orders", orders.courier_open_orders(s.shop_orders, s.customers, s.staff))
 
 
 def order_register(spark, snapshot, out=None):
+    """Every order with its customer's display fields, amount, branch and courier."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "order_register", orders.order_register(s.shop_orders, s.customers))
 
 
 def work_queues(spark, snapshot, out=None):
+    """Orders queued for each branch and courier account, plus the shared employee queue."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "work_queues", orders.work_queues(s.shop_orders, s.staff))
 
 
 def staff_roster(spark, snapshot, out=None, role: str = "delivery"):
+    """Staff of one role whatever their status, without secrets."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "staff_roster", orders.staff_roster(s.staff, role))
 
 
 def classify_statuses(spark, snapshot, out=None):
+    """Orders per stored status with each completion rule's verdict and a display class."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "classify_statuses", orders.classify_statuses(s.shop_orders))
 
 
 def approx_branch_reach(spark, snapshot, out=None):
+    """Estimated distinct customer phones per branch (HyperLogLog), exact shipments."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "approx_branch_reach", orders.approx_branch_reach(s.shop_orders, s.branches))
 
 
 def order_amount_quantiles(spark, snapshot, out=None):
+    """Approximate median and 90th percentile order value per branch."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "order_amount_quantiles", orders.order_amount_quantiles(s.shop_orders, s.branches))
 
@@ -103,51 +111,61 @@ def branch_collection_days(spark, snapshot, out=None):
 # --- identity ---------------------------------------------------------------
 
 def attribute_orders_portal(spark, snapshot, out=None):
+    """Order owners by id or equal phone digits, empty digits included."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "attribute_orders_portal", identity.attribute_orders(s.shop_orders, s.customers, "portal"))
 
 
 def attribute_orders_payload(spark, snapshot, out=None):
+    """Order owners as in the portal rule, with payload phone fallbacks."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "attribute_orders_payload", identity.attribute_orders(s.shop_orders, s.customers, "payload"))
 
 
 def attribute_orders_guarded(spark, snapshot, out=None):
+    """Order owners by id or equal non-empty phone digits, with payload fallbacks."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "attribute_orders_guarded", identity.attribute_orders(s.shop_orders, s.customers, "guarded"))
 
 
 def attribute_orders_raw(spark, snapshot, out=None):
+    """Order owners by id or identical raw phone text."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "attribute_orders_raw", identity.attribute_orders(s.shop_orders, s.customers, "raw"))
 
 
 def attribute_orders_best(spark, snapshot, out=None):
+    """At most one owner per order: by id, else the newest customer with equal digits."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "attribute_orders_best", identity.attribute_orders_best(s.shop_orders, s.customers))
 
 
 def orphan_orders(spark, snapshot, out=None):
+    """Orders belonging to nobody by id or whitespace-free phone."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "orphan_orders", identity.orphan_orders(s.shop_orders, s.customers))
 
 
 def resolve_accounts(spark, snapshot, out=None):
+    """Each signed-up account's customer: by account id, else by phone digits."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "resolve_accounts", identity.resolve_accounts(s.change_log, s.customers))
 
 
 def match_contact_list(spark, snapshot, out=None):
+    """Order-request phones matched to active customers as login does."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "match_contact_list", identity.match_contact_list(s.change_log, s.customers))
 
 
 def screen_duplicate_phones(spark, snapshot, out=None):
+    """New-account saves split by whether their phone digits are taken."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "screen_duplicate_phones", identity.screen_duplicate_phones(s.change_log, s.customers))
 
 
 def attribute_requests(spark, snapshot, out=None):
+    """Customer calls tagged with the customer of a session valid at call time."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "attribute_requests", identity.attribute_requests(s.change_log, s.portal_sessions))
 
@@ -155,6 +173,7 @@ def attribute_requests(spark, snapshot, out=None):
 # --- customer views ---------------------------------------------------------
 
 def customer_order_counts(spark, snapshot, out=None):
+    """Total and completed orders per customer under the admin rules."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "customer_order_counts", customers.customer_order_counts(s.customers, s.shop_orders))
 
@@ -166,52 +185,62 @@ def customer_value(spark, snapshot, out=None):
 
 
 def loyalty_progress(spark, snapshot, out=None):
+    """Portal loyalty meter per customer."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "loyalty_progress", customers.loyalty_progress(s.customers, s.shop_orders))
 
 
 def loyalty_eligible(spark, snapshot, out=None):
+    """Customers with at least five Arabic-delivered orders linked by id."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "loyalty_eligible", customers.loyalty_eligible(s.customers, s.shop_orders))
 
 
 def reward_totals(spark, snapshot, out=None):
+    """Sum and count of rewards per customer."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "reward_totals", customers.reward_totals(s.customers, s.rewards))
 
 
 def customer_statement(spark, snapshot, out=None):
+    """Statement lines and one total line per customer."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "customer_statement", customers.customer_statement(s.customers, s.shop_orders))
 
 
 def customer_360(spark, snapshot, out=None):
+    """Portal document per active customer with ordered order, message and reward ids."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "customer_360",
                    customers.customer_360(s.customers, s.shop_orders, s.messages, s.rewards))
 
 
 def recent_orders(spark, snapshot, out=None):
+    """Each customer's three newest orders under the admin ownership rule."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "recent_orders", customers.recent_orders(s.customers, s.shop_orders))
 
 
 def notification_feed(spark, snapshot, out=None):
+    """Portal notification list per customer."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "notification_feed", customers.notification_feed(s.customers, s.messages))
 
 
 def customer_directory(spark, snapshot, out=None):
+    """Admin customer directory row per customer."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "customer_directory", customers.customer_directory(s.customers))
 
 
 def redacted_customers(spark, snapshot, out=None):
+    """Customer rows without password hash or account id."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "redacted_customers", customers.redacted_customers(s.customers))
 
 
 def activity_log(spark, snapshot, out=None):
+    """Messages and rewards with the customer's name, else its id."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "activity_log", customers.activity_log(s.messages, s.rewards, s.customers))
 
@@ -230,16 +259,19 @@ def portal_documents(spark, snapshot, out=None):
 # --- catalog, carts, settings ----------------------------------------------
 
 def active_catalog(spark, snapshot, out=None):
+    """Active products in storefront order."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "active_catalog", catalog.active_catalog(s.products))
 
 
 def search_catalog(spark, snapshot, out=None):
+    """Requested product names matched to active products by literal substring."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "search_catalog", catalog.search_catalog(s.products, s.shop_orders))
 
 
 def upsert_products(spark, snapshot, out=None):
+    """Product saves applied to the catalog, last write per code wins."""
     s = Snapshot(spark, snapshot)
     nxt = catalog.upsert_products(s.products, s.change_log)
     result = nxt.select("code", "name", "price", "old_price", "price_label", "image", "stock_quantity", "is_active",
@@ -249,6 +281,7 @@ def upsert_products(spark, snapshot, out=None):
 
 
 def merge_cart_adds(spark, snapshot, out=None):
+    """Add-to-cart calls merged into active carts, with rejects and next tables."""
     s = Snapshot(spark, snapshot)
     r = catalog.merge_cart_adds(s.change_log, s.portal_sessions, s.carts, s.cart_items, s.products)
     return _finish(spark, out, "merge_cart_adds", r["lines"],
@@ -256,11 +289,13 @@ def merge_cart_adds(spark, snapshot, out=None):
 
 
 def cart_contents(spark, snapshot, out=None):
+    """Each customer's active cart lines with product details."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "cart_contents", catalog.cart_contents(s.carts, s.cart_items, s.products))
 
 
 def settings_snapshot(spark, snapshot, out=None):
+    """Current shop settings and content blocks."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "settings_snapshot", catalog.settings_snapshot(s.change_log))
 
@@ -268,54 +303,63 @@ def settings_snapshot(spark, snapshot, out=None):
 # --- order and customer changes --------------------------------------------
 
 def apply_status_updates(spark, snapshot, out=None):
+    """Latest status change per order applied."""
     s = Snapshot(spark, snapshot)
     r = changes.apply_status_updates(s.shop_orders, s.change_log)
     return _finish(spark, out, "apply_status_updates", r["result"], {"shop_orders": r["shop_orders"]})
 
 
 def apply_cancellations(spark, snapshot, out=None):
+    """Customer cancellations with the English-only guard; outcome per request."""
     s = Snapshot(spark, snapshot)
     r = changes.apply_cancellations(s.shop_orders, s.change_log, s.portal_sessions)
     return _finish(spark, out, "apply_cancellations", r["result"], {"shop_orders": r["shop_orders"], "rejects": r["rejects"]})
 
 
 def apply_collections(spark, snapshot, out=None):
+    """Cash collections patched into order payloads."""
     s = Snapshot(spark, snapshot)
     r = changes.apply_collections(s.shop_orders, s.change_log)
     return _finish(spark, out, "apply_collections", r["result"], {"shop_orders": r["shop_orders"]})
 
 
 def order_change_batch(spark, snapshot, out=None):
+    """Status, cancellation and collection calls folded per order in seq order."""
     s = Snapshot(spark, snapshot)
     r = changes.order_change_batch(s.shop_orders, s.change_log, s.portal_sessions)
     return _finish(spark, out, "order_change_batch", r["result"], {"shop_orders": r["shop_orders"], "rejects": r["rejects"]})
 
 
 def apply_address_changes(spark, snapshot, out=None):
+    """Customers' own address changes, last per customer wins."""
     s = Snapshot(spark, snapshot)
     r = changes.apply_address_changes(s.customers, s.change_log, s.portal_sessions)
     return _finish(spark, out, "apply_address_changes", r["result"], {"customers": r["customers"], "rejects": r["rejects"]})
 
 
 def append_messages(spark, snapshot, out=None):
+    """Portal messages appended after session, ownership and blank checks."""
     s = Snapshot(spark, snapshot)
     r = changes.append_messages(s.messages, s.change_log, s.portal_sessions, s.shop_orders)
     return _finish(spark, out, "append_messages", r["result"], {"messages": r["messages"], "rejects": r["rejects"]})
 
 
 def append_rewards(spark, snapshot, out=None):
+    """Reward grants appended for known customers."""
     s = Snapshot(spark, snapshot)
     r = changes.append_rewards(s.rewards, s.change_log, s.customers)
     return _finish(spark, out, "append_rewards", r["result"], {"rewards": r["rewards"]})
 
 
 def upsert_customer_accounts(spark, snapshot, out=None):
+    """Back-office account saves: inserts, updates and rejects."""
     s = Snapshot(spark, snapshot)
     r = changes.upsert_customer_accounts(s.customers, s.change_log)
     return _finish(spark, out, "upsert_customer_accounts", r["result"], {"customers": r["customers"], "rejects": r["rejects"]})
 
 
 def cascade_delete_customers(spark, snapshot, out=None):
+    """Blocked customers deleted with everything that depends on them."""
     s = Snapshot(spark, snapshot)
     r = changes.cascade_delete_customers({name: s[name] for name in changes.DELETE_ORDER})
     return _finish(spark, out, "cascade_delete_customers", r["deleted"], {n: r[n] for n in changes.DELETE_ORDER})
@@ -324,6 +368,7 @@ def cascade_delete_customers(spark, snapshot, out=None):
 # --- intake, signups, identity groups ----------------------------------------
 
 def validate_intake(spark, snapshot, out=None):
+    """Required-field checks of account saves, signups and order requests."""
     s = Snapshot(spark, snapshot)
     checks = intake.validate_intake(s.change_log)
     return _finish(spark, out, "validate_intake", checks, {
@@ -331,11 +376,13 @@ def validate_intake(spark, snapshot, out=None):
 
 
 def normalize_order_requests(spark, snapshot, out=None):
+    """Order-request submissions as orders with the order page's defaults."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "normalize_order_requests", intake.normalize_order_requests(s.change_log))
 
 
 def attach_order_requests(spark, snapshot, out=None):
+    """Order requests attached to customers or grouped into new ones."""
     s = Snapshot(spark, snapshot)
     r = intake.attach_order_requests(s.change_log, s.customers)
     return _finish(spark, out, "attach_order_requests", r["result"],
@@ -343,17 +390,20 @@ def attach_order_requests(spark, snapshot, out=None):
 
 
 def backfill_codes(spark, snapshot, out=None, width: int = 8):
+    """Repeatable codes for customers without one, with collision flags."""
     s = Snapshot(spark, snapshot)
     r = intake.backfill_codes(s.customers, width)
     return _finish(spark, out, "backfill_codes", r["result"], {"customers": r["customers"]})
 
 
 def standardize_phones(spark, snapshot, out=None):
+    """Phone key table per customer with holder counts."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "standardize_phones", intake.standardize_phones(s.customers))
 
 
 def expire_sessions(spark, snapshot, out=None, as_of=intake.DEFAULT_AS_OF):
+    """Portal sessions kept by the retention pass, flagged live or not."""
     s = Snapshot(spark, snapshot)
     kept = intake.expire_sessions(s.portal_sessions, as_of)
     return _finish(spark, out, "expire_sessions", kept,
@@ -361,12 +411,14 @@ def expire_sessions(spark, snapshot, out=None, as_of=intake.DEFAULT_AS_OF):
 
 
 def customer_identity_groups(spark, snapshot, out=None):
+    """Groups of customer records that are probably one person."""
     s = Snapshot(spark, snapshot)
     checkpoint_dir(spark, tempfile.mkdtemp(prefix="souq-checkpoints-") if out is None else f"{out.rstrip('/')}/_checkpoints")
     return _finish(spark, out, "customer_identity_groups", identity.customer_identity_groups(s.customers, s.shop_orders))
 
 
 def provision_profiles(spark, snapshot, out=None, mode: str = "overwrite"):
+    """One profile per signed-up account from its signup metadata."""
     s = Snapshot(spark, snapshot)
     r = signups.provision_profiles(signups.signups(s.change_log), mode)
     result = r["profiles"].select("account_id", "full_name", "phone", "email", "country", "address", "role")
@@ -374,12 +426,14 @@ def provision_profiles(spark, snapshot, out=None, mode: str = "overwrite"):
 
 
 def link_signups(spark, snapshot, out=None):
+    """Phone signups linked to the oldest customer with the same digits, or inserted."""
     s = Snapshot(spark, snapshot)
     r = signups.link_signups(s.change_log, s.customers, s.shop_orders)
     return _finish(spark, out, "link_signups", r["result"], {"customers": r["customers"], "shop_orders": r["shop_orders"]})
 
 
 def signup_intake(spark, snapshot, out=None):
+    """Whole signup job: validate, provision profiles, link or create customers."""
     s = Snapshot(spark, snapshot)
     r = signups.signup_intake(s.change_log, s.customers, s.shop_orders)
     return _finish(spark, out, "signup_intake", r["result"], {
@@ -390,6 +444,7 @@ def signup_intake(spark, snapshot, out=None):
 # --- legacy migration -------------------------------------------------------
 
 def flatten_customer_documents(spark, snapshot, out=None):
+    """Legacy customer documents flattened into customer and order rows."""
     s = Snapshot(spark, snapshot)
     r = legacy.flatten_customer_documents(s.change_log)
     result = r["customers"].select("phone", "name", "email", "country", "address", "status", "balance", "payload")
@@ -397,21 +452,25 @@ def flatten_customer_documents(spark, snapshot, out=None):
 
 
 def import_directory_documents(spark, snapshot, out=None):
+    """Legacy staff, branch and settlement lists keyed by natural keys."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "import_directory_documents", legacy.import_directory_documents(s.change_log))
 
 
 def consolidate_legacy_records(spark, snapshot, out=None):
+    """Duplicate legacy customer documents collapsed per phone."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "consolidate_legacy_records", legacy.consolidate_legacy_records(s.change_log))
 
 
 def rekey_legacy_orders(spark, snapshot, out=None):
+    """Unique keys for legacy order ids shared by several customers."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "rekey_legacy_orders", legacy.rekey_legacy_orders(s.change_log))
 
 
 def merge_legacy_customers(spark, snapshot, out=None):
+    """Legacy customers upserted on raw phone with a shallow payload merge."""
     s = Snapshot(spark, snapshot)
     docs = legacy.customer_docs(s.change_log)
     r = legacy.merge_legacy_customers(s.customers, legacy.flatten_customers(docs))
@@ -419,17 +478,20 @@ def merge_legacy_customers(spark, snapshot, out=None):
 
 
 def merge_legacy_orders(spark, snapshot, out=None):
+    """Legacy orders upserted on legacy id for customers found by exact phone."""
     s = Snapshot(spark, snapshot)
     r = legacy.merge_legacy_orders(s.shop_orders, s.customers, legacy.incoming_orders(s.change_log))
     return _finish(spark, out, "merge_legacy_orders", r["result"], {"shop_orders": r["shop_orders"], "dropped": r["dropped"]})
 
 
 def reconcile_load(spark, snapshot, out=None):
+    """Legacy keys missing after a load, and phones stored in another format."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "reconcile_load", legacy.reconcile_load(s.change_log, s.customers, s.shop_orders))
 
 
 def legacy_import(spark, snapshot, out=None):
+    """Whole legacy migration with insert, update and skip counts."""
     s = Snapshot(spark, snapshot)
     r = legacy.legacy_import(s.change_log, s.customers, s.shop_orders)
     if not out:
@@ -442,6 +504,7 @@ def legacy_import(spark, snapshot, out=None):
 
 
 def nest_customer_documents(spark, snapshot, out=None):
+    """One nested document per customer with its orders oldest first."""
     s = Snapshot(spark, snapshot)
     r = legacy.nest_customer_documents(s.customers, s.shop_orders)
     if out:
@@ -450,6 +513,7 @@ def nest_customer_documents(spark, snapshot, out=None):
 
 
 def export_directory_documents(spark, snapshot, out=None):
+    """Employee, courier, branch and settlement documents without secrets."""
     s = Snapshot(spark, snapshot)
     if out:
         legacy.export_documents_json(s.staff, s.branches, s.settlement_reports).write.mode("errorifexists").json(
@@ -461,6 +525,7 @@ def export_directory_documents(spark, snapshot, out=None):
 # --- snapshots and quality --------------------------------------------------
 
 def snapshot_load(spark, snapshot, out=None):
+    """Typed load of every table with bad-row counts."""
     r = quality.snapshot_load(spark, snapshot)
     if out:
         write_outputs(spark, f"{out.rstrip('/')}/_quarantine", r["quarantine"])
@@ -481,21 +546,25 @@ def snapshot_write(spark, snapshot, out=None):
 
 
 def snapshot_diff(spark, snapshot, out=None):
+    """Orders whose display signature changes when status updates apply."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "snapshot_diff", quality.snapshot_diff(s.shop_orders, s.change_log))
 
 
 def change_feed_audit(spark, snapshot, out=None):
+    """Delivery count and lateness per change-log call."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "change_feed_audit", quality.change_feed_audit(s.change_log))
 
 
 def ordered_listing(spark, snapshot, out=None):
+    """Newest-first position of every row in the back-office listings."""
     s = Snapshot(spark, snapshot)
     return _finish(spark, out, "ordered_listing", quality.ordered_listing({n: s[n] for n in quality.LISTED_TABLES}))
 
 
 def audit_constraints(spark, snapshot, out=None):
+    """Every violated not-null, check, unique and foreign-key rule."""
     s = Snapshot(spark, snapshot)
     names = ("customers", "shop_orders", "staff", "branches", "settlement_reports", "products", "carts", "cart_items",
              "messages", "rewards", "portal_sessions")
@@ -503,6 +572,7 @@ def audit_constraints(spark, snapshot, out=None):
 
 
 def scoped_extract(spark, snapshot, out=None):
+    """Rows each viewer may read under the row policies."""
     s = Snapshot(spark, snapshot)
     names = quality.STAFF_TABLES + ("carts", "cart_items")
     return _finish(spark, out, "scoped_extract", quality.scoped_extract({n: s[n] for n in names}),
@@ -533,16 +603,20 @@ def stream_cart_state(spark, snapshot, out=None):
 
 
 def stream_order_changes(spark, snapshot, out=None):
+    """Streaming order-change job; resumes from ``out``."""
     return streams.stream_order_changes(spark, snapshot, out)
 
 
 def stream_ledgers(spark, snapshot, out=None):
+    """Streaming ledgers refreshed per batch; resumes from ``out``."""
     return streams.stream_ledgers(spark, snapshot, out)
 
 
 def stream_signups(spark, snapshot, out=None):
+    """Streaming signup linking in seq order; resumes from ``out``."""
     return streams.stream_signups(spark, snapshot, out)
 
 
 def stream_document_sync(spark, snapshot, out=None):
+    """Streaming document write-behind; resumes from ``out``."""
     return streams.stream_document_sync(spark, snapshot, out)
