@@ -61,3 +61,66 @@ SELECT phone, count(*) AS documents,
   CAST(sum(k) AS BIGINT) AS orders
 FROM v GROUP BY phone
 """
+
+IMPORT_DIRECTORY_DOCUMENTS_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT seq, args, json_extract_string(args, '$.key') AS k FROM change_log
+  WHERE kind = 'doc_write' AND json_type(args, '$.value') = 'ARRAY'
+    AND json_extract_string(args, '$.key') IN ('employeesList', 'deliveryList', 'branchList', 'branchSettlementReports')
+),
+d AS (
+  SELECT seq, k, generate_subscripts(json_extract(args, '$.value[*]'), 1) AS pos,
+         unnest(json_extract(args, '$.value[*]')) AS item
+  FROM w
+),
+e AS (
+  SELECT seq, pos, item,
+    CASE WHEN k IN ('employeesList', 'deliveryList') THEN 'staff' WHEN k = 'branchList' THEN 'branch'
+         ELSE 'settlement' END AS kind,
+    CASE k WHEN 'employeesList' THEN 'employee' WHEN 'deliveryList' THEN 'delivery' END AS role,
+    coalesce(regexp_replace({_first_truthy('item', 'phone', 'mobile')}, '{WS}+', '', 'g'), '') AS ph,
+    {js_trim(_first_truthy('item', 'name', 'branchName'))} AS bname,
+    {_first_truthy('item', 'id', 'reportId')} AS sid
+  FROM d
+),
+n AS (
+  SELECT *, sum(CASE WHEN kind = 'settlement' AND sid IS NULL THEN 1 ELSE 0 END)
+              OVER (PARTITION BY seq ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS idless
+  FROM e
+),
+r AS (
+  SELECT seq, pos, kind,
+    CASE WHEN kind = 'staff' THEN CASE WHEN ph <> '' THEN role || ':' || ph END
+         WHEN kind = 'branch' THEN nullif(bname, '')
+         ELSE coalesce(sid, 'report-' || CAST(idless AS VARCHAR)) END AS natural_key,
+    CASE WHEN kind = 'branch' THEN bname ELSE coalesce(json_extract_string(item, '$.name'), '') END AS name,
+    coalesce({_first_truthy('item', 'status')}, 'active') AS status,
+    CASE WHEN kind = 'settlement' THEN coalesce({_first_truthy('item', 'type')}, 'branch') END AS report_type
+  FROM n
+)
+SELECT kind, natural_key, arg_max(name, (seq, pos)) AS name, arg_max(status, (seq, pos)) AS status,
+       arg_max_null(report_type, (seq, pos)) AS report_type
+FROM r WHERE natural_key IS NOT NULL GROUP BY kind, natural_key
+"""
+
+
+def _doc_keys(typed: list[str]) -> str:
+    extra = ", ".join(f"CASE WHEN {c} IS NOT NULL THEN ['{c}'] ELSE []::VARCHAR[] END" for c in typed)
+    return (f"list_sort(list_distinct(list_concat(list_filter(coalesce(json_keys(payload), []::VARCHAR[]), "
+            f"lambda k: k NOT IN ('password', 'temporary_password')), {extra})))")
+
+
+EXPORT_DIRECTORY_DOCUMENTS_SQL = f"""
+SELECT role AS kind, id, coalesce(name, json_extract_string(payload, '$.name')) AS name,
+       coalesce(phone, json_extract_string(payload, '$.phone')) AS phone,
+       {_doc_keys(['name', 'phone', 'status', 'role'])} AS keys
+FROM staff WHERE role IN ('employee', 'delivery')
+UNION ALL
+SELECT 'branch', id, coalesce(name, json_extract_string(payload, '$.name')),
+       coalesce(phone, json_extract_string(payload, '$.phone')), {_doc_keys(['name', 'phone', 'status'])}
+FROM branches
+UNION ALL
+SELECT 'settlement', id, json_extract_string(payload, '$.name'), json_extract_string(payload, '$.phone'),
+       {_doc_keys(['report_type', 'legacy_id'])}
+FROM settlement_reports
+"""
