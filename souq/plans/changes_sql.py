@@ -188,3 +188,56 @@ SELECT coalesce(p.code, l.code) AS code,
   CASE WHEN l.seq IS NOT NULL THEN l.ts ELSE p.updated_at END AS updated_at
 FROM products p FULL OUTER JOIN l ON l.code = p.code
 """
+
+CASCADE_DELETE_CUSTOMERS_SQL = f"""
+WITH dc AS (SELECT id FROM customers WHERE lower({js_trim('status')}) = 'blocked'),
+dor AS (SELECT id FROM shop_orders WHERE customer_id IN (SELECT id FROM dc)),
+dk AS (SELECT id FROM carts WHERE customer_id IN (SELECT id FROM dc))
+SELECT 'customers' AS table_name, id FROM dc
+UNION ALL SELECT 'shop_orders', id FROM dor
+UNION ALL SELECT DISTINCT 'messages', id FROM messages
+  WHERE customer_id IN (SELECT id FROM dc) OR order_id IN (SELECT id FROM dor)
+UNION ALL SELECT 'rewards', id FROM rewards WHERE customer_id IN (SELECT id FROM dc)
+UNION ALL SELECT 'portal_sessions', token_hash FROM portal_sessions WHERE customer_id IN (SELECT id FROM dc)
+UNION ALL SELECT 'carts', id FROM dk
+UNION ALL SELECT 'cart_items', id FROM cart_items WHERE cart_id IN (SELECT id FROM dk)
+"""
+
+ATTACH_ORDER_REQUESTS_SQL = f"""
+WITH req AS ({NORMALIZE_ORDER_REQUESTS_SQL}),
+r AS (SELECT seq, phone, CASE WHEN {js_trim('name')} = '' THEN 'عميل غير معروف' ELSE name END AS rn FROM req),
+m AS (
+  SELECT r.seq, c.id, c.created_at FROM r JOIN customers c
+    ON (r.phone <> '' AND c.phone = r.phone) OR c.name = r.rn
+),
+best AS (SELECT seq, arg_min(id, (created_at, id)) AS cid FROM m GROUP BY seq)
+SELECT r.seq, b.cid AS customer_id,
+  CASE WHEN b.cid IS NULL THEN CASE WHEN r.phone <> '' THEN 'phone:' || r.phone ELSE 'name:' || r.rn END END
+    AS new_customer_key
+FROM r LEFT JOIN best b ON b.seq = r.seq
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH after AS ({APPLY_STATUS_UPDATES_SQL})
+SELECT o.id AS order_id, 'changed' AS change, o.status AS status_before, a.status AS status_after
+FROM shop_orders o JOIN after a ON a.order_id = o.id
+WHERE o.status IS DISTINCT FROM a.status
+"""
+
+_WRITTEN = ("customers", "staff", "branches", "settlement_reports", "products", "carts", "cart_items", "messages",
+            "rewards", "portal_sessions")
+
+SNAPSHOT_WRITE_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '' AS part, count(*) AS row_count FROM {t}" for t in _WRITTEN]
+    + ["SELECT 'shop_orders', strftime(created_at, '%Y-%m'), count(*) FROM shop_orders GROUP BY 2"]
+)
+
+SCOPED_EXTRACT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'staff' AS viewer_kind, CAST(NULL AS VARCHAR) AS viewer_id, '{t}' AS table_name, id AS row_id FROM {t}"
+     for t in ("customers", "shop_orders", "staff", "branches", "settlement_reports", "messages", "rewards")]
+    + ["SELECT 'customer', id, 'customers', id FROM customers WHERE id IS NOT NULL"]
+    + [f"SELECT 'customer', customer_id, '{t}', id FROM {t} WHERE customer_id IS NOT NULL"
+       for t in ("shop_orders", "carts", "messages", "rewards")]
+    + ["SELECT 'customer', k.customer_id, 'cart_items', i.id FROM cart_items i JOIN carts k ON k.id = i.cart_id "
+       "WHERE k.customer_id IS NOT NULL"]
+)

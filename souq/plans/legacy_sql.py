@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the legacy document jobs."""
 
+from souq.plans.identity_sql import ATTRIBUTE_ORDERS_BEST_SQL
 from souq.plans.orders_sql import WS, js_trim, truthy
 
 
@@ -124,3 +125,14 @@ SELECT 'settlement', id, json_extract_string(payload, '$.name'), json_extract_st
        {_doc_keys(['report_type', 'legacy_id'])}
 FROM settlement_reports
 """
+
+NEST_CUSTOMER_DOCUMENTS_SQL = f"""
+WITH best AS ({ATTRIBUTE_ORDERS_BEST_SQL}),
+l AS (
+  SELECT b.customer_id, list(b.order_id ORDER BY o.created_at, b.order_id) AS order_ids, count(*) AS n
+  FROM best b JOIN shop_orders o ON o.id = b.order_id WHERE b.customer_id IS NOT NULL GROUP BY 1
+)
+SELECT c.id AS customer_id, c.phone, c.name, coalesce(l.order_ids, []::VARCHAR[]) AS order_ids,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS order_count
+FROM customers c LEFT JOIN l ON l.customer_id = c.id
+"""
