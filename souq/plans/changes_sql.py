@@ -241,3 +241,45 @@ SCOPED_EXTRACT_SQL = "\nUNION ALL\n".join(
     + ["SELECT 'customer', k.customer_id, 'cart_items', i.id FROM cart_items i JOIN carts k ON k.id = i.cart_id "
        "WHERE k.customer_id IS NOT NULL"]
 )
+
+
+def _option(key: str) -> str:
+    return (f"CASE WHEN json_type(args, '$.{key}') = 'VARCHAR' "
+            f"THEN nullif(trim({_arg(key)}, ' '), '') END")
+
+
+STREAM_CART_STATE_SQL = f"""
+WITH ch AS (SELECT DISTINCT seq, ts, token_hash, args FROM change_log WHERE kind = 'cart_add'),
+a AS (
+  SELECT ch.seq, s.customer_id, {_arg('product_id')} AS product_id,
+    {_num_arg('quantity', 'DECIMAL(38,10)')} AS q, {_num_arg('unit_price', 'DECIMAL(12,2)')} AS price,
+    {_option('color')} AS color, {_option('size')} AS size, {_option('weight')} AS weight
+  FROM ch LEFT JOIN portal_sessions s ON s.token_hash = ch.token_hash AND s.expires_at > ch.ts
+),
+ok AS (
+  SELECT * FROM a
+  WHERE customer_id IS NOT NULL AND q IS NOT NULL AND q = floor(q) AND q >= 1
+    AND price IS NOT NULL AND price >= 0 AND product_id IN (SELECT id FROM products)
+)
+SELECT customer_id, product_id, color, size, weight, CAST(sum(CAST(q AS BIGINT)) AS BIGINT) AS quantity,
+       arg_max(price, seq) AS unit_price
+FROM ok GROUP BY customer_id, product_id, color, size, weight
+"""
+
+STREAM_DOCUMENT_SYNC_SQL = """
+WITH w AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'doc_write'),
+r AS (
+  SELECT seq, json_extract_string(args, '$.key') AS doc_key,
+    CASE WHEN json_extract_string(args, '$.key') = 'adminCustomersList' THEN 'customers'
+         WHEN json_extract_string(args, '$.key') IN ('employeesList', 'deliveryList', 'branchList',
+                                                     'branchSettlementReports') THEN 'directory'
+         WHEN json_extract_string(args, '$.key') IN ('loggedInUser', 'selectedCustomerPhone', 'selectedCustomerName',
+              'isEmployeeViewing', 'isAdminViewing', 'viewingCustomerIndex', 'viewedBy', 'loggedBranchName',
+              'loggedDeliveryName') THEN 'ignored'
+         ELSE 'setting' END AS route,
+    CASE WHEN json_type(args, '$.value') = 'ARRAY' THEN json_array_length(args, '$.value') ELSE 0 END AS n
+  FROM w
+)
+SELECT seq, doc_key, route, CAST(CASE WHEN route IN ('customers', 'directory') THEN n ELSE 0 END AS INTEGER) AS items
+FROM r
+"""

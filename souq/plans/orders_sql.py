@@ -196,3 +196,32 @@ SELECT branch, day, count(*) AS orders, CAST(sum(amount) AS DECIMAL(18,2)) AS am
 FROM d WHERE day IS NOT NULL AND branch IN (SELECT name FROM branches)
 GROUP BY branch, day
 """
+
+LEDGER_REFRESH_SQL = f"""
+WITH {ORDER_FACTS_CTE},
+ch AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'collection'),
+c AS (
+  SELECT json_extract_string(args, '$.order_id') AS order_id, seq,
+    CASE WHEN json_type(args, '$.collected') = 'BOOLEAN' THEN json_extract_string(args, '$.collected') = 'true' END
+      AS collected
+  FROM ch
+),
+l AS (SELECT order_id, arg_max_null(collected, seq) AS collected FROM c
+      WHERE order_id IN (SELECT id FROM shop_orders) GROUP BY 1),
+f AS (
+  SELECT o.branch, o.amount,
+    CASE WHEN l.order_id IS NOT NULL THEN coalesce(l.collected, false) ELSE o.collected END AS collected
+  FROM order_facts o LEFT JOIN l ON l.order_id = o.order_id
+),
+totals AS (
+  SELECT branch, count(*) AS shipments, sum(amount) AS total,
+         sum(CASE WHEN collected THEN amount ELSE 0 END) AS collected
+  FROM f GROUP BY branch
+)
+SELECT b.name AS branch, b.phone,
+       CAST(coalesce(t.shipments, 0) AS BIGINT) AS shipments,
+       CAST(coalesce(t.total, 0) AS DECIMAL(18,2)) AS total,
+       CAST(coalesce(t.collected, 0) AS DECIMAL(18,2)) AS collected,
+       CAST(coalesce(t.total, 0) - coalesce(t.collected, 0) AS DECIMAL(18,2)) AS remaining
+FROM branches b LEFT JOIN totals t ON t.branch = b.name
+"""
