@@ -283,3 +283,67 @@ r AS (
 SELECT seq, doc_key, route, CAST(CASE WHEN route IN ('customers', 'directory') THEN n ELSE 0 END AS INTEGER) AS items
 FROM r
 """
+
+_ACCEPTED_ADDS_CTE = f"""
+ch AS (SELECT DISTINCT seq, ts, token_hash, args FROM change_log WHERE kind = 'cart_add'),
+a AS (
+  SELECT ch.seq, s.customer_id, {_arg('product_id')} AS product_id,
+    {_num_arg('quantity', 'DECIMAL(38,10)')} AS q, {_num_arg('unit_price', 'DECIMAL(12,2)')} AS price,
+    {_option('color')} AS color, {_option('size')} AS size, {_option('weight')} AS weight
+  FROM ch LEFT JOIN portal_sessions s ON s.token_hash = ch.token_hash AND s.expires_at > ch.ts
+),
+ok AS (
+  SELECT * FROM a
+  WHERE customer_id IS NOT NULL AND q IS NOT NULL AND q = floor(q) AND q >= 1
+    AND price IS NOT NULL AND price >= 0 AND product_id IN (SELECT id FROM products)
+)"""
+
+MERGE_CART_ADDS_SQL = f"""
+WITH {_ACCEPTED_ADDS_CTE},
+adds AS (
+  SELECT customer_id, product_id, color, size, weight, sum(CAST(q AS BIGINT)) AS q, arg_max(price, seq) AS price
+  FROM ok GROUP BY customer_id, product_id, color, size, weight
+),
+act AS (
+  SELECT id AS cart_id, customer_id FROM carts
+  WHERE status = 'active' AND customer_id IN (SELECT customer_id FROM ok)
+),
+ex AS (
+  SELECT a.customer_id, i.product_id, i.color, i.size, i.weight, i.quantity, i.unit_price
+  FROM cart_items i JOIN act a ON a.cart_id = i.cart_id
+)
+SELECT coalesce(ex.customer_id, adds.customer_id) AS customer_id, coalesce(ex.product_id, adds.product_id) AS product_id,
+  coalesce(ex.color, adds.color) AS color, coalesce(ex.size, adds.size) AS size, coalesce(ex.weight, adds.weight) AS weight,
+  CAST(coalesce(ex.quantity, 0) + coalesce(adds.q, 0) AS INTEGER) AS quantity,
+  CAST(CASE WHEN adds.q IS NOT NULL THEN adds.price ELSE ex.unit_price END AS DECIMAL(12,2)) AS unit_price
+FROM ex FULL OUTER JOIN adds
+  ON ex.customer_id = adds.customer_id AND ex.product_id = adds.product_id
+ AND ex.color IS NOT DISTINCT FROM adds.color AND ex.size IS NOT DISTINCT FROM adds.size
+ AND ex.weight IS NOT DISTINCT FROM adds.weight
+"""
+
+LINK_SIGNUPS_SQL = f"""
+WITH sig AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'signup'),
+x0 AS (
+  SELECT seq, {_arg('id')} AS account_id, {_arg('phone')} AS phone, {digits(_arg('phone'))} AS d FROM sig
+),
+claimed AS (SELECT {digits('phone')} AS d, arg_min(id, (created_at, id)) AS cid FROM customers GROUP BY 1),
+x AS (SELECT x0.*, c.cid FROM x0 LEFT JOIN claimed c ON c.d = x0.d),
+clash AS (SELECT DISTINCT x.seq FROM x JOIN customers k ON k.phone = x.phone AND k.id <> x.cid),
+fresh AS (SELECT d, min(seq) AS first_seq FROM x WHERE phone IS NOT NULL AND cid IS NULL GROUP BY d),
+o AS (
+  SELECT x.*, f.first_seq, CASE
+    WHEN x.phone IS NULL THEN 'skipped'
+    WHEN x.cid IS NOT NULL AND x.seq IN (SELECT seq FROM clash) THEN 'rejected'
+    WHEN x.cid IS NOT NULL THEN 'linked'
+    WHEN x.seq = f.first_seq THEN 'inserted'
+    ELSE 'linked' END AS outcome
+  FROM x LEFT JOIN fresh f ON f.d = x.d
+),
+owned AS (SELECT customer_id, count(*) AS n FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT seq, account_id, outcome,
+  CASE WHEN outcome = 'linked' THEN coalesce(cid, 'customer-' || md5('signup:' || CAST(first_seq AS VARCHAR))) END
+    AS customer_id,
+  CAST(CASE WHEN outcome = 'linked' THEN coalesce(w.n, 0) ELSE 0 END AS BIGINT) AS orders_rephoned
+FROM o LEFT JOIN owned w ON w.customer_id = o.cid
+"""
