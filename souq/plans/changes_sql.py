@@ -347,3 +347,61 @@ SELECT seq, account_id, outcome,
   CAST(CASE WHEN outcome = 'linked' THEN coalesce(w.n, 0) ELSE 0 END AS BIGINT) AS orders_rephoned
 FROM o LEFT JOIN owned w ON w.customer_id = o.cid
 """
+
+ORDER_CHANGE_BATCH_SQL = f"""
+WITH ch AS (
+  SELECT DISTINCT seq, ts, kind, token_hash, args FROM change_log
+  WHERE kind IN ('status_update', 'cancel_order', 'collection')
+),
+ev AS (
+  SELECT ch.seq, ch.ts, ch.kind, {_arg('order_id')} AS order_id,
+    CASE WHEN ch.kind = 'status_update' THEN {js_trim(_arg('status'))} END AS new_status,
+    CASE WHEN ch.kind = 'collection' AND json_type(ch.args, '$.collected') = 'BOOLEAN'
+         THEN {_arg('collected')} = 'true' END AS collected,
+    s.customer_id AS requester
+  FROM ch LEFT JOIN portal_sessions s
+    ON ch.kind = 'cancel_order' AND s.token_hash = ch.token_hash AND s.expires_at > ch.ts
+),
+known AS (
+  SELECT e.*, o.customer_id AS owner, o.status AS stored_status FROM ev e JOIN shop_orders o ON o.id = e.order_id
+  WHERE NOT (e.kind = 'status_update' AND e.new_status IS NULL)
+),
+seg AS (
+  SELECT *,
+    max(CASE WHEN kind = 'status_update' THEN seq END)
+      OVER (PARTITION BY order_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS segment,
+    last_value(new_status IGNORE NULLS)
+      OVER (PARTITION BY order_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg_status
+  FROM known
+),
+cancels AS (
+  SELECT *, coalesce(requester IS NOT NULL AND owner = requester
+    AND coalesce(CASE WHEN segment IS NULL THEN stored_status ELSE seg_status END, '')
+        NOT IN ('delivered', 'cancelled', 'cancelled_by_customer'), false) AS eligible
+  FROM seg WHERE kind = 'cancel_order'
+),
+firsts AS (SELECT order_id, segment, min(seq) AS first_seq FROM cancels WHERE eligible GROUP BY ALL),
+accepted AS (
+  SELECT seq, ts, order_id, new_status AS set_status, NULL::BOOLEAN AS set_collected, false AS is_coll
+  FROM seg WHERE kind = 'status_update'
+  UNION ALL
+  SELECT c.seq, c.ts, c.order_id, 'cancelled_by_customer', NULL, false FROM cancels c
+  JOIN firsts f ON f.order_id = c.order_id AND f.segment IS NOT DISTINCT FROM c.segment AND f.first_seq = c.seq
+  UNION ALL
+  SELECT seq, ts, order_id, NULL, collected, true FROM seg WHERE kind = 'collection'
+),
+final AS (
+  SELECT order_id,
+    arg_max(set_status, seq) FILTER (WHERE set_status IS NOT NULL) AS f_status,
+    max(seq) FILTER (WHERE is_coll) AS coll_seq,
+    arg_max_null(set_collected, seq) FILTER (WHERE is_coll) AS f_collected,
+    arg_max(ts, seq) AS f_ts
+  FROM accepted GROUP BY order_id
+)
+SELECT f.order_id, coalesce(f.f_status, o.status) AS status,
+  CASE WHEN f.coll_seq IS NOT NULL THEN coalesce(f.f_collected, false)
+       ELSE coalesce(json_type(o.payload, '$.isSettled') = 'BOOLEAN' AND json_extract_string(o.payload, '$.isSettled') = 'true', false)
+  END AS settled,
+  f.f_ts AS updated_at
+FROM final f JOIN shop_orders o ON o.id = f.order_id
+"""
