@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for intake checks, catalog search and change application."""
 
 from souq.plans.orders_sql import digits, js_trim
+from souq.sources.schemas import JSON_COLUMN, REQUIRED
 
 
 def _arg(key: str) -> str:
@@ -405,3 +406,36 @@ SELECT f.order_id, coalesce(f.f_status, o.status) AS status,
   f.f_ts AS updated_at
 FROM final f JOIN shop_orders o ON o.id = f.order_id
 """
+
+
+def _bad_rows(table: str) -> str:
+    checks = [f"{c} IS NULL" for c in REQUIRED[table]]
+    if table in JSON_COLUMN:
+        c = JSON_COLUMN[table]
+        checks.append(f"({c} IS NOT NULL AND NOT coalesce(CASE WHEN json_valid({c}) THEN json_type({c}) = 'OBJECT' END, false))")
+    return " OR ".join(checks)
+
+
+SNAPSHOT_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE {_bad_rows(t)}) AS bad FROM {t}"
+    for t in REQUIRED
+)
+
+PROVISION_PROFILES_SQL = f"""
+WITH sig AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'signup'),
+r AS (
+  SELECT seq, {_arg('id')} AS account_id,
+    coalesce({_arg('raw_user_meta_data.full_name')}, '') AS full_name, {_arg('phone')} AS phone,
+    {_arg('email')} AS email,
+    CASE WHEN {js_trim("coalesce(" + _arg('raw_user_meta_data.country') + ", '')")} = '' THEN 'العراق'
+         ELSE {_arg('raw_user_meta_data.country')} END AS country,
+    coalesce({_arg('raw_user_meta_data.address')}, '') AS address
+  FROM sig WHERE {_arg('id')} IS NOT NULL
+),
+owner AS (SELECT phone, arg_min(account_id, seq) AS owner FROM r WHERE phone IS NOT NULL GROUP BY phone),
+ok AS (SELECT r.* FROM r LEFT JOIN owner o ON o.phone = r.phone WHERE o.owner IS NULL OR o.owner = r.account_id)
+SELECT account_id, arg_max_null(full_name, seq) AS full_name, arg_max_null(phone, seq) AS phone,
+  arg_max_null(email, seq) AS email, arg_max_null(country, seq) AS country, arg_max_null(address, seq) AS address,
+  'customer' AS role
+FROM ok GROUP BY account_id
+"""
