@@ -439,3 +439,52 @@ SELECT account_id, arg_max_null(full_name, seq) AS full_name, arg_max_null(phone
   'customer' AS role
 FROM ok GROUP BY account_id
 """
+
+
+def _blank_null(key: str) -> str:
+    return f"nullif(trim({_arg(key)}, ' '), '')"
+
+
+UPSERT_CUSTOMER_ACCOUNTS_SQL = f"""
+WITH ch AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'account_upsert'),
+t AS (
+  SELECT seq,
+    CASE WHEN json_type(args, '$.customer_id') IS NOT NULL AND json_type(args, '$.customer_id') <> 'NULL'
+         THEN {_arg('customer_id')} END AS given_id,
+    {digits(_arg('phone'))} AS phone, trim(coalesce({_arg('name')}, ''), ' ') AS name,
+    {_blank_null('email')} AS email, {_blank_null('country')} AS country, {_blank_null('address')} AS address,
+    {_blank_null('customer_code')} AS given_code
+  FROM ch
+),
+u AS (
+  SELECT t.*, coalesce(given_id, 'customer-' || md5(CAST(seq AS VARCHAR))) AS target,
+    coalesce(given_code, 'CUS-' || upper(substr(md5('account:' || CAST(seq AS VARCHAR)), 1, 8))) AS code,
+    given_id IS NULL OR given_id IN (SELECT id FROM customers) AS known
+  FROM t
+),
+pre AS (
+  SELECT u.*, CASE
+    WHEN phone = '' OR name = '' THEN 'required'
+    WHEN NOT known THEN 'unknown'
+    WHEN EXISTS (SELECT 1 FROM customers k WHERE k.phone = u.phone AND k.id <> u.target) THEN 'phone_taken'
+    WHEN EXISTS (SELECT 1 FROM customers k WHERE k.customer_code = u.code AND k.id <> u.target) THEN 'code_taken'
+  END AS reason
+  FROM u
+),
+phone_owner AS (SELECT phone, arg_min(target, seq) AS owner FROM pre WHERE reason IS NULL GROUP BY phone),
+p2 AS (
+  SELECT pre.* REPLACE (CASE WHEN pre.reason IS NULL AND po.owner <> pre.target THEN 'phone_taken' ELSE pre.reason END
+                        AS reason)
+  FROM pre LEFT JOIN phone_owner po ON po.phone = pre.phone
+),
+code_owner AS (SELECT code, arg_min(target, seq) AS owner FROM p2 WHERE reason IS NULL GROUP BY code),
+p3 AS (
+  SELECT p2.* REPLACE (CASE WHEN p2.reason IS NULL AND co.owner <> p2.target THEN 'code_taken' ELSE p2.reason END
+                       AS reason)
+  FROM p2 LEFT JOIN code_owner co ON co.code = p2.code
+)
+SELECT seq,
+  CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN given_id IS NULL THEN 'inserted' ELSE 'updated' END AS outcome,
+  reason, target AS customer_id, phone, name, email, country, address
+FROM p3
+"""
