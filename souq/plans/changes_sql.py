@@ -323,11 +323,10 @@ FROM ex FULL OUTER JOIN adds
  AND ex.weight IS NOT DISTINCT FROM adds.weight
 """
 
-LINK_SIGNUPS_SQL = f"""
-WITH sig AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'signup'),
-x0 AS (
-  SELECT seq, {_arg('id')} AS account_id, {_arg('phone')} AS phone, {digits(_arg('phone'))} AS d FROM sig
-),
+def _link_rules(source: str) -> str:
+    """Signup linking over a CTE ``x0(seq, account_id, phone, d)`` defined in ``source``."""
+    return f"""
+WITH {source},
 claimed AS (SELECT {digits('phone')} AS d, arg_min(id, (created_at, id)) AS cid FROM customers GROUP BY 1),
 x AS (SELECT x0.*, c.cid FROM x0 LEFT JOIN claimed c ON c.d = x0.d),
 clash AS (SELECT DISTINCT x.seq FROM x JOIN customers k ON k.phone = x.phone AND k.id <> x.cid),
@@ -349,6 +348,38 @@ SELECT seq, account_id, outcome,
 FROM o LEFT JOIN owned w ON w.customer_id = o.cid
 """
 
+
+_SIGNUPS = f"""sig AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'signup'),
+x0 AS (SELECT seq, {_arg('id')} AS account_id, {_arg('phone')} AS phone, {digits(_arg('phone'))} AS d FROM sig)"""
+
+LINK_SIGNUPS_SQL = _link_rules(_SIGNUPS)
+
+_SIGNUP_CHECKS = f"""v AS ({VALIDATE_INTAKE_SQL}),
+sig AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'signup'),
+typed AS (
+  SELECT sig.seq, {_arg('id')} AS account_id, {_arg('phone')} AS phone, v.reason FROM sig JOIN v ON v.seq = sig.seq
+),
+owner AS (
+  SELECT phone, arg_min(account_id, seq) AS owner FROM typed
+  WHERE reason IS NULL AND account_id IS NOT NULL AND phone IS NOT NULL GROUP BY phone
+),
+checked AS (
+  SELECT typed.*, (typed.reason IS NULL AND typed.account_id IS NOT NULL AND o.owner IS NOT NULL
+                   AND o.owner <> typed.account_id) AS profile_rejected
+  FROM typed LEFT JOIN owner o ON o.phone = typed.phone
+),
+x0 AS (SELECT seq, account_id, phone, {digits('phone')} AS d FROM checked WHERE reason IS NULL AND NOT profile_rejected)"""
+
+SIGNUP_INTAKE_SQL = f"""
+WITH linked AS ({_link_rules(_SIGNUP_CHECKS)}),
+{_SIGNUP_CHECKS}
+SELECT c.seq, c.account_id,
+  CASE WHEN c.reason IS NOT NULL THEN 'invalid' WHEN c.profile_rejected THEN 'profile_rejected' ELSE l.outcome END
+    AS outcome,
+  c.reason, l.customer_id
+FROM checked c LEFT JOIN linked l ON l.seq = c.seq
+"""
+
 ORDER_CHANGE_BATCH_SQL = f"""
 WITH ch AS (
   SELECT DISTINCT seq, ts, kind, token_hash, args FROM change_log
