@@ -136,3 +136,37 @@ SELECT c.id AS customer_id, c.phone, c.name, coalesce(l.order_ids, []::VARCHAR[]
        CAST(coalesce(l.n, 0) AS BIGINT) AS order_count
 FROM customers c LEFT JOIN l ON l.customer_id = c.id
 """
+
+RECONCILE_LOAD_SQL = f"""
+WITH {CUSTOMER_DOCS_CTE},
+phones AS (SELECT DISTINCT phone FROM docs WHERE phone <> ''),
+oldest AS (
+  SELECT regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g') AS dd, arg_min(id, (created_at, id)) AS cid
+  FROM customers GROUP BY 1
+),
+customer_checks AS (
+  SELECT CASE WHEN o.cid IS NULL THEN 'customer_missing' ELSE 'phone_differs' END AS check_name,
+         p.phone AS expected_key, o.cid AS customer_id
+  FROM phones p LEFT JOIN oldest o ON o.dd = regexp_replace(p.phone, '[^0-9]', '', 'g')
+  WHERE p.phone NOT IN (SELECT phone FROM customers WHERE phone IS NOT NULL)
+),
+nested AS (
+  SELECT phone, generate_subscripts(json_extract(item, '$.orders[*]'), 1) - 1 AS opos,
+         unnest(json_extract(item, '$.orders[*]')) AS o
+  FROM docs WHERE phone <> '' AND json_type(item, '$.orders') = 'ARRAY'
+),
+keyed AS (
+  SELECT phone, opos, {_first_truthy('o', 'legacyId', 'id', 'orderId')} AS original FROM nested
+),
+based AS (SELECT *, regexp_replace(original, '^#', '') AS base FROM keyed),
+shared AS (SELECT base, count(DISTINCT phone) AS n FROM based WHERE original IS NOT NULL GROUP BY base),
+ids AS (
+  SELECT DISTINCT CASE WHEN b.original IS NULL THEN b.phone || '-' || CAST(b.opos AS VARCHAR)
+                       WHEN s.n > 1 THEN b.base || '-' || b.phone ELSE b.base END AS legacy_id
+  FROM based b LEFT JOIN shared s ON s.base = b.base
+)
+SELECT check_name, expected_key, customer_id FROM customer_checks
+UNION ALL
+SELECT 'order_missing', legacy_id, CAST(NULL AS VARCHAR) FROM ids
+WHERE legacy_id NOT IN (SELECT legacy_id FROM shop_orders WHERE legacy_id IS NOT NULL)
+"""
