@@ -170,3 +170,34 @@ UNION ALL
 SELECT 'order_missing', legacy_id, CAST(NULL AS VARCHAR) FROM ids
 WHERE legacy_id NOT IN (SELECT legacy_id FROM shop_orders WHERE legacy_id IS NOT NULL)
 """
+
+MERGE_LEGACY_ORDERS_SQL = f"""
+WITH {CUSTOMER_DOCS_CTE},
+nested AS (
+  SELECT seq, pos, phone, generate_subscripts(json_extract(item, '$.orders[*]'), 1) - 1 AS opos,
+         unnest(json_extract(item, '$.orders[*]')) AS o
+  FROM docs WHERE phone <> '' AND json_type(item, '$.orders') = 'ARRAY'
+),
+keyed AS (
+  SELECT seq, pos, opos, phone, {_first_truthy('o', 'legacyId', 'id', 'orderId')} AS original,
+         coalesce({_first_truthy('o', 'status')}, 'new') AS status
+  FROM nested
+),
+based AS (SELECT *, regexp_replace(original, '^#', '') AS base FROM keyed),
+shared AS (SELECT base, count(DISTINCT phone) AS n FROM based WHERE original IS NOT NULL GROUP BY base),
+ids AS (
+  SELECT b.*, CASE WHEN b.original IS NULL THEN b.phone || '-' || CAST(b.opos AS VARCHAR)
+                   WHEN s.n > 1 THEN b.base || '-' || b.phone ELSE b.base END AS legacy_id
+  FROM based b LEFT JOIN shared s ON s.base = b.base
+),
+last AS (
+  SELECT legacy_id, arg_max(phone, (seq, pos, opos)) AS phone, arg_max(status, (seq, pos, opos)) AS status
+  FROM ids GROUP BY legacy_id
+),
+owner AS (SELECT phone, arg_min(id, (created_at, id)) AS cid FROM customers GROUP BY phone)
+SELECT l.legacy_id,
+  CASE WHEN l.legacy_id IN (SELECT legacy_id FROM shop_orders WHERE legacy_id IS NOT NULL) THEN 'updated'
+       ELSE 'inserted' END AS outcome,
+  o.cid AS customer_id, l.status
+FROM last l JOIN owner o ON o.phone = l.phone
+"""
