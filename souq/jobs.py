@@ -9,7 +9,6 @@ result.
 
 from __future__ import annotations
 
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -413,7 +412,7 @@ def expire_sessions(spark, snapshot, out=None, as_of=intake.DEFAULT_AS_OF):
 def customer_identity_groups(spark, snapshot, out=None):
     """Groups of customer records that are probably one person."""
     s = Snapshot(spark, snapshot)
-    checkpoint_dir(spark, tempfile.mkdtemp(prefix="souq-checkpoints-") if out is None else f"{out.rstrip('/')}/_checkpoints")
+    checkpoint_dir(spark)
     return _finish(spark, out, "customer_identity_groups", identity.customer_identity_groups(s.customers, s.shop_orders))
 
 

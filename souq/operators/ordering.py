@@ -12,7 +12,6 @@ table of offsets is bounded by the partition count and broadcast.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +24,7 @@ def range_partitioned(df: DataFrame, order: Sequence[Column], partitions: int |
     """``df`` range-partitioned and sorted on ``order``, with ``_pid`` and ``_local``
     (0-based index inside the partition), materialised once."""
     spark = df.sparkSession
-    checkpoint_dir(spark, tempfile.mkdtemp(prefix="souq-checkpoints-"))
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [f"_ord{i}" for i in range(len(order))]
     keyed = df.select("*", *[c.alias(k) for c, k in zip(order, keys)])

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting, and ANSI arithmetic (so bad casts are explicit try_cast calls).
@@ -30,15 +34,25 @@ def build_session(master: str | None = None, app_name: str = "souq", conf: dict[
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate data (``spark.checkpoint.dir``).
 
-    A fallback is only applied when the session has none, as in tests.
+    Only a local session without one gets a temporary folder: on a cluster,
+    executors could not read each other's files there, so that is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if not fallback:
-        raise ValueError("spark.checkpoint.dir is not set")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+    if not current:
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="souq-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
+    return current
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back: it is
+    not computed again, and survives the loss of any executor."""
+    path = f"{checkpoint_dir(df.sparkSession)}/souq-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

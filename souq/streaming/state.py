@@ -19,7 +19,6 @@ not change the final result: calls take effect in ``seq`` order.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -50,9 +49,7 @@ def stream_home(spark: SparkSession, name: str, out: str | None) -> str:
     under the session's checkpoint directory."""
     if out:
         return out.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    base = current or checkpoint_dir(spark, tempfile.mkdtemp(prefix="souq-checkpoints-"))
-    return f"{base.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
 def run_available(stream: DataFrame, home: str, process) -> None:
