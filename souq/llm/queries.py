@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souq.llm import language, scoring, toxicity
+from souq.llm import language, mixing, packing, scoring, toxicity
 from souq.llm.tasks import fold
 
 
@@ -31,3 +33,15 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of every document, learned from six folds in seven."""
     documents = _read(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out"))
     return scoring.score(documents, scoring.train(documents.where("not held_out")))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(packing.tokenized(_read(spark, folder, "documents"), tokenizer, 4_096), 4_096)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources weighted 1, 2, 3 in turn."""
+    documents = _read(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    return mixing.mix(documents).select("doc_id", "size", "source_size", "target", "taken")
