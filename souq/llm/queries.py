@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souq.llm import language, mixing, packing, scoring, toxicity
+from souq.llm import language, mixing, packing, permutation, scoring, toxicity, urls, voronoi
 from souq.llm.tasks import fold
 
 
@@ -45,3 +45,28 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of the sources weighted 1, 2, 3 in turn."""
     documents = _read(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
     return mixing.mix(documents).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest integer inner products of every 50th vector, exactly."""
+    return voronoi.search(_read(spark, folder, "embeddings").select("vec_id", "embedding"), "vec_id % 50 = 0", 5)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest vectors of every 20th vector."""
+    return permutation.search(_read(spark, folder, "embeddings").select("vec_id", "embedding"), "vec_id % 20 = 0", 20)
+
+
+#: Host, path and verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on every page's URL."""
+    return urls.judge(_read(spark, folder, "pages").select("page_id", "url"), URL_RULES)
