@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souq.llm import language, mixing, packing, permutation, scoring, toxicity, urls, voronoi
+from souq.llm import language, mixing, near_duplicates, packing, permutation, scoring, toxicity, urls, voronoi
 from souq.llm.tasks import fold
 
 
@@ -70,3 +70,8 @@ URL_RULES = (
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on every page's URL."""
     return urls.judge(_read(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.components(_read(spark, folder, "documents"))
