@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souq.llm import language, mixing, near_duplicates, packing, permutation, scoring, toxicity, urls, voronoi
+from souq.llm import language, mixing, near_duplicates, packing, permutation, repeats, scoring, toxicity, urls, voronoi
 from souq.llm.tasks import fold
 
 
@@ -75,3 +75,10 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates.components(_read(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all copies of repeated 400-byte strings are gone."""
+    found = repeats.remove_repeats(_read(spark, folder, "documents"), 400, keep_first=False)
+    removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda a, b: a + b)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
