@@ -4,8 +4,9 @@ Every source gets a target number of words from its weight.  The mix is dealt
 out in blocks of equally many words: blocks go to the sources with the highest
 quotients target / 1, 3, 5, ..., and a source's blocks go to its shards in the
 same way, which gives whole quotas.  A shard's documents stand in a seeded
-order, are cut into blocks, and its quota is spread evenly over them; a quota
-over the number of blocks takes all of them again.
+order and are cut into blocks.  Its quota is a run of blocks from a seeded
+place, so few documents are taken in part; a quota over the number of blocks
+takes all of them again.
 """
 
 from __future__ import annotations
@@ -91,9 +92,11 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words:
     own = F.least(F.col("_own"), n * most_repeats)
     whole, extra = F.floor(own / n), own % n
 
+    first = F.pmod(F.xxhash64("_number", "_shard", F.lit(seed)), n)
+
     def chosen(block: Column) -> Column:
-        """Extra blocks among the first ``block``."""
-        return F.floor((block * extra + F.pmod(F.xxhash64("_number", "_shard", F.lit(seed)), n)) / n)
+        """Extra blocks among the first ``block``: a run from ``first``, on from the start if it passes the end."""
+        return F.greatest(F.lit(0), F.least(block - first, extra)) + F.greatest(F.lit(0), F.least(block, first + extra - n))
 
     def words_before(position: Column) -> Column:
         block = F.floor(position / block_words)

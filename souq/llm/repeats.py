@@ -93,17 +93,18 @@ def _later(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     return again | earlier
 
 
-def remove_repeats(documents: DataFrame, min_length: int = 400, keep_first: bool = True) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_length: int = 400, keep_first: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` bytes that also starts elsewhere.
 
     ``documents``: doc_id, text (null counts as empty).  Strings lie within a
     text and are judged on the input; overlapping copies count.  With
     ``keep_first``, the first of equal strings stays, in an order of the corpus
     that is the same on every run; otherwise all copies go.  Returns doc_id,
-    n_bytes, kept (the remaining bytes), starts and ends (the removed runs).
-    An empty table gives an empty result.
+    n_bytes, kept (the remaining bytes), starts and ends (the removed runs), and
+    the columns named in ``carry``.  An empty table gives an empty result.
     """
-    dealt, bits = deal(documents.select("doc_id", "text"))
+    bare, bits = deal(documents.select("doc_id", "text"))
+    dealt, _ = (bare, bits) if not carry else deal(documents.select("doc_id", "text", *carry))
     names = ["anchor", "whole"]
 
     def ask_segments(key: tuple, table: pa.Table) -> pa.Table:
@@ -148,10 +149,12 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, keep_first: bool
                 ends.append(edges[1::2])
                 kept.append((part.data[i:j][~gone[i:j]] if len(edges) else part.data[i:j]).tobytes())
         runs = pa.list_(pa.int64())
-        return pa.table({"doc_id": table.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "kept": pa.array(kept, pa.binary()), "starts": pa.array(starts, runs), "ends": pa.array(ends, runs)})
+        rest = {c: table.column(c) for c in carry}
+        return pa.table({"doc_id": table.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "kept": pa.array(kept, pa.binary()), "starts": pa.array(starts, runs), "ends": pa.array(ends, runs), **rest})
 
-    told = stored(answers(dealt.groupBy("chunk").applyInArrow(ask_segments, QUESTIONS)))
-    strings = answers(dealt.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(ask_strings, QUESTIONS))
+    told = stored(answers(bare.groupBy("chunk").applyInArrow(ask_segments, QUESTIONS)))
+    strings = answers(bare.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(ask_strings, QUESTIONS))
     both = told.withColumn("strings", F.lit(False)).unionByName(strings.withColumn("strings", F.lit(True)))
-    return dealt.groupBy("chunk").cogroup(both.groupBy("chunk")).applyInArrow(cut, "doc_id long, n_bytes long, kept binary, starts array<long>, ends array<long>")
+    schema = ", ".join(["doc_id long, n_bytes long, kept binary, starts array<long>, ends array<long>", *(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carry)])
+    return dealt.groupBy("chunk").cogroup(both.groupBy("chunk")).applyInArrow(cut, schema)
 

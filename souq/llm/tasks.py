@@ -30,6 +30,16 @@ def add_columns(df: DataFrame, text: str, compute: Callable[[pa.Array], dict[str
     return df.select(*rest, text).mapInArrow(run, fields)
 
 
+def keep_rows(df: DataFrame, text: str, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``df`` whose ``text`` is ``wanted``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted(batch.column(text)), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def sampled(df: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows at most, chosen by a hash of ``key``: the same rows on every run."""
     share = min(1.0, most / max(1, df.count()))

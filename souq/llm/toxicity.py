@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souq.llm.tasks import add_columns, sampled
+from souq.llm.tasks import add_columns, keep_rows, sampled
 from souq.llm.text import LOWER, NOT_ALPHANUMERIC, Fingerprints, slices, text_of, words
 
 FEATURE_BITS = 20
@@ -144,17 +144,22 @@ def _fit(model: ToxicityModel, names: np.ndarray, bags, steps: int) -> ToxicityM
     return model
 
 
+def _scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
+    out = np.zeros(len(column))
+    for first, end, data, offsets in slices(column):
+        odds, owner, _ = _sentence_scores(model, data, offsets)
+        out[first:end] = _noisy_or(odds[owner >= 0], owner[owner >= 0], end - first)
+    return np.clip(out, 0, 1)
+
+
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``score``, from 0 to 1; null, empty and wordless texts score 0."""
+    return add_columns(documents, text, lambda column: {"score": _scores(column, model)}, "score double")
 
-    def compute(column: pa.Array) -> dict[str, np.ndarray]:
-        out = np.zeros(len(column))
-        for first, end, data, offsets in slices(column):
-            odds, owner, _ = _sentence_scores(model, data, offsets)
-            out[first:end] = _noisy_or(odds[owner >= 0], owner[owner >= 0], end - first)
-        return {"score": np.clip(out, 0, 1)}
 
-    return add_columns(documents, text, compute, "score double")
+def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:
+    """The documents that score under ``threshold``, with all their columns."""
+    return keep_rows(documents, text, lambda column: _scores(column, model) < threshold)
 
 
 def locate(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
