@@ -78,8 +78,7 @@ def components(documents: DataFrame, percent: int = 75) -> DataFrame:
             if n == 0 or 100 * np.count_nonzero(total > 1) < percent * n:
                 rows.append((n, identity, None, None))
                 continue
-            order = np.lexsort((own, total))
-            first = order[: _leading(n, percent)]
+            first = np.lexsort((own, total))[: _leading(n, percent)]
             rows.append((n, identity, own.tobytes(), own[first][total[first] > 1].view(np.int64)))
         kinds = (("n_shingles", pa.int64()), ("set_id", pa.int64()), ("tokens", pa.binary()), ("leading", pa.list_(pa.int64())))
         return pa.table({"doc_id": table.column("doc_id"), **{c: pa.array(x, k) for (c, k), x in zip(kinds, zip(*rows))}})
@@ -92,7 +91,7 @@ def components(documents: DataFrame, percent: int = 75) -> DataFrame:
     postings = sets.select("set_id", F.explode("leading").alias("token"))
     lists = postings.groupBy("token").agg(F.min("set_id").alias("v"), F.count("*").alias("n")).where("n > 1")
     families = component_labels(postings.join(lists, "token").select(F.col("set_id").alias("u"), "v"))
-    links = _links(sets.join(families, F.col("set_id") == F.col("node")).select("set_id", "tokens", F.col("component").alias("family")), percent)
+    links = _links(sets.select("set_id", "tokens"), families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), percent)
 
     labels = component_labels(links)
     placed = kept.select("doc_id", "n_shingles", "set_id").join(labels, F.col("set_id") == F.col("node"), "left")
@@ -101,10 +100,11 @@ def components(documents: DataFrame, percent: int = 75) -> DataFrame:
     return placed.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Enough links (u, v) inside the families to connect what is similar."""
-    sizes = sets.groupBy("family").agg((1 + F.floor((F.count("*") - 1) / BLOCK_SETS)).alias("blocks")).where("blocks > 1 or family is not null")
-    sets = sets.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    sizes = families.groupBy("family").agg((1 + F.floor((F.count("*") - 1) / BLOCK_SETS)).alias("blocks"))
+    placed = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    sets = sets.join(placed, "set_id")
     # Blocks i <= j of a family meet in one task; families of one block share tasks.
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     met = sets.withColumn("other", other).select("set_id", "tokens", "family", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "blocks")
