@@ -52,7 +52,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def powers(base: int, size: int) -> np.ndarray:
     """base ** 0, 1, ... modulo 2 ** 64."""
-    if len(_POWERS.get(base, ())) < size:
+    if base not in _POWERS or len(_POWERS[base]) < size:
         table = np.full(max(size, 2 * SLICE_BYTES), base, np.uint64)
         table[0] = 1
         _POWERS[base] = np.multiply.accumulate(table)

@@ -60,7 +60,7 @@ def search(vectors: DataFrame, queries: str, k: int, group_queries: int = GROUP_
     wanted = rows.where(queries)
     summary = rows.orderBy(F.xxhash64("vec_id")).limit(summary_rows).toPandas()
     square = float(longest or 0)
-    points = np.array(summary["vector"].tolist(), np.float64).reshape(len(summary), -1)
+    points = np.array([*summary["vector"]], np.float64) if count else np.zeros((1, 1))
     pivots = np.unique(points, axis=0)[:: max(1, len(points) // max(4, -(-asked // group_queries)))]
     ids = summary["vec_id"].to_numpy(np.int64)
 
