@@ -10,6 +10,8 @@ result.
 from __future__ import annotations
 
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from souq.plans import catalog, changes, customers, identity, intake, legacy, orders, quality, signups
@@ -536,12 +538,11 @@ WRITTEN_TABLES = ("customers", "shop_orders", "staff", "branches", "settlement_r
 
 
 def snapshot_write(spark, snapshot, out=None):
-    """Without ``out``: the (table, part, rows) a write would produce; with it, the write's own count."""
+    """Write and publish every listed table and count the rows of its parts; without
+    ``out``, the new snapshot goes to the shared folder for intermediate data."""
     s = Snapshot(spark, snapshot)
     tables = {name: s[name] for name in WRITTEN_TABLES}
-    if not out:
-        return quality.snapshot_parts(tables)
-    return quality.snapshot_write(spark, tables, out)
+    return quality.snapshot_write(spark, tables, out or f"{checkpoint_dir(spark)}/snapshot-{uuid.uuid4().hex}")
 
 
 def snapshot_diff(spark, snapshot, out=None):

@@ -4,10 +4,8 @@
   counts at most ``max_rows + 1`` rows of that side and falls back to a
   shuffle join beyond the bound.
 * ``salted_join`` first tries the same proof on its lookup side and broadcasts
-  it when small (no shuffle, so no skew).  Beyond the bound it spreads hot
-  keys of the large side over several tasks.  Hot keys are found with one
-  aggregate over the large side and capped at ``max_hot`` keys, so the
-  hot-key table itself is size-bounded and broadcast.
+  it when small (no shuffle, so no skew).  Beyond the bound it spreads
+  every hot key of the large side over as many tasks as its rows need.
   Rows of a hot key get a salt computed from a hash of a row column (so a
   recomputed task puts every row in the same bucket again); the matching rows
   of the other side are copied once per salt.  Keys that are not hot use
@@ -20,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 100_000
+MOST_HOT_KEYS = 10_000
 
 
 def _conf_int(df: DataFrame, key: str, default: int) -> int:
@@ -40,17 +39,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def hot_keys(df: DataFrame, key: Column, min_rows: int, max_hot: int) -> DataFrame:
-    """Keys with at least ``min_rows`` rows, the ``max_hot`` largest at most."""
-    return (
-        df.where(key.isNotNull())
-        .groupBy(key.alias("_hot_key"))
-        .count()
-        .where(F.col("count") >= min_rows)
-        .orderBy(F.desc("count"))
-        .limit(max_hot)
-        .select("_hot_key", F.lit(True).alias("_is_hot"))
-    )
+def hot_keys(df: DataFrame, key: Column, min_rows: int) -> DataFrame:
+    """Keys with at least ``min_rows`` rows and at least one in ``MOST_HOT_KEYS`` of all
+    rows, with the number of buckets that makes their parts that small.
+
+    No more than ``MOST_HOT_KEYS`` keys can hold so large a share each, so the
+    result can be broadcast whatever the table's size.
+    """
+    counts = df.where(key.isNotNull()).groupBy(key.alias("_hot_key")).count()
+    least = F.greatest(F.lit(min_rows), counts.agg(F.ceil(F.sum("count") / MOST_HOT_KEYS)).scalar())
+    return counts.where(F.col("count") >= least).select("_hot_key", F.ceil(F.col("count") / least).alias("_buckets"))
 
 
 def salted_join(
@@ -60,9 +58,7 @@ def salted_join(
     small_key: str,
     salt_source: str,
     how: str = "inner",
-    buckets: int | None = None,
     min_rows: int | None = None,
-    max_hot: int = 1000,
     check_small: bool = True,
 ) -> DataFrame:
     """Equi-join ``big.big_key == small.small_key`` with hot keys of ``big`` salted.
@@ -71,31 +67,22 @@ def salted_join(
     keeps ``big``'s rows as the driving side.  Each salt bucket holds a full
     copy of the other side's rows for a hot key, so matches, semi and anti
     tests see exactly what an unsalted join sees.  ``salt_source`` names a
-    column of ``big`` whose hash spreads a hot key's rows.
+    column of ``big`` whose hash spreads a hot key's rows.  Rows without a key
+    match nothing and are spread as well.
 
     ``check_small=False`` skips the broadcast proof; use it when ``small`` is
     itself the result of an aggregation, which the proof would compute once
     more just to count it.
     """
     if check_small and fits_broadcast(small):
-        joined = big.join(F.broadcast(small), big[big_key] == small[small_key], how)
-        return joined
-    buckets = buckets or _conf_int(big, "souq.skew.buckets", 16)
-    min_rows = min_rows or _conf_int(big, "souq.skew.hotKeyRows", 5000)
-    hot = F.broadcast(hot_keys(big, F.col(big_key), min_rows, max_hot))
-
-    b = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left").withColumn(
-        "_salt",
-        F.when(F.col("_is_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(buckets))).otherwise(F.lit(0)),
-    ).drop("_hot_key", "_is_hot")
-    s = small.join(hot, F.col(small_key) == F.col("_hot_key"), "left").withColumn(
-        "_salt_s",
-        F.explode(
-            F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")).otherwise(
-                F.array(F.lit(0).cast("bigint"))
-            )
-        ),
-    ).drop("_hot_key", "_is_hot")
-    cond = (b[big_key] == s[small_key]) & (b["_salt"] == s["_salt_s"])
-    joined = b.join(s, cond, how)
+        return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+    hot = F.broadcast(hot_keys(big, F.col(big_key), min_rows or _conf_int(big, "souq.skew.hotKeyRows", 5000)))
+    spread = F.xxhash64(F.col(salt_source))
+    salt = F.when(F.col(big_key).isNull(), spread).when(F.col("_buckets").isNotNull(), F.pmod(spread, F.col("_buckets")))
+    b = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left").withColumn("_salt", F.coalesce(salt, F.lit(0)))
+    b = b.drop("_hot_key", "_buckets")
+    copies = F.sequence(F.lit(0).cast("bigint"), F.coalesce("_buckets", F.lit(1)) - 1)
+    s = small.join(hot, F.col(small_key) == F.col("_hot_key"), "left").withColumn("_salt_s", F.explode(copies))
+    s = s.drop("_hot_key", "_buckets")
+    joined = b.join(s, (b[big_key] == s[small_key]) & (b["_salt"] == s["_salt_s"]), how)
     return joined.drop("_salt") if how in ("left_semi", "left_anti") else joined.drop("_salt", "_salt_s")

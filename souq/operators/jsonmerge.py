@@ -15,9 +15,21 @@ OBJ = "map<string,variant>"
 
 
 def as_map(json_text: Column) -> Column:
-    """JSON object text as a map; NULL when the text is not an object."""
-    v = F.try_parse_json(json_text)
-    return F.try_variant_get(v, "$", OBJ)
+    """JSON object text as a map, the last of repeated keys winning; NULL when the
+    text is not an object."""
+    parsed = F.try_variant_get(F.try_parse_json(json_text), "$", OBJ)
+    # The parser refuses an object with repeated keys; read as a list of entries it is whole.
+    entries = F.map_entries(F.from_json(json_text, OBJ, {"mode": "PERMISSIVE"}))
+    keys = F.transform(entries, lambda e: e["key"])
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.coalesce(parsed, F.map_from_entries(last))
+
+
+def merged_text(old: Column, new: Column) -> Column:
+    """The JSON text ``old`` overlaid by the map ``new``; text that is no JSON object stays as it is."""
+    known = as_map(old)
+    unreadable = known.isNull() & (F.trim(old) != "") & (F.trim(old) != "null")
+    return F.when(unreadable, old).otherwise(F.to_json(shallow_merge(known, new)))
 
 
 def shallow_merge(old: Column, new: Column) -> Column:

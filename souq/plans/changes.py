@@ -20,7 +20,7 @@ from souq.functions import json as J
 from souq.functions import status as st
 from souq.functions.text import digits, js_trim, space_trim
 from souq.operators.joins import salted_join
-from souq.operators.jsonmerge import as_map, shallow_merge
+from souq.operators.jsonmerge import as_map, merged_text, shallow_merge
 from souq.operators.keys import latest_by
 from souq.sources.changes import call_args, with_session_customer
 
@@ -78,7 +78,7 @@ def collection_patch(collected: Column, ts: Column) -> Column:
 
 
 def patched_payload(payload: Column, collected: Column, ts: Column) -> Column:
-    return F.to_json(shallow_merge(as_map(payload), collection_patch(collected, ts)))
+    return merged_text(payload, collection_patch(collected, ts))
 
 
 def apply_status_updates(orders: DataFrame, change_log: DataFrame) -> dict[str, DataFrame]:
@@ -400,7 +400,6 @@ def upsert_customer_accounts(customers: DataFrame, change_log: DataFrame) -> dic
     f = final.alias("f")
     j = c.join(f, F.col("c.id") == F.col("f.target"), "full_outer")
     has = F.col("f.target").isNotNull()
-    old = as_map(F.col("c.payload"))
     add = F.map_concat(
         F.create_map(F.lit("code"), F.col("f.code").cast("variant")),
         F.when(F.col("f.last_state").isNotNull(),
@@ -420,7 +419,7 @@ def upsert_customer_accounts(customers: DataFrame, change_log: DataFrame) -> dic
         F.coalesce(F.col("c.balance"), F.lit(0).cast("decimal(14,2)")).alias("balance"),
         F.when(has, F.col("f.code")).otherwise(F.col("c.customer_code")).alias("customer_code"),
         F.col("c.password_hash").alias("password_hash"),
-        F.when(has, F.to_json(shallow_merge(old, add))).otherwise(F.col("c.payload")).alias("payload"),
+        F.when(has, merged_text(F.col("c.payload"), add)).otherwise(F.col("c.payload")).alias("payload"),
         F.coalesce(F.col("c.created_at"), F.col("f.ts")).alias("created_at"),
         F.when(has, F.col("f.ts")).otherwise(F.col("c.updated_at")).alias("updated_at"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from souq.functions import json as J
 from souq.functions.text import digits, js_trim, strip_whitespace
-from souq.operators.jsonmerge import OBJ, as_map, drop_keys, shallow_merge, to_sorted_json
+from souq.operators.jsonmerge import OBJ, as_map, drop_keys, merged_text, shallow_merge, to_sorted_json
 from souq.operators.keys import latest_by, oldest_first
 from souq.plans.identity import attribute_orders_best
 from souq.sources.changes import call_args
@@ -64,7 +64,7 @@ def flatten_customers(docs: DataFrame) -> DataFrame:
         F.coalesce(J.truthy_text(item, "status"), F.lit("active")).alias("status"),
         F.coalesce(F.when(J.truthy(item, "balance"), J.number(item, "balance", "decimal(14,2)")),
                    F.lit(0).cast("decimal(14,2)")).alias("balance"),
-        to_sorted_json(drop_keys(F.try_variant_get(item, "$", OBJ), "orders", "dbId")).alias("payload"),
+        to_sorted_json(drop_keys(F.try_variant_get(item, "$", OBJ), "orders", "dbId", *SECRET_KEYS)).alias("payload"),
     )
     return latest_by(rows, ["phone"], F.struct("seq", "pos"))
 
@@ -82,7 +82,7 @@ def flatten_orders(docs: DataFrame) -> DataFrame:
         original.alias("original"),
         F.coalesce(original, F.concat(F.col("phone"), F.lit("-"), F.col("order_pos").cast("string"))).alias("legacy_id"),
         F.coalesce(J.truthy_text(o, "status"), F.lit("new")).alias("status"),
-        F.to_json(F.try_variant_get(o, "$", OBJ)).alias("payload"),
+        F.to_json(drop_keys(F.try_variant_get(o, "$", OBJ), *SECRET_KEYS)).alias("payload"),
     )
     return rows
 
@@ -139,7 +139,7 @@ def merge_legacy_customers(customers: DataFrame, incoming: DataFrame) -> dict[st
     c, i = customers.alias("c"), incoming.alias("i")
     j = i.join(c, F.col("i.phone") == F.col("c.phone"), "left")
     matched = F.col("c.id").isNotNull()
-    merged_payload = F.when(matched, to_sorted_json(shallow_merge(as_map(F.col("c.payload")), as_map(F.col("i.payload"))))) \
+    merged_payload = F.when(matched, merged_text(F.col("c.payload"), as_map(F.col("i.payload")))) \
         .otherwise(F.col("i.payload"))
     result = j.select(
         F.col("i.phone").alias("phone"),
@@ -196,7 +196,7 @@ def merge_legacy_orders(orders: DataFrame, customers: DataFrame, incoming: DataF
     merged = j.select(
         "_oid", F.col("legacy_id").alias("n_legacy_id"), F.col("owner").alias("n_customer_id"), F.col("phone").alias("n_phone"),
         F.col("status").alias("n_status"),
-        F.when(matched, F.to_json(shallow_merge(as_map(F.col("_old_payload")), as_map(F.col("payload"))))).otherwise(
+        F.when(matched, merged_text(F.col("_old_payload"), as_map(F.col("payload")))).otherwise(
             F.col("payload")).alias("n_payload"),
         F.col("ts").alias("n_ts"),
     )

@@ -73,7 +73,7 @@ def _order_view_columns() -> list[Column]:
         d.text("notes").alias("p_notes"),
         d.truthy_text("date").alias("p_date"),
         d.truthy_text("createdAt").alias("p_created_at"),
-        d.text("id").alias("p_id"),
+        d.truthy_text("id").alias("p_id"),
         d.text("branchCollectDate").alias("p_collect_date"),
     ]
 

@@ -45,19 +45,6 @@ def snapshot_load(spark: SparkSession, root: str, tables=None) -> dict[str, Data
     return {"result": summary, "loaded": loaded, "quarantine": quarantine}
 
 
-def snapshot_parts(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, part, row_count) a snapshot write produces; orders by creation month."""
-    out = None
-    for name, df in tables.items():
-        if name == "shop_orders":
-            part = with_month(df, "created_at", "part").groupBy("part").agg(F.count(F.lit(1)).alias("row_count"))
-        else:
-            part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("").alias("part"), "row_count")
-        part = part.select(F.lit(name).alias("table_name"), "part", "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def snapshot_write(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Write every table to a new snapshot (orders partitioned by month), then publish it."""
     for name, df in tables.items():

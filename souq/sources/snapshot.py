@@ -27,7 +27,7 @@ def _missing(err: AnalysisException) -> bool:
 
 
 def read_table(spark: SparkSession, root: str, name: str, optional: bool | None = None) -> DataFrame:
-    """Read one table with its declared schema.
+    """Read one table with its declared schema, without partition columns.
 
     Optional tables (messages, rewards) read as empty when missing; a missing
     required table raises.
@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, root: str, name: str, optional: bool | None
     schema = SCHEMAS[name]
     optional = name in OPTIONAL if optional is None else optional
     try:
-        df = spark.read.schema(schema).parquet(table_path(root, name))
+        df = spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
         if optional:
             _ = df.columns  # resolves the path now, so a missing table is caught here
         return df
