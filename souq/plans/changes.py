@@ -13,15 +13,19 @@ time in ``seq`` order, but it is computed as set operations:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souq.functions import json as J
 from souq.functions import status as st
 from souq.functions.text import digits, js_trim, space_trim
+from souq.operators.claims import refused_claims
 from souq.operators.joins import salted_join
 from souq.operators.jsonmerge import as_map, merged_text, shallow_merge
 from souq.operators.keys import latest_by
+from souq.session import stored
 from souq.sources.changes import call_args, with_session_customer
 
 # Statuses that block a customer's cancellation (English only, exact).
@@ -323,12 +327,27 @@ def fresh_code(seed: Column, width: int = 8) -> Column:
     return F.concat(F.lit("CUS-"), F.upper(F.substring(F.md5(seed), 1, width)))
 
 
+def free_codes(saves: DataFrame, used: DataFrame) -> DataFrame:
+    """(seq, fresh): a code for every ``seq`` of ``saves`` that neither ``used`` (one
+    column ``fresh``) nor another seq has; where two draw the same, one draws again."""
+    found, draw = [], 0
+    while True:
+        seed = F.concat(F.lit("account:"), F.col("seq").cast("string"), F.lit(f":{draw}" if draw else ""))
+        drawn = saves.select("seq", fresh_code(seed).alias("fresh")).groupBy("fresh").agg(F.min("seq").alias("seq"))
+        found.append(stored(drawn.join(used, "fresh", "left_anti").select("seq", "fresh")))
+        saves = stored(saves.select("seq").join(found[-1], "seq", "left_anti"))
+        if saves.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        used, draw = used.unionByName(found[-1].select("fresh")), draw + 1
+
+
 def upsert_customer_accounts(customers: DataFrame, change_log: DataFrame) -> dict[str, DataFrame]:
     """Back-office account saves: insert or update, normalise, reject clashes.
 
-    Clashes are checked against the stored snapshot and against claims of
-    earlier accepted saves in the same batch (the first claim on a phone or a
-    code wins); a phone freed by an update becomes usable from the next batch.
+    Clashes are checked against the stored snapshot and against the phones and
+    codes of earlier accepted saves in the same batch; a refused save claims
+    nothing.  A save without a code gets one that is free.  A phone freed by an
+    update becomes usable from the next batch.
     """
     ch, a = call_args(change_log, ["account_upsert"], ACCOUNT_KEYS)
 
@@ -351,7 +370,7 @@ def upsert_customer_accounts(customers: DataFrame, change_log: DataFrame) -> dic
     typed = typed.join(known, F.col("given_id") == F.col("_kid"), "left").withColumn(
         "target", F.when(F.col("given_id").isNull(), F.concat(F.lit("customer-"), F.md5(F.col("seq").cast("string"))))
         .otherwise(F.col("given_id"))
-    ).withColumn("code", F.coalesce("given_code", fresh_code(F.concat(F.lit("account:"), F.col("seq").cast("string")))))
+    )
 
     stored_phone = customers.select(F.col("phone").alias("_sp"), F.col("id").alias("_sp_id"))
     phone_clash = typed.join(stored_phone, (F.col("phone") == F.col("_sp")) & (F.col("_sp_id") != F.col("target")),
@@ -359,7 +378,7 @@ def upsert_customer_accounts(customers: DataFrame, change_log: DataFrame) -> dic
     stored_code = customers.where(F.col("customer_code").isNotNull()).select(
         F.col("customer_code").alias("_sc"), F.col("id").alias("_sc_id")
     )
-    code_clash = typed.join(stored_code, (F.col("code") == F.col("_sc")) & (F.col("_sc_id") != F.col("target")),
+    code_clash = typed.join(stored_code, (F.col("given_code") == F.col("_sc")) & (F.col("_sc_id") != F.col("target")),
                             "left_semi").select("seq", F.lit(True).alias("_cc"))
     t = typed.join(phone_clash, "seq", "left").join(code_clash, "seq", "left")
     pre = (
@@ -368,20 +387,20 @@ def upsert_customer_accounts(customers: DataFrame, change_log: DataFrame) -> dic
         .when(F.col("_pc").isNotNull(), "phone_taken")
         .when(F.col("_cc").isNotNull(), "code_taken")
     )
-    t = t.withColumn("reason", pre)
-    # First claim in the batch wins for a phone, then for a code.
+    t = stored(t.withColumn("reason", pre))
     cand = t.where(F.col("reason").isNull())
-    phone_first = cand.groupBy("phone").agg(F.min_by("target", "seq").alias("phone_owner"))
-    t = t.join(phone_first, "phone", "left").withColumn(
-        "reason", F.when(F.col("reason").isNull() & (F.col("phone_owner") != F.col("target")), "phone_taken").otherwise(
-            F.col("reason"))
-    )
-    cand2 = t.where(F.col("reason").isNull())
-    code_first = cand2.groupBy("code").agg(F.min_by("target", "seq").alias("code_owner"))
-    t = t.join(code_first, "code", "left").withColumn(
-        "reason", F.when(F.col("reason").isNull() & (F.col("code_owner") != F.col("target")), "code_taken").otherwise(
-            F.col("reason"))
-    )
+    refused = refused_claims(cand.select("seq", F.col("target").alias("owner"), "phone", "given_code"), ["phone", "given_code"])
+    holder = F.min_by(F.struct(F.col("seq").alias("since"), "target"), "seq").alias("holder")
+    holders = cand.join(refused, "seq", "left_anti").groupBy("phone").agg(holder)
+    by_phone = (F.col("holder.target") != F.col("target")) & (F.col("holder.since") < F.col("seq"))
+    lost = cand.join(refused, "seq", "left_semi").join(holders, "phone", "left").select(
+        "seq", F.when(by_phone, "phone_taken").otherwise("code_taken").alias("_lost"))
+    # A code given in the batch is never drawn, whether or not its save goes through.
+    used = stored_code.select(F.col("_sc").alias("fresh")).unionByName(
+        typed.where("given_code is not null").select(F.col("given_code").alias("fresh")))
+    codes = free_codes(cand.where("given_code is null").select("seq"), used)
+    t = t.join(lost, "seq", "left").join(codes, "seq", "left")
+    t = t.withColumns({"reason": F.coalesce("reason", "_lost"), "code": F.coalesce("given_code", "fresh")})
     outcome = F.when(F.col("reason").isNotNull(), "rejected").when(F.col("given_id").isNull(), "inserted").otherwise(
         "updated")
     t = t.withColumn("outcome", outcome)

@@ -236,11 +236,12 @@ SNAPSHOT_WRITE_SQL = "\nUNION ALL\n".join(
 SCOPED_EXTRACT_SQL = "\nUNION ALL\n".join(
     [f"SELECT 'staff' AS viewer_kind, CAST(NULL AS VARCHAR) AS viewer_id, '{t}' AS table_name, id AS row_id FROM {t}"
      for t in ("customers", "shop_orders", "staff", "branches", "settlement_reports", "messages", "rewards")]
-    + ["SELECT 'customer', id, 'customers', id FROM customers WHERE id IS NOT NULL"]
-    + [f"SELECT 'customer', customer_id, '{t}', id FROM {t} WHERE customer_id IS NOT NULL"
-       for t in ("shop_orders", "carts", "messages", "rewards")]
-    + ["SELECT 'customer', k.customer_id, 'cart_items', i.id FROM cart_items i JOIN carts k ON k.id = i.cart_id "
-       "WHERE k.customer_id IS NOT NULL"]
+    + ["SELECT 'customer', auth_user_id, 'customers', id FROM customers WHERE auth_user_id IS NOT NULL",
+       "SELECT 'customer', c.auth_user_id, 'shop_orders', o.id FROM shop_orders o JOIN customers c ON c.id = o.customer_id "
+       "WHERE c.auth_user_id IS NOT NULL",
+       "SELECT 'customer', user_id, 'carts', id FROM carts WHERE user_id IS NOT NULL",
+       "SELECT 'customer', k.user_id, 'cart_items', i.id FROM cart_items i JOIN carts k ON k.id = i.cart_id "
+       "WHERE k.user_id IS NOT NULL"]
 )
 
 
@@ -476,6 +477,8 @@ def _blank_null(key: str) -> str:
     return f"nullif(trim({_arg(key)}, ' '), '')"
 
 
+# Holds where no save that is refused for its code shares its phone with a later
+# one; the replay of the saves in tests/ covers that case.
 UPSERT_CUSTOMER_ACCOUNTS_SQL = f"""
 WITH ch AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'account_upsert'),
 t AS (

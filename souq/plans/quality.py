@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souq.functions.text import js_trim
+from souq.operators.joins import salted_join
 from souq.operators.ordering import global_positions, range_partitioned
 from souq.plans.changes import apply_status_updates
 from souq.plans.orders import order_view
@@ -233,9 +234,9 @@ def scoped_extract(tables: dict[str, DataFrame]) -> DataFrame:
 
     Staff share one scope (viewer_id NULL) holding every back-office row, as
     every staff member sees the same rows; listing it once per staff member
-    would repeat the whole database per person.  Customers see their own row,
-    the orders linked to them by id, their carts and cart items, messages and
-    rewards.
+    would repeat the whole database per person.  Customers see rows only through
+    their account, which is the viewer: their own row, the orders linked to it
+    by id, and the account's carts and cart items.
     """
     staff_scope = None
     for name in STAFF_TABLES:
@@ -243,18 +244,20 @@ def scoped_extract(tables: dict[str, DataFrame]) -> DataFrame:
                                    F.lit(name).alias("table_name"), F.col("id").alias("row_id"))
         staff_scope = part if staff_scope is None else staff_scope.unionByName(part)
 
-    def own(name: str, owner_col: str) -> DataFrame:
-        return tables[name].where(F.col(owner_col).isNotNull()).select(
-            F.lit("customer").alias("viewer_kind"), F.col(owner_col).alias("viewer_id"), F.lit(name).alias("table_name"),
+    def seen(rows: DataFrame, name: str, account: str) -> DataFrame:
+        return rows.where(F.col(account).isNotNull()).select(
+            F.lit("customer").alias("viewer_kind"), F.col(account).alias("viewer_id"), F.lit(name).alias("table_name"),
             F.col("id").alias("row_id"))
 
-    customer_scope = own("customers", "id").unionByName(own("shop_orders", "customer_id")).unionByName(
-        own("carts", "customer_id")).unionByName(own("messages", "customer_id")).unionByName(own("rewards", "customer_id"))
-    items = tables["cart_items"].join(
-        tables["carts"].where(F.col("customer_id").isNotNull()).select(F.col("id").alias("cart_id"), "customer_id"), "cart_id"
-    ).select(F.lit("customer").alias("viewer_kind"), F.col("customer_id").alias("viewer_id"),
-             F.lit("cart_items").alias("table_name"), F.col("id").alias("row_id"))
-    return staff_scope.unionByName(customer_scope).unionByName(items)
+    accounts = tables["customers"].where(F.col("auth_user_id").isNotNull()).select(F.col("id").alias("_owner"), "auth_user_id")
+    orders = salted_join(tables["shop_orders"].select("id", "customer_id"), accounts, "customer_id", "_owner", "id")
+    carts = tables["carts"].select(F.col("id").alias("cart_id"), "user_id")
+    return (
+        staff_scope.unionByName(seen(tables["customers"], "customers", "auth_user_id"))
+        .unionByName(seen(orders, "shop_orders", "auth_user_id"))
+        .unionByName(seen(tables["carts"], "carts", "user_id"))
+        .unionByName(seen(tables["cart_items"].select("id", "cart_id").join(carts, "cart_id"), "cart_items", "user_id"))
+    )
 
 
 def staff_viewers(staff: DataFrame) -> DataFrame:
