@@ -219,6 +219,23 @@ def test_signup_linking(spark):
     assert phones["o3"] == ("964 555 001",) and phones["o4"] == ("964555001",)
 
 
+def test_preserved_profile_keeps_its_country(spark):
+    """Made-up signups: a blank country keeps the old one, a missing one resets it."""
+    def signup(seq, account, **meta):
+        return (seq, "signup", None, {"id": account, "phone": account, "raw_user_meta_data": meta})
+
+    log = golden.change_log(spark, [
+        signup(1, "u1", country="Jordan"), signup(2, "u1", country=""),
+        signup(3, "u2", country="Jordan"), signup(4, "u2"),
+        signup(5, "u3", country=""),
+    ])
+    sig = signups.signups(log)
+    kept = by_key(signups.provision_profiles(sig, "preserve")["profiles"], "account_id", "country")
+    assert kept == {"u1": ("Jordan",), "u2": (signups.DEFAULT_COUNTRY,), "u3": ("",)}
+    latest = by_key(signups.provision_profiles(sig)["profiles"], "account_id", "country")
+    assert set(latest.values()) == {(signups.DEFAULT_COUNTRY,)}
+
+
 def test_rekey_suffixes_every_shared_id(spark):
     docs = [{"phone": "111", "orders": [{"legacyId": "#X-1"}, {"id": "#X-2"}]},
             {"phone": "222", "orders": [{"legacyId": "#X-1"}]}]
