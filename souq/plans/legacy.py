@@ -311,7 +311,7 @@ def export_directory_documents(staff: DataFrame, branches: DataFrame, settlement
 
 
 def export_documents_json(staff: DataFrame, branches: DataFrame, settlements: DataFrame) -> DataFrame:
-    """The full directory documents as JSON text, one per row."""
+    """The full directory documents, one per row, for writing as JSON objects."""
 
     def doc(df: DataFrame, kind: Column, cols: list[str]) -> DataFrame:
         overlay = F.map_filter(
@@ -319,7 +319,7 @@ def export_documents_json(staff: DataFrame, branches: DataFrame, settlements: Da
             lambda k, v: v.isNotNull(),
         )
         m = shallow_merge(drop_keys(as_map(F.col("payload")), *SECRET_KEYS), overlay)
-        return df.select(kind.alias("kind"), "id", to_sorted_json(m).alias("document"))
+        return df.select(kind.alias("kind"), "id", F.parse_json(to_sorted_json(m)).alias("document"))
 
     return doc(staff.where(F.col("role").isin("employee", "delivery")), F.col("role"), ["name", "phone", "status", "role"]) \
         .unionByName(doc(branches, F.lit("branch"), ["name", "phone", "status"])) \
@@ -354,6 +354,6 @@ def nest_customer_documents(customers: DataFrame, orders: DataFrame) -> dict[str
     )
     documents = j.select(
         "customer_id", "phone", "name",
-        F.coalesce(F.transform("l", lambda s: s["order_doc"]), empty).alias("orders"),
+        F.transform(F.coalesce(F.transform("l", lambda s: s["order_doc"]), empty), F.parse_json).alias("orders"),
     )
     return {"result": result, "documents": documents}

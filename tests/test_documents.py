@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from souq import jobs
 from souq.plans import catalog, legacy, quality
 from souq.sources.snapshot import Snapshot, is_published
 from tests import golden
@@ -87,3 +88,13 @@ def test_snapshot_write_round_trip(spark, sf0001, scratch):
         assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     months = {r["part"]: r["row_count"] for r in parts.where(F.col("table_name") == "shop_orders").collect()}
     assert sum(months.values()) == s.shop_orders.count() and all(len(m) == 7 for m in months)
+
+
+def test_exported_documents_are_json_objects(spark, sf0001, scratch):
+    jobs.nest_customer_documents(spark, sf0001, f"{scratch}/customers")
+    jobs.export_directory_documents(spark, sf0001, f"{scratch}/directory")
+    nested = [json.loads(r.value) for r in spark.read.text(f"{scratch}/customers/customer_documents.json").collect()]
+    orders = [o for d in nested for o in d["orders"]]
+    assert orders and all(isinstance(o, dict) and o["dbId"] for o in orders)
+    listed = [json.loads(r.value) for r in spark.read.text(f"{scratch}/directory/directory_documents.json").collect()]
+    assert listed and all(isinstance(d["document"], dict) and "password" not in d["document"] for d in listed)
