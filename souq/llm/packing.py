@@ -10,14 +10,17 @@ each time.
 from __future__ import annotations
 
 import bisect
+import json
 import sys
 import types
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,43 +31,52 @@ from souq.session import stored
 PARTITION_PIECES = 200_000
 #: Words whose ids a Python worker remembers between texts.
 REMEMBERED_WORDS = 600_000
-#: A special token of the tokenizer.
-SEPARATOR = "<|startoftext|>"
+
+
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: printable
+    ones for themselves, the others for those from 256 on, in order."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in plain)}
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that ignores case and white space: a word's
-    ids do not depend on its neighbours, so a repeated word is encoded once."""
+    """Token ids of texts, for a byte-level tokenizer that ignores case and white space.
+
+    A word's ids do not depend on its neighbours, so a repeated word is encoded
+    once.  New words go straight to the tokenizer's merge model, cut by its own
+    pattern: far cheaper than a call of the whole tokenizer.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        self.normalizer, self.model = self.tokenizer.normalizer, self.tokenizer.model
+        self.parts = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.characters = _byte_characters()
         self.known: dict[bytes, bytes] = {}
 
-    def _plain(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _learn(self, new: list[bytes]) -> None:
-        """Encode many words in one call, with a special token between them."""
-        for start in range(0, len(new), 256):
-            part = new[start : start + 256]
-            ids = np.frombuffer(self._plain(SEPARATOR.encode().join(part)), np.uint32)
-            cuts = np.flatnonzero(ids == self.separator)
-            raw = ids.tobytes()
-            self.known.update((w, raw[4 * i : 4 * j]) for w, i, j in zip(part, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True))
+    def _learn(self, word: bytes) -> None:
+        text = word.decode()
+        if text.isascii() and text.isprintable():
+            parts = self.parts.findall(text)
+        else:
+            found = self.parts.findall(self.normalizer.normalize_str(text))
+            parts = [part.encode().decode("latin-1").translate(self.characters) for part in found]
+        self.known[word] = array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """Little-endian unsigned 32-bit ids of a text."""
         if b"<|" in text:  # special tokens, which keep their case
-            return self._plain(text)
+            return array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
         found = text.lower().split()
-        new = [*set(found).difference(self.known)]
+        new = {*found}.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
-            new = [*set(found)]
-        self._learn(new)
+            new = {*found}
+        for word in new:
+            self._learn(word)
         return b"".join(map(self.known.__getitem__, found))
 
 

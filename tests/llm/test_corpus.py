@@ -242,3 +242,12 @@ def test_toxic_sentences_are_found(spark, nothing):
     found = toxicity.locate(tested, model).collect()
     assert {r.doc_id for r in found} == {i for i in range(200, 300) if i % 3 == 0} and all("blorgish" in r.sentence for r in found)
     assert toxicity.score(nothing, toxicity.train(nothing, table.select("doc_id", "toxic"))).count() == 0
+
+
+def test_word_encoder_equals_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    # Made-up texts with unusual letters, digits, blanks and contractions.
+    for text in ("", " \t\n", "It's o'clock'll 'd x's", "a.b,,c 12ab34 ١٢٣", "İstanbul ΟΔΟΣ é e\u0301 ﬁ 각", "x🙂🙂y \u200b \u00a0a\u2003b", "\x00a\x7f b\x1cc", "<|endoftext|> A", "word " * 5_000):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), np.uint32).tolist() == ids
