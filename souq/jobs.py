@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souq.plans import catalog, changes, customers, identity, intake, legacy, orders, quality, signups
+from souq.plans import catalog, changes, customers, identity, intake, legacy, orders, quality, reports, signups
 from souq.session import checkpoint_dir
 from souq.sources.snapshot import Snapshot, read_table, table_path, write_outputs
 from souq.streaming import jobs as streams
@@ -595,6 +595,51 @@ def ledger_refresh(spark, snapshot, out=None):
     return spark.read.parquet(table_path(report, "branch_ledger"))
 
 
+# --- management reports -------------------------------------------------------
+
+def repeat_customers(spark, snapshot, out=None):
+    """Customers whose orders span several months."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "repeat_customers", reports.repeat_customers(s.customers, s.shop_orders))
+
+
+def monthly_sales(spark, snapshot, out=None):
+    """Orders and value per month and currency, for each branch and over all."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "monthly_sales", reports.monthly_sales(s.shop_orders))
+
+
+def uncollected_cash_aging(spark, snapshot, out=None, as_of: str = reports.DEFAULT_AS_OF):
+    """Uncollected order value per branch and courier by age."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "uncollected_cash_aging", reports.uncollected_cash_aging(s.shop_orders, s.branches, as_of))
+
+
+def courier_day_ledger(spark, snapshot, out=None):
+    """Per courier and day: orders handed over, cash collected and money settled."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "courier_day_ledger",
+                   reports.courier_day_ledger(s.shop_orders, s.staff, s.settlement_reports, s.change_log))
+
+
+def order_count_comparison(spark, snapshot, out=None):
+    """Each customer's order counts under the rules in use, and where they differ."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "order_count_comparison", reports.order_count_comparison(s.customers, s.shop_orders))
+
+
+def reply_times(spark, snapshot, out=None):
+    """The first back-office reply after each customer message."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "reply_times", reports.reply_times(s.messages))
+
+
+def bought_together(spark, snapshot, out=None):
+    """Product pairs in the same ordered carts."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "bought_together", reports.bought_together(s.carts, s.cart_items))
+
+
 # --- streams ------------------------------------------------------------------
 
 def stream_cart_state(spark, snapshot, out=None):

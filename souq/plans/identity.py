@@ -85,7 +85,7 @@ def owner_pairs(orders: DataFrame, customers: DataFrame, mode: str = "guarded",
 
 
 def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict | None = None,
-                 sums: dict | None = None) -> DataFrame:
+                 sums: dict | None = None, by: dict | None = None) -> DataFrame:
     """Per customer: owned orders (``orders``) and owned orders meeting each flag,
     without listing (customer, order) pairs.
 
@@ -98,10 +98,13 @@ def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict
     row.  Each customer then looks up its own three keys.  ``flags`` maps
     output names to boolean expressions over the order view and ``sums`` maps
     output names to numeric expressions summed over owned orders; every
-    customer gets a row, zeros included.
+    customer gets a row, zeros included.  ``by`` maps output names to
+    expressions that split a customer's orders further; a customer without
+    orders then has one row with nulls there.
     """
     flags = flags or {}
     sums = sums or {}
+    by = by or {}
     view = order_view(orders)
     key = order_phone_key(view, mode)
     key_ok = (key != "") if mode == "guarded" else key.isNotNull()
@@ -115,8 +118,9 @@ def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict
         )).alias("k"),
         *[c.alias(n) for n, c in flags.items()],
         *[c.alias(n) for n, c in sums.items()],
+        *[c.alias(n) for n, c in by.items()],
     ).where(F.col("k").isNotNull())
-    agg = tagged.groupBy("k").agg(F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col(n)).alias(n) for n in flags],
+    agg = tagged.groupBy("k", *by).agg(F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col(n)).alias(n) for n in flags],
                                   *[F.sum(n).alias(n) for n in sums])
     c_key = customer_phone_key(customers, mode)
     c_ok = (c_key != "") if mode == "guarded" else c_key.isNotNull()
@@ -128,13 +132,13 @@ def owner_counts(orders: DataFrame, customers: DataFrame, mode: str, flags: dict
             F.when(c_ok, F.concat(F.lit("x:"), F.col("id"), sep, c_key)),
         )).alias("ck"),
     ).where(F.col("ck").isNotNull())
-    # Both sides are unique per key (one aggregate row per key, at most three
-    # keys per customer), so this join has no hot key; AQE picks broadcast or
+    # Both sides are small per key (one aggregate row per key and ``by`` value, at
+    # most three keys per customer), so this join has no hot key; AQE picks broadcast or
     # shuffle from the runtime sizes.
     j = lookups.join(agg, F.col("ck") == F.col("k"), "left")
     sign = F.when(F.col("ck").startswith("x:"), F.lit(-1)).otherwise(F.lit(1))
     names = ["orders", *flags]
-    return j.groupBy("customer_id").agg(
+    return j.groupBy("customer_id", *by).agg(
         *[F.sum(sign * F.coalesce(F.col(n), F.lit(0))).cast("bigint").alias(n) for n in names],
         *[F.sum(sign * F.coalesce(F.col(n), F.lit(0))).cast("decimal(18,2)").alias(n) for n in sums],
     )

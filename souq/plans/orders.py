@@ -75,6 +75,7 @@ def _order_view_columns() -> list[Column]:
         d.truthy_text("createdAt").alias("p_created_at"),
         d.truthy_text("id").alias("p_id"),
         d.text("branchCollectDate").alias("p_collect_date"),
+        d.text("currency").alias("p_currency"),
     ]
 
 
@@ -122,11 +123,12 @@ def branch_ledger(orders: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def settlement_amounts(settlements: DataFrame) -> DataFrame:
-    """(delivery_name untrimmed, amount) per settlement report of any type."""
+    """(delivery_name untrimmed, amount, created_at) per settlement report of any type."""
     d = J.Doc("_s_")
     return d.attach(settlements, "payload", ["deliveryName", "amount"]).select(
         d.text("deliveryName").alias("delivery_name"),
         F.coalesce(d.number("amount"), F.lit(0)).alias("amount"),
+        "created_at",
     )
 
 
