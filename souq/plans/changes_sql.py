@@ -453,6 +453,8 @@ SNAPSHOT_LOAD_SQL = "\nUNION ALL\n".join(
     for t in REQUIRED
 )
 
+# Holds where no signup asks for a phone that another account has given up; the
+# replay of moves in tests/ covers that case.
 PROVISION_PROFILES_SQL = f"""
 WITH sig AS (SELECT DISTINCT seq, args FROM change_log WHERE kind = 'signup'),
 r AS (

@@ -4,8 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from souq.operators.claims import refused_claims
-from souq.plans import changes, quality
+from souq.operators.claims import refused_claims, refused_moves
+from souq.plans import changes, quality, signups
 from tests import golden
 
 
@@ -69,3 +69,26 @@ def test_customers_read_through_their_account(spark):
         ("u1", "customers", "c1"), ("u1", "shop_orders", "o1"), ("u1", "shop_orders", "o2"), ("u1", "carts", "k1"),
         ("u1", "cart_items", "i1"),
     }
+
+
+def test_moves_equal_replay(spark):
+    rng = random.Random(8)
+    rows = [(i, f"a{rng.randrange(12)}", rng.choice([None, *(f"p{n}" for n in range(14))])) for i in range(160)]
+    held, want = {}, set()
+    for seq, owner, key in rows:
+        if key is not None and any(k == key and o != owner for o, k in held.items()):
+            want.add(seq)
+        else:
+            held[owner] = key
+    assert want and {r.seq for r in refused_moves(spark.createDataFrame(rows, "seq long, owner string, key string")).collect()} == want
+
+
+def test_a_replaced_phone_is_free_again(spark):
+    """Made-up signups: a1 moves from 111 to 222, so a2 can have 111 but not 222."""
+    log = golden.change_log(spark, [
+        (n, "signup", None, {"id": a, "phone": p, "raw_user_meta_data": {"full_name": f"N{n}"}})
+        for n, a, p in [(1, "a1", "111"), (2, "a2", "111"), (3, "a1", "222"), (4, "a2", "111"), (5, "a3", "222")]
+    ])
+    r = signups.provision_profiles(signups.signups(log))
+    assert {(x.account_id, x.phone) for x in r["profiles"].collect()} == {("a1", "222"), ("a2", "111")}
+    assert {x.seq for x in r["rejects"].collect()} == {2, 5}
