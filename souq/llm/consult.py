@@ -26,14 +26,14 @@ def deal(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFram
     return documents.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(chunks))), int(chunks - 1).bit_length()
 
 
-def _pack(keys: np.ndarray) -> bytes:
+def pack(keys: np.ndarray) -> bytes:
     """Sorted keys as differences, byte by byte of all of them: the high bytes are
     mostly zero, which shuffles compress away."""
     steps = np.diff(keys, prepend=keys.dtype.type(0))
     return steps.view(np.uint8).reshape(len(keys), -1).T.tobytes()
 
 
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
+def unpack(packed: bytes, kind: type) -> np.ndarray:
     steps = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.cumsum(np.ascontiguousarray(steps.T).view(kind).ravel(), dtype=kind)
 
@@ -48,7 +48,7 @@ def questions(chunk: int, keys: np.ndarray, bits: int, width: int = 8) -> pa.Tab
     parts = (keys >> np.uint64(63)) >> np.uint64(63) if bits == 0 else keys >> np.uint64(64 - bits)
     bounds = np.searchsorted(parts, np.arange((1 << bits) + 1))
     packed = ((keys << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32) if width == 4 else keys
-    rows = [(p, _pack(packed[i:j]), np.minimum(counts[i:j], 1 << 31).astype(np.uint32).tobytes()) for p, (i, j) in enumerate(zip(bounds[:-1], bounds[1:])) if i < j]
+    rows = [(p, pack(packed[i:j]), np.minimum(counts[i:j], 1 << 31).astype(np.uint32).tobytes()) for p, (i, j) in enumerate(zip(bounds[:-1], bounds[1:])) if i < j]
     part, sent, n = zip(*rows) if rows else ((), (), ())
     return pa.table({"chunk": pa.array([chunk] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()), "keys": pa.array(sent, pa.binary()), "counts": pa.array(n, pa.binary())})
 
@@ -59,7 +59,7 @@ def answers(asked: DataFrame, width: int = 8) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("chunk")
-        sent = [_unpack(x.as_py(), kind) for x in table.column("keys")]
+        sent = [unpack(x.as_py(), kind) for x in table.column("keys")]
         counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("counts")])
         _, first, where = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
         totals = np.minimum(np.bincount(where, counts), (1 << 32) - 1).astype(np.uint32)[where]

@@ -6,10 +6,12 @@ zero to five preceding classes.  A node estimates its choice by
 Krichevsky-Trofimov counts, and context-tree weighting mixes the estimates of
 all depths by how well each coded the training texts.
 
-Counts cover the whole corpus.  The tree keeps the contexts that hold at least
-one in ``MOST_CONTEXTS`` of its bytes, so no corpus can give a depth more than
-``MOST_CONTEXTS`` of them and the model stays small enough for every task; what
-a node's dropped contexts hold is pooled in one branch of that node.
+Counts cover the whole corpus.  The tree keeps every context that occurs
+``LEAST`` times, so it grows with the corpus; what a node's rarer contexts hold
+is pooled in one branch of that node.  Only contexts of up to ``TOP`` classes,
+whose number the alphabet limits, are held by every task.  Longer ones stay in a
+Spark table, dealt into parts by their nearest ``TOP`` classes: a part holds
+whole subtrees, and texts ask it for the contexts they need.
 
 Texts are scored as lower-case words with one blank between them and an end
 mark, next to a word-frequency baseline.
@@ -25,11 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from souq.llm.consult import pack, unpack
 from souq.llm.text import BLANK, LOWER, Fingerprints, slices, text_of, words
 from souq.session import stored
 
 DEPTH = 5
-MOST_CONTEXTS = 1 << 17
+TOP = 2
+LEAST = 2
+PART_KEYS = 1 << 16
 END = 10
 CHUNK_BYTES = 16 << 20
 
@@ -57,13 +62,31 @@ def _classes() -> np.ndarray:
 CLASS = _classes()
 
 
+def _choices(low: int = 0, high: int = 64) -> list[tuple[int, int, int]]:
+    """The binary choices that lead to a class: ``low`` to ``middle``, or ``middle`` to ``high``."""
+    middle = (low + high) // 2
+    return [(low, middle, high), *_choices(low, middle), *_choices(middle, high)] if high - low > 1 else []
+
+
+CHOICES = _choices()
+
+
 @dataclass
 class ByteModel:
-    """A tree of contexts, the root first: ``children[node, next class back]`` (or -1),
-    log10 of every class's probability in each node, and of a byte within its class."""
+    """``counts``: how often each class follows each context of DEPTH classes, as one
+    number ``key``, with its ``part`` of ``parts``.
 
-    children: np.ndarray
+    ``contexts``: the kept contexts of up to TOP classes by depth, and ``table``: log10
+    of every class's probability in each.  ``start``: for each choice and context of
+    TOP classes, the settled share of the chance and the weight left for longer
+    contexts.  ``within``: log10 of every byte's probability within its class.
+    """
+
+    counts: DataFrame
+    parts: int
+    contexts: list[np.ndarray]
     table: np.ndarray
+    start: np.ndarray
     within: np.ndarray
 
 
@@ -123,23 +146,31 @@ def train(texts: DataFrame, text: str = "text") -> ByteModel:
         key, n = _summed(keys, counts)
         yield pa.RecordBatch.from_pydict({"key": np.append(key.astype(np.int64), np.arange(256) - 256), "n": np.append(n, single)})
 
-    counts = stored(texts.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    found = counts.where("key < 0").toPandas()
+    found = stored(texts.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    bytes_ = found.where("key < 0").toPandas()
     single = np.zeros(256)
-    single[found["key"].to_numpy(np.int64) + 256] = found["n"]
-    least = single.sum() / MOST_CONTEXTS
-    levels = []
-    for depth in range(DEPTH + 1):
-        key = F.col("key").bitwiseAND((1 << 6 * (depth + 1)) - 1)
-        level = counts.where("key >= 0").groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
-        # A context has 64 classes at most.
-        level = level.groupBy(F.shiftright("key", 6).alias("context")).agg(F.sum("n").alias("all"), F.collect_list(F.struct(F.col("key").bitwiseAND(63).alias("c"), "n")).alias("classes"))
-        level = level.where(F.col("all") >= least).select("context", F.explode("classes").alias("x")).select("context", "x.c", "x.n").toPandas()
-        context, row = np.unique(level["context"].to_numpy(np.int64), return_inverse=True)
-        table = np.zeros((len(context), 64), np.float32)
-        table[row, level["c"].to_numpy(np.int64)] = level["n"]
-        levels.append((context, table))
-    return _weigh(levels, single)
+    single[bytes_["key"].to_numpy(np.int64) + 256] = bytes_["n"]
+    parts = 1 + found.count() // PART_KEYS
+    counts = found.where("key >= 0").select("key", "n", _part(F.shiftright("key", 6) % (1 << 6 * TOP), parts).alias("part"))
+
+    def climb(table: pa.Table) -> pa.Table:
+        tree = _Tree(table.column("key").to_numpy(), table.column("n").to_numpy(), TOP, DEPTH)
+        under = np.stack([tree.climb(c, 1)[2] for c in CHOICES], 2)
+        return pa.table({"context": tree.contexts[0], "under": pa.array([x.tobytes() for x in under.transpose(1, 0, 2)], pa.binary())})
+
+    # The alphabet limits both tables, to 64 ** (TOP + 1) and 64 ** TOP rows.
+    short = counts.groupBy((F.col("key") % (1 << 6 * (TOP + 1))).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    subtrees = counts.groupBy("part").applyInArrow(climb, "context long, under binary").orderBy("context").toPandas()
+    under = np.frombuffer(b"".join(map(bytes, subtrees["under"]))).reshape(-1, 3, len(CHOICES))
+    top = _Tree(short["key"].to_numpy(np.int64), short["n"].to_numpy(np.int64), 0, TOP)
+    table, start = top.weigh(np.array([[[0.0]], [[1.0]]]).repeat(len(CHOICES), 1), 0, under)
+    within = np.log10((single + 0.5) / np.bincount(CLASS, single + 0.5)[CLASS])
+    return ByteModel(counts, parts, top.contexts, table, start, within)
+
+
+def _part(nearest, parts: int):
+    """The part of the contexts with these ``nearest`` TOP classes; a column or an array."""
+    return nearest * 40_503 % 65_521 % parts
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -150,75 +181,94 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _code_length(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """ln of the Krichevsky-Trofimov probability of a and b outcomes."""
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
-
-
-def _chances(a: list[np.ndarray], b: list[np.ndarray], parents: list[np.ndarray]) -> np.ndarray:
-    """Chance of the first outcome in every node, the mix along its path from the root.
-
-    ``a`` and ``b``: both outcomes' counts by depth; ``parents``: each node's
-    parent one depth above.
-    """
-    stops, pooled, below = [], [], None
-    for depth in range(len(a) - 1, -1, -1):
-        x, y = a[depth].astype(np.float64), b[depth].astype(np.float64)
-        own = _code_length(x, y)
-        if below is None:
-            stops.append(np.ones(len(x)))
-            pooled.append((x + 0.5) / (x + y + 1))
-            below = own
-            continue
-        up = parents[depth + 1]
-        rest_x = np.maximum(0, x - np.bincount(up, a[depth + 1], len(x)))
-        rest_y = np.maximum(0, y - np.bincount(up, b[depth + 1], len(x)))
-        split = np.bincount(up, below, len(x)) + _code_length(rest_x, rest_y)
-        below = np.log(0.5) + np.logaddexp(own, split)
-        stops.append(np.exp(np.log(0.5) + own - below))
-        pooled.append((rest_x + 0.5) / (rest_x + rest_y + 1))
-    out = []
-    for depth, (stop, rest) in enumerate(zip(reversed(stops), reversed(pooled))):
-        chance = (a[depth] + 0.5) / (a[depth] + b[depth] + 1.0)
-        sure, left = (0.0, 1.0) if depth == 0 else (sure[parents[depth]], left[parents[depth]])
-        sure, left = sure + left * stop * chance, left * (1 - stop)
-        out.append(sure + left * rest)
-    return np.clip(np.concatenate(out), 1e-12, 1 - 1e-12)
-
-
-def _weigh(levels: list[tuple[np.ndarray, np.ndarray]], single: np.ndarray) -> ByteModel:
-    if not len(levels[0][0]):
-        levels = [(np.zeros(1, np.int64), np.zeros((1, 64), np.float32)), *levels[1:]]
-    parents = [np.zeros(1, np.int64)]
-    firsts = np.cumsum([0, *(len(c) for c, _ in levels)])
-    children = np.full((firsts[-1], 64), -1, np.int32)
-    for depth in range(1, len(levels)):
-        context = levels[depth][0]
-        shift = 6 * (depth - 1)
-        parents.append(np.searchsorted(levels[depth - 1][0], context & ((1 << shift) - 1)))
-        children[firsts[depth - 1] + parents[-1], context >> shift] = firsts[depth] + np.arange(len(context))
-    table = np.zeros((firsts[-1], 64), np.float32)
-    pending = [(0, 64)]
-    while pending:
-        low, high = pending.pop()
-        middle = (low + high) // 2
-        chance = _chances([t[:, low:middle].sum(1) for _, t in levels], [t[:, middle:high].sum(1) for _, t in levels], parents)
-        table[:, low:middle] += np.log10(chance)[:, None]
-        table[:, middle:high] += np.log10(1 - chance)[:, None]
-        pending += [(i, j) for i, j in ((low, middle), (middle, high)) if j - i > 1]
-    within = np.log10((single + 0.5) / np.bincount(CLASS, single + 0.5)[CLASS])
-    return ByteModel(children, table, within)
+    out, seen = np.zeros(len(a)), np.flatnonzero(a + b)
+    a, b = a[seen], b[seen]
+    out[seen] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
+    return out
 
 
-def _log_probability(model: ByteModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+class _Tree:
+    """The kept contexts of ``first`` to ``last`` classes, in order by depth, and how
+    often each class follows them.  ``parents``: places one depth above."""
+
+    def __init__(self, key: np.ndarray, n: np.ndarray, first: int, last: int):
+        self.contexts, self.counts, self.parents = [], [], []
+        for depth in range(first, last + 1):
+            context, row = np.unique((key >> 6) & ((1 << 6 * depth) - 1), return_inverse=True)
+            kept = np.bincount(row, n, len(context)) >= (LEAST if depth else 0)
+            if depth == 0 and not len(context):
+                context, kept = np.zeros(1, np.int64), np.ones(1, bool)
+            own = kept[row]
+            place = (np.cumsum(kept) - 1)[row[own]] * 64 + (key[own] & 63)
+            context = context[kept]
+            above = self.contexts[-1] if self.contexts else np.zeros(1, np.int64)
+            self.parents.append(np.searchsorted(above, context & ((1 << 6 * max(0, depth - 1)) - 1)) if self.contexts else np.zeros(len(context), np.int64))
+            self.contexts.append(context)
+            self.counts.append(np.bincount(place, n[own], 64 * len(context)).reshape(-1, 64))
+
+    def outcomes(self, choice: tuple[int, int, int]) -> list[tuple[np.ndarray, np.ndarray]]:
+        low, middle, high = choice
+        return [(t[:, low:middle].sum(1), t[:, middle:high].sum(1)) for t in self.counts]
+
+    def climb(self, choice: tuple[int, int, int], skip: int, under: np.ndarray | None = None) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """From the deepest contexts up, but not to the first ``skip`` depths: the weight
+        of each context's own estimate, and the chance in its pooled branch.
+
+        ``under``: for each of the deepest contexts, the sums of its children's ln
+        probability and of both outcomes; None if there are no children.  The same
+        sums for the last contexts skipped are returned as well.
+        """
+        stops, pooled = [], []
+        counts = self.outcomes(choice)
+        for depth in range(len(counts) - 1, skip - 1, -1):
+            x, y = rest_x, rest_y = counts[depth]
+            below, stop = _code_length(x, y), np.ones(len(x))
+            if under is not None:
+                own, rest_x, rest_y = below, np.maximum(0, x - under[1]), np.maximum(0, y - under[2])
+                below = np.log(0.5) + np.logaddexp(own, under[0] + _code_length(rest_x, rest_y))
+                stop = np.exp(np.log(0.5) + own - below)
+            stops.insert(0, stop)
+            pooled.insert(0, (rest_x + 0.5) / (rest_x + rest_y + 1))
+            size = len(self.contexts[depth - 1]) if depth else 1
+            under = np.stack([np.bincount(self.parents[depth], v, size) for v in (below, x, y)])
+        return stops, pooled, under
+
+    def weigh(self, start: np.ndarray, skip: int, under: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of every class's probability in each context after the first ``skip``
+        depths, the mix along its path; and what ``start`` is for longer contexts."""
+        table = np.zeros((sum(map(len, self.contexts[skip:])), 64), np.float32)
+        ends = []
+        for i, choice in enumerate(CHOICES):
+            stops, pooled, _ = self.climb(choice, skip, None if under is None else under[:, :, i].T)
+            sure, left = start[:, i]
+            chances = []
+            for (x, y), up, stop, rest in zip(self.outcomes(choice)[skip:], self.parents[skip:], stops, pooled):
+                sure, left = sure[up] + left[up] * stop * (x + 0.5) / (x + y + 1), left[up] * (1 - stop)
+                chances.append(sure + left * rest)
+            chance = np.clip(np.concatenate(chances), 1e-12, 1 - 1e-12)
+            low, middle, high = choice
+            table[:, low:middle] += np.log10(chance)[:, None]
+            table[:, middle:high] += np.log10(1 - chance)[:, None]
+            ends.append((sure, left))
+        return table, np.array(ends).transpose(1, 0, 2)
+
+
+def _look_up(key: np.ndarray, contexts: list[np.ndarray], table: np.ndarray, first: int, out: np.ndarray) -> None:
+    """Put the log10 probability of each key's class in its longest context into ``out``."""
+    row = 0
+    for depth, context in enumerate(contexts, first):
+        asked = (key >> 6) & ((1 << 6 * depth) - 1)
+        at = np.searchsorted(context, asked)
+        found = np.flatnonzero(np.append(context, -1)[at] == asked)
+        out[found] = table[row + at[found], key[found] & 63]
+        row += len(context)
+
+
+def _log_probability(keys: np.ndarray, chances: np.ndarray, within: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     stream, bounds = _stream(data, offsets)
     key, scored = _keys(stream, bounds)
-    key = key[scored]
-    node, deeper = np.zeros(len(key), np.int32), np.arange(len(key))
-    for back in range(1, DEPTH + 1):
-        child = model.children[node[deeper], (key[deeper] >> (6 * back)) & 63]
-        deeper = deeper[child >= 0]
-        node[deeper] = child[child >= 0]
     each = np.zeros(len(stream))
-    each[scored] = model.table[node, key & 63] + model.within[stream[scored]]
+    each[scored] = chances[np.searchsorted(keys, key[scored])] + within[stream[scored]]
     return np.add.reduceat(each, bounds[:-1])
 
 
@@ -231,19 +281,20 @@ def score(documents: DataFrame, model: ByteModel) -> DataFrame:
     (log10 probability under add-one word frequencies), score (the model's
     log10 probability) and bits_per_byte, the model's code length.
 
-    Word counts are exact and never leave the executors: documents are dealt
-    into chunks, each chunk asks once for each of its distinct words, and the
-    answers come back to the chunk.
+    Word counts are exact and, like the model's longer contexts, never leave the
+    executors: documents are dealt into chunks, each chunk asks once for each of
+    its distinct words and contexts, and the answers come back to the chunk.
     """
     documents = documents.select("doc_id", "held_out", "text")
     size, ends = documents.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
     chunks = 1 + (size or 0) // CHUNK_BYTES
     dealt = documents.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(chunks)))
+    parts, contexts, top, start, within = model.parts, model.contexts, model.table, model.start, model.within
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         learned = ~table.column("held_out").to_numpy()
-        asked, counts = [], []
+        asked, counts, needed = [], [], []
         for batch in table.to_batches():
             for first, end, data, offsets in slices(batch.column("text")):
                 data = LOWER[data]
@@ -251,20 +302,49 @@ def score(documents: DataFrame, model: ByteModel) -> DataFrame:
                 word, where = np.unique(Fingerprints(data).of(starts, stops), return_inverse=True)
                 asked.append(word.view(np.int64))
                 counts.append(np.bincount(where, learned[first:end][text_of(offsets, starts)], len(word)))
+                context, scored = _keys(*_stream(data, offsets))
+                needed.append(np.unique(context[scored]))
         word, n = _summed(asked, counts)
-        return pa.table({"chunk": np.full(len(word), key[0].as_py()), "word": word, "n": n})
-
-    same_word = Window.partitionBy("word")
-    asked = dealt.groupBy("chunk").applyInArrow(ask, "chunk long, word long, n long")
-    answers = stored(asked.select("chunk", "word", "n", F.sum("n").over(same_word).alias("total"), (F.col("chunk") == F.min("chunk").over(same_word)).alias("once")))
-    n_words, distinct = answers.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.expr("once and total > 0"))).first()
+        context = np.unique(np.concatenate([*needed, np.zeros(0, np.int64)]))
+        part = _part((context >> 6) % (1 << 6 * TOP), parts)
+        context = context[np.argsort(part, kind="stable")]
+        ends = np.cumsum(np.bincount(part, minlength=parts))
+        rows = [(p, pack(x)) for p, x in enumerate(np.split(context, ends[:-1])) if len(x)]
+        part, packed = zip(*rows) if rows else ((), ())
+        about_contexts = {"chunk": np.full(len(rows), key[0].as_py()), "part": pa.array(part, pa.int64()), "keys": pa.array(packed, pa.binary())}
+        return pa.concat_tables([pa.table({"chunk": np.full(len(word), key[0].as_py()), "word": word, "n": n}), pa.table(about_contexts)], promote_options="default")
+
+    def tell(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        nearest = contexts[TOP]
+        tree = _Tree(counted.column("key").to_numpy(), counted.column("n").to_numpy(), TOP, DEPTH)
+        table, _ = tree.weigh(start[:, :, np.searchsorted(nearest, tree.contexts[0])], 1)
+        chances = []
+        for packed in asked.column("keys"):
+            key = unpack(packed.as_py(), np.int64)
+            out = np.zeros(len(key), np.float32)
+            _look_up(key, contexts, top, 0, out)
+            _look_up(key, tree.contexts[1:], table, TOP + 1, out)
+            chances.append(out.tobytes())
+        return pa.table({"chunk": asked.column("chunk"), "keys": asked.column("keys"), "chances": pa.array(chances, pa.binary())})
+
+    asked = stored(dealt.groupBy("chunk").applyInArrow(ask, "chunk long, word long, n long, part long, keys binary"))
+    about_words = asked.where("word is not null").select("chunk", "word", "n")
+    n_words, distinct = about_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_distinct(F.when(F.col("n") > 0, F.col("word")))).first()
+    told = asked.where("keys is not null").select("chunk", "part", "keys").groupBy("part").cogroup(model.counts.groupBy("part")).applyInArrow(tell, "chunk long, keys binary, chances binary")
+    answers = about_words.select("chunk", "word", F.sum("n").over(Window.partitionBy("word")).alias("total")).unionByName(told, allowMissingColumns=True)
     tokens, known = n_words + ends, distinct + (ends > 0)
 
     def answer(texts: pa.Table, counted: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
-        word, total = counted.column("word").to_numpy(), counted.column("total").to_numpy()
+        about_words = counted.filter(counted.column("word").is_valid())
+        word, total = about_words.column("word").to_numpy(), about_words.column("total").to_numpy()
         order = np.argsort(word)
         word, total = word[order], total[order]
+        about_contexts = counted.filter(counted.column("keys").is_valid())
+        context = np.concatenate([*(unpack(x.as_py(), np.int64) for x in about_contexts.column("keys")), np.zeros(0, np.int64)])
+        chance = np.frombuffer(b"".join(x.as_py() for x in about_contexts.column("chances")), np.float32)
+        order = np.argsort(context)
+        context, chance = context[order], chance[order]
         floor = np.log10(tokens + known + 1)
         out: dict[str, list[np.ndarray]] = {c: [] for c in ("n_tokens", "n_known", "base_score", "score", "bytes")}
         for batch in texts.to_batches():
@@ -276,13 +356,13 @@ def score(documents: DataFrame, model: ByteModel) -> DataFrame:
                 out["n_tokens"].append(np.bincount(owner, minlength=n) + 1)
                 out["n_known"].append(np.bincount(owner, count > 0, n).astype(np.int64) + int(ends > 0))
                 out["base_score"].append(np.bincount(owner, np.log10(count + 1) - floor, n) + np.log10(ends + 1) - floor)
-                out["score"].append(_log_probability(model, data, offsets))
+                out["score"].append(_log_probability(context, chance, within, data, offsets))
                 out["bytes"].append(np.diff(offsets) + 1)
         done = {c: np.concatenate(v) if v else np.zeros(0) for c, v in out.items()}
         bits = -done["score"] * np.log2(10) / done.pop("bytes")
         return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), **done, "bits_per_byte": bits})
 
-    found = dealt.groupBy("chunk").cogroup(answers.select("chunk", "word", "total").groupBy("chunk")).applyInArrow(
+    found = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         answer, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     )
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")

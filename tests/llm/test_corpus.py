@@ -215,6 +215,34 @@ def test_scores_are_probabilities(documents, nothing, texts):
     assert scoring.score(nothing.withColumn("held_out", F.lit(False)), scoring.train(nothing)).count() == 0
 
 
+def test_contexts_dealt_into_parts_score_like_one_tree(documents, texts, monkeypatch):
+    monkeypatch.setattr(scoring, "PART_KEYS", 500)
+    model = scoring.train(documents)
+    assert model.parts > 3
+    counts = model.counts.toPandas()
+    tree = scoring._Tree(counts.key.to_numpy(), counts.n.to_numpy(), 0, scoring.DEPTH)
+    table, _ = tree.weigh(np.array([[[0.0]], [[1.0]]]).repeat(63, 1), 0)
+    assert np.allclose((10**table).sum(1), 1, atol=1e-4)
+    for r in scoring.score(documents.withColumn("held_out", F.lit(False)), model).collect():
+        data = np.frombuffer((texts[r.doc_id] or "").encode(), np.uint8)
+        stream, bounds = scoring._stream(data, np.array([0, len(data)]))
+        key, scored = scoring._keys(stream, bounds)
+        chance = np.zeros(len(scored))
+        scoring._look_up(key[scored], tree.contexts, table, 0, chance)
+        assert r.score == pytest.approx((chance + model.within[stream[scored]]).sum(), rel=1e-4)
+
+
+def test_rare_contexts_stay_however_large_the_corpus(spark):
+    """A made-up name that occurs 12 times is as likely after its beginning in 4 MB of other text as in 40 KB."""
+    gain = []
+    for copies in (1, 100):
+        rows = [(i, " ".join(invented_words(i % 10, 800)), False) for i in range(10 * copies)] + [(5_000 + i, "qvzxjwk", False) for i in range(12)]
+        table = spark.createDataFrame([*rows, (9_000, "qvzxjwk", True), (9_001, "qvzxj", True)], "doc_id long, text string, held_out boolean")
+        found = {r.doc_id: r.score for r in scoring.score(table, scoring.train(table.where("not held_out"))).where("held_out").collect()}
+        gain.append(found[9_000])
+    assert gain[1] > gain[0] - 4
+
+
 def test_language_of_held_out_texts(spark, nothing):
     speech = {"aa": ("ka", "lo", "mi"), "bb": ("ug", "en", "sch"), "cc": ("ción", "ez", "que")}
     rows = [(i, " ".join(invented_words(i, 30, speech[x])), x) for i, x in enumerate(sorted(speech) * 40)]
