@@ -17,6 +17,8 @@ from souq.llm import mixing, near_duplicates, packing, repeats, toxicity
 from souq.session import stored
 
 SEQUENCE_TOKENS = 4_096
+#: Nearly every passage of over 50 words has so many bytes.
+REPEATED_BYTES = 250
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of long strings; those with nothing left go."""
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    found = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*rest, F.col("n_chars")).alias("row")), carry=("row",))
+    found = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*rest, F.col("n_chars")).alias("row")), REPEATED_BYTES, carry=("row",))
     whole = F.col("kept").cast("string")
     # A cut can fall inside a character; what is left of it goes.
     text = F.when(F.size("starts") > 0, F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit(""))).otherwise(whole)

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from souq.llm import language, mixing, near_duplicates, packing, permutation, repeats, scoring, toxicity, urls, voronoi
 from souq.llm.queries import URL_RULES
 
@@ -90,6 +91,14 @@ def test_repeats_equal_every_window(documents, nothing, texts, keep_first):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
+    passage = " ".join(w[:5] for w in invented_words(7, 55, ("kalor", "mirut", "tesol")))
+    assert 250 <= len(passage) < 400
+    rows = [(i, f"{' '.join(invented_words(i + 300, 40))} {passage} {' '.join(invented_words(i + 400, 40))}", "en", "s", 0) for i in range(3)]
+    kept = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
+    assert len(kept) == 3 and sum(passage in r.text for r in kept) == 1
+
+
 def test_packing_round_trip(documents, nothing, texts):
     from tokenizers import Tokenizer
 
