@@ -2,7 +2,8 @@
 
 A document is a bag of sentences.  Each sentence gets a logistic score from the
 words and word beginnings in it, and the document's score is their noisy-or:
-one minus the chance that no sentence is toxic.  Only documents are labelled;
+one minus the chance that no sentence is toxic.  Sentences without a learned
+feature add nothing to it, so that length alone makes no text toxic.  Only documents are labelled;
 training on the noisy-or finds the sentences that make a document toxic, and
 ``locate`` returns them.
 """
@@ -46,10 +47,12 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _sentence_scores(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-odds of each sentence with words, its text and the feature rows' sentence numbers."""
+    """Log-odds of each sentence with words (minus infinity without a learned feature),
+    its text and the feature rows' sentence numbers."""
     feature, sentence, text = _features(data, offsets)
     n = int(sentence.max()) + 1 if len(sentence) else 0
-    odds = model.bias + np.bincount(sentence, model.weights[feature], n)
+    weight = model.weights[feature]
+    odds = np.where(np.bincount(sentence, weight != 0, n) > 0, model.bias + np.bincount(sentence, weight, n), -np.inf)
     owner = np.full(n, -1)
     owner[sentence] = text
     return odds, owner, sentence
@@ -103,14 +106,13 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000,
             ids = batch.column("doc_id")
             for first, end, data, offsets in slices(batch.column("text")):
                 feature, sentence, text = _features(data, offsets)
-                sentences = np.bincount(text_of(offsets, np.flatnonzero(SENTENCE_END[data])), minlength=end - first) + 1
                 kept = number[feature] >= 0
                 order = np.lexsort((sentence[kept], text[kept]))
                 bounds = np.searchsorted(text[kept][order], np.arange(end - first + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(x[kept][order])) for x in (number[feature], sentence)]
-                yield pa.RecordBatch.from_arrays([ids[first:end], pa.array(toxic[first:end]), pa.array(sentences), *lists], ["doc_id", "toxic", "sentences", "features", "places"])
+                yield pa.RecordBatch.from_arrays([ids[first:end], pa.array(toxic[first:end]), *lists], ["doc_id", "toxic", "features", "places"])
 
-    found = rows.select("doc_id", "toxic", "text").mapInArrow(bags, "doc_id long, toxic boolean, sentences long, features array<long>, places array<long>").orderBy("doc_id").toPandas()
+    found = rows.select("doc_id", "toxic", "text").mapInArrow(bags, "doc_id long, toxic boolean, features array<long>, places array<long>").orderBy("doc_id").toPandas()
     return _fit(model, best["feature"].to_numpy(np.int64), found, steps)
 
 
@@ -124,17 +126,16 @@ def _fit(model: ToxicityModel, names: np.ndarray, bags, steps: int) -> ToxicityM
     n = int(sentence.max(initial=-1)) + 1
     owner = np.zeros(n, np.int64)
     owner[sentence] = text
-    plain = np.maximum(0, bags["sentences"].to_numpy() - np.bincount(owner, minlength=len(bags)))
     toxic = bags["toxic"].to_numpy(bool)
     weights, bias = np.full(len(names), 1.0), -8.0
     speed, bias_speed = np.full(len(names), 1e-8), 1e-8
     for _ in range(steps):
         odds = bias + np.bincount(sentence, weights[feature], n)
-        none = np.bincount(owner, np.logaddexp(0, odds), len(bags)) + plain * np.logaddexp(0, bias)
+        none = np.bincount(owner, np.logaddexp(0, odds), len(bags))
         pull = np.where(toxic, 1 / np.expm1(np.clip(none, 1e-9, 500)), -1.0)
         slope = pull[owner] / (1 + np.exp(-odds))
         step = np.bincount(feature, slope[sentence], len(names)) / len(bags) - 1e-5 * weights
-        bias_step = (slope.sum() + (pull * plain).sum() / (1 + np.exp(-bias))) / len(bags)
+        bias_step = slope.sum() / len(bags)
         speed += step**2
         bias_speed += bias_step**2
         weights = weights + 0.3 * step / np.sqrt(speed)

@@ -276,6 +276,9 @@ def test_toxic_sentences_are_found(spark, nothing):
     model = toxicity.train(table.where("doc_id < 200"), table.select("doc_id", "toxic"))
     tested = table.where("doc_id >= 200").select("doc_id", "text", "toxic").unionByName(spark.createDataFrame([(900, None, 0), (901, "", 0)], table.schema))
     assert all((r.score >= 0.3) == (r.toxic == 1) for r in toxicity.score(tested, model).collect())
+    # Made-up clean sentences; only their number is unusual.
+    long_ = spark.createDataFrame([(901, "the weather was fine. " * 50_000)], "doc_id long, text string")
+    assert toxicity.score(long_, model).first().score < 0.3 and toxicity.without_toxic(long_, model).count() == 1
     found = toxicity.locate(tested, model).collect()
     assert {r.doc_id for r in found} == {i for i in range(200, 300) if i % 3 == 0} and all("blorgish" in r.sentence for r in found)
     assert toxicity.score(nothing, toxicity.train(nothing, table.select("doc_id", "toxic"))).count() == 0
