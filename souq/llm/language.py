@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souq.llm.tasks import add_columns, sampled
+from souq.llm.tasks import add_columns
 from souq.llm.text import LOWER, slices, text_of
 
 DIMENSIONS = 4_096
@@ -52,16 +52,22 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def train(documents: DataFrame, max_documents: int = 6_000, clusters: int = 4, rounds: int = 10) -> LanguageModel:
-    """Fit centroids on at most about ``max_documents`` texts with a known language.
+    """Fit centroids on at most about ``max_documents`` texts with a known language,
+    shared out evenly among the languages; one with fewer texts than its share gives all.
 
     ``documents``: doc_id, text, lang; rows with a null text or lang are ignored.
     """
     known = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
 
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    share = max_documents / max(1, sizes.count())
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000_000)) * F.col("size") < share * 1_000_000_000
+    chosen = known.join(F.broadcast(sizes), "lang").where(drawn).select("doc_id", "text", "lang")
+
     def compute(column: pa.Array) -> dict[str, list[bytes]]:
         return {"vector": [x.astype(np.float16).tobytes() for *_, data, offsets in slices(column) for x in _frequencies(data, offsets)]}
 
-    sample = add_columns(sampled(known, "doc_id", max_documents), "text", compute, "vector binary").orderBy("lang", "doc_id", F.crc32("vector")).toPandas()
+    sample = add_columns(chosen, "text", compute, "vector binary").orderBy("lang", "doc_id", F.crc32("vector")).toPandas()
     vectors = np.frombuffer(b"".join(map(bytes, sample["vector"])), np.float16).reshape(-1, DIMENSIONS).astype(np.float32)
     idf = np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(0))).astype(np.float32) + 1
     vectors = _unit(vectors * idf)

@@ -264,6 +264,12 @@ def test_language_of_held_out_texts(spark, nothing):
     assert language.identify(nothing, language.train(nothing)).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "kalo miru", "aa") for i in range(2_000)] + [(5_000 + i, "schen ugen", "bb") for i in range(3)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=40)
+    assert set(model.languages) == {"aa", "bb"}
+
+
 def test_toxic_sentences_are_found(spark, nothing):
     """Invented texts; one made-up insult stands in a sentence of every toxic one."""
     rows = []
