@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souq.llm import language, mixing, near_duplicates, packing, permutation, repeats, scoring, toxicity, urls, voronoi
+from souq.llm import language, mixing, near_duplicates, packing, permutation, repeats, scoring, token_files, toxicity, urls, voronoi
 from souq.llm.tasks import fold
+from souq.session import checkpoint_dir
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -81,4 +83,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once all copies of repeated 400-byte strings are gone."""
     found = repeats.remove_repeats(_read(spark, folder, "documents"), 400, keep_first=False)
     removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda a, b: a + b)
-    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+
+
+def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids, written to binary files and read back from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write(_read(spark, folder, "documents"), tokenizer, f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}")
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return token_files.read(files).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -38,9 +38,3 @@ def keep_rows(df: DataFrame, text: str, wanted: Callable[[pa.Array], np.ndarray]
             yield batch.filter(pa.array(wanted(batch.column(text)), pa.bool_()))
 
     return df.mapInArrow(run, df.schema)
-
-
-def sampled(df: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows at most, chosen by a hash of ``key``: the same rows on every run."""
-    share = min(1.0, most / max(1, df.count()))
-    return df if share == 1 else df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))

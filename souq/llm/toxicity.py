@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souq.llm.tasks import add_columns, keep_rows, sampled
+from souq.llm.tasks import add_columns, keep_rows
 from souq.llm.text import LOWER, NOT_ALPHANUMERIC, Fingerprints, slices, text_of, words
+from souq.session import stored
 
 FEATURE_BITS = 20
 #: Bytes at the start of a word that count as a feature of their own.
@@ -62,17 +63,34 @@ def _noisy_or(odds: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return -np.expm1(-np.bincount(owner, np.logaddexp(0, odds), n))
 
 
+def _sampled(labels: DataFrame, most: int) -> tuple[DataFrame, np.ndarray]:
+    """About ``most`` labels at most, the same on every run, and the share taken of each class.
+
+    A class that fills less than half of the sample is taken whole, however rare it is.
+    """
+    counts = np.zeros(2, np.int64)
+    for row in labels.groupBy("toxic").count().collect():
+        counts[row["toxic"]] = row["count"]
+    taken = np.minimum(counts, np.maximum(most // 2, most - counts[::-1]))
+    shares = taken / np.maximum(counts, 1)
+    place = F.xxhash64("doc_id", F.lit("sample")) / F.lit(2.0**64) + 0.5
+    return labels.where(place <= F.when(F.col("toxic") == 1, float(shares[1])).otherwise(float(shares[0]))), shares
+
+
 def train(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_features: int = 4_096, steps: int = 400) -> ToxicityModel:
     """Fit a model on at most about ``max_documents`` labelled documents.
 
     ``documents``: doc_id, text; ``labels``: doc_id, toxic (rows with a null in
     either are ignored).  Tasks count in how many toxic and clean texts each
     feature occurs; the ``max_features`` that tell them apart best are kept,
-    and the driver fits their weights.  Without labelled texts, or with one
+    and the driver fits their weights.  Where labels are left out, each text counts
+    for as many of its class as it stands for.  Without labelled texts, or with one
     class only, the model has no weights and scores every text low.
     """
-    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    rows = sampled(labels, "doc_id", max_documents).join(documents.select("doc_id", "text").where("text is not null"), "doc_id")
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).cast("long").alias("toxic"))
+    sample, shares = _sampled(stored(labels), max_documents)
+    # The sample is bounded, so texts stay where they are; both passes below read the few that it names.
+    rows = stored(documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id"))
     size = 1 << FEATURE_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +131,10 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000,
                 yield pa.RecordBatch.from_arrays([ids[first:end], pa.array(toxic[first:end]), *lists], ["doc_id", "toxic", "features", "places"])
 
     found = rows.select("doc_id", "toxic", "text").mapInArrow(bags, "doc_id long, toxic boolean, features array<long>, places array<long>").orderBy("doc_id").toPandas()
-    return _fit(model, best["feature"].to_numpy(np.int64), found, steps)
+    return _fit(model, best["feature"].to_numpy(np.int64), found, steps, shares)
 
 
-def _fit(model: ToxicityModel, names: np.ndarray, bags, steps: int) -> ToxicityModel:
+def _fit(model: ToxicityModel, names: np.ndarray, bags, steps: int, shares: np.ndarray) -> ToxicityModel:
     """Gradient steps on the likelihood of the document labels under the noisy-or."""
     lengths = bags["features"].map(len).to_numpy(np.int64)
     feature = np.concatenate([*bags["features"], np.zeros(0)]).astype(np.int64)
@@ -127,12 +145,14 @@ def _fit(model: ToxicityModel, names: np.ndarray, bags, steps: int) -> ToxicityM
     owner = np.zeros(n, np.int64)
     owner[sentence] = text
     toxic = bags["toxic"].to_numpy(bool)
+    stands_for = 1 / shares[toxic.astype(int)]
+    stands_for /= stands_for.mean()
     weights, bias = np.full(len(names), 1.0), -8.0
     speed, bias_speed = np.full(len(names), 1e-8), 1e-8
     for _ in range(steps):
         odds = bias + np.bincount(sentence, weights[feature], n)
         none = np.bincount(owner, np.logaddexp(0, odds), len(bags))
-        pull = np.where(toxic, 1 / np.expm1(np.clip(none, 1e-9, 500)), -1.0)
+        pull = stands_for * np.where(toxic, 1 / np.expm1(np.clip(none, 1e-9, 500)), -1.0)
         slope = pull[owner] / (1 + np.exp(-odds))
         step = np.bincount(feature, slope[sentence], len(names)) / len(bags) - 1e-5 * weights
         bias_step = slope.sum() / len(bags)

@@ -290,6 +290,15 @@ def test_toxic_sentences_are_found(spark, nothing):
     assert toxicity.score(nothing, toxicity.train(nothing, table.select("doc_id", "toxic"))).count() == 0
 
 
+def test_rare_toxic_texts_are_learned(spark):
+    """Invented texts; a made-up insult stands in 6 of 3,000, of which a small sample is drawn."""
+    rows = [(i, " ".join(invented_words(i, 8)) + " blorgish" * (i % 500 == 0), int(i % 500 == 0)) for i in range(3_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.select("doc_id", "toxic"), max_documents=100)
+    found = toxicity.score(table, model).where("score >= 0.3").select("doc_id").collect()
+    assert {r.doc_id for r in found} == {i for i, _, toxic in rows if toxic}
+
+
 def test_word_encoder_equals_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = packing.WordEncoder(file.read())
