@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +67,12 @@ def _noisy_or(odds: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 def _sampled(labels: DataFrame, most: int) -> tuple[DataFrame, np.ndarray]:
     """About ``most`` labels at most, the same on every run, and the share taken of each class.
 
-    A class that fills less than half of the sample is taken whole, however rare it is.
+    The rarer class gets at least a tenth of the sample, as far as it goes.
     """
     counts = np.zeros(2, np.int64)
     for row in labels.groupBy("toxic").count().collect():
         counts[row["toxic"]] = row["count"]
-    taken = np.minimum(counts, np.maximum(most // 2, most - counts[::-1]))
+    taken = np.minimum(counts, most * np.maximum(counts / max(1, counts.sum()), 0.1))
     shares = taken / np.maximum(counts, 1)
     place = F.xxhash64("doc_id", F.lit("sample")) / F.lit(2.0**64) + 0.5
     return labels.where(place <= F.when(F.col("toxic") == 1, float(shares[1])).otherwise(float(shares[0]))), shares
@@ -130,21 +131,19 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000,
                 lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(x[kept][order])) for x in (number[feature], sentence)]
                 yield pa.RecordBatch.from_arrays([ids[first:end], pa.array(toxic[first:end]), *lists], ["doc_id", "toxic", "features", "places"])
 
-    found = rows.select("doc_id", "toxic", "text").mapInArrow(bags, "doc_id long, toxic boolean, features array<long>, places array<long>").orderBy("doc_id").toPandas()
+    found = rows.select("doc_id", "toxic", "text").mapInArrow(bags, "doc_id long, toxic boolean, features array<long>, places array<long>").orderBy("doc_id").toArrow()
     return _fit(model, best["feature"].to_numpy(np.int64), found, steps, shares)
 
 
-def _fit(model: ToxicityModel, names: np.ndarray, bags, steps: int, shares: np.ndarray) -> ToxicityModel:
+def _fit(model: ToxicityModel, names: np.ndarray, bags: pa.Table, steps: int, shares: np.ndarray) -> ToxicityModel:
     """Gradient steps on the likelihood of the document labels under the noisy-or."""
-    lengths = bags["features"].map(len).to_numpy(np.int64)
-    feature = np.concatenate([*bags["features"], np.zeros(0)]).astype(np.int64)
-    text = np.repeat(np.arange(len(bags)), lengths)
-    place = np.concatenate([*bags["places"], np.zeros(0)]).astype(np.int64)
+    feature, place = (pc.list_flatten(bags[name]).to_numpy() for name in ("features", "places"))
+    text = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["features"]).to_numpy())
     _, sentence = np.unique(text * (place.max(initial=0) + 1) + place, return_inverse=True)
     n = int(sentence.max(initial=-1)) + 1
     owner = np.zeros(n, np.int64)
     owner[sentence] = text
-    toxic = bags["toxic"].to_numpy(bool)
+    toxic = bags["toxic"].to_numpy().astype(bool)
     stands_for = 1 / shares[toxic.astype(int)]
     stands_for /= stands_for.mean()
     weights, bias = np.full(len(names), 1.0), -8.0
