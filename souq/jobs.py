@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souq.plans import catalog, changes, customers, identity, intake, legacy, orders, quality, reports, signups
+from souq.plans import catalog, changes, close, customers, identity, intake, legacy, orders, quality, reports, signups
 from souq.session import checkpoint_dir
 from souq.sources.snapshot import Snapshot, read_table, table_path, write_outputs
 from souq.streaming import jobs as streams
@@ -442,6 +442,23 @@ def signup_intake(spark, snapshot, out=None):
         "quarantine": r["quarantine"]})
 
 
+CLOSED_TABLES = ("change_log", "portal_sessions", "customers", "shop_orders", "products", "carts", "cart_items", "messages", "rewards")
+
+
+def apply_change_log(spark, snapshot, out=None):
+    """Nightly close: the whole change log applied to every table, in log order."""
+    s = Snapshot(spark, snapshot)
+    r = close.apply_change_log({name: s[name] for name in CLOSED_TABLES})
+    return _finish(spark, out, "apply_change_log", r.pop("result"), r)
+
+
+def customer_history(spark, snapshot, out=None):
+    """Every version of each customer's name, phone, email and address."""
+    s = Snapshot(spark, snapshot)
+    events = close.customer_events({name: s[name] for name in ("change_log", "customers", "portal_sessions")})["events"]
+    return _finish(spark, out, "customer_history", close.customer_history(s.customers, events))
+
+
 # --- legacy migration -------------------------------------------------------
 
 def flatten_customer_documents(spark, snapshot, out=None):
