@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souq.plans import catalog, changes, close, customers, identity, intake, legacy, orders, quality, reports, signups
+from souq.plans import catalog, changes, close, customers, identity, intake, legacy, merging, office, orders, quality, reports, signups
 from souq.session import checkpoint_dir
 from souq.sources.snapshot import Snapshot, read_table, table_path, write_outputs
 from souq.streaming import jobs as streams
@@ -459,6 +459,20 @@ def customer_history(spark, snapshot, out=None):
     return _finish(spark, out, "customer_history", close.customer_history(s.customers, events))
 
 
+def merge_duplicate_customers(spark, snapshot, out=None):
+    """Customers with the same phone digits merged into the oldest, with all they own."""
+    s = Snapshot(spark, snapshot)
+    r = merging.merge_duplicate_customers({name: s[name] for name in ("customers", *merging.OWNED, "cart_items")})
+    return _finish(spark, out, "merge_duplicate_customers", r.pop("result"), r)
+
+
+def apply_office_saves(spark, snapshot, out=None):
+    """Admins' saves and deletions of branches, staff, currencies and stores."""
+    s = Snapshot(spark, snapshot)
+    r = office.apply_office_saves(s.office_log, {name: s[name] for name in office.TABLES})
+    return _finish(spark, out, "apply_office_saves", r.pop("result"), r)
+
+
 # --- legacy migration -------------------------------------------------------
 
 def flatten_customer_documents(spark, snapshot, out=None):

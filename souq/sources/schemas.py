@@ -62,6 +62,11 @@ SCHEMAS: dict[str, StructType] = {
     "change_log": _schema(
         ("seq", LongType()), ("ts", TS), ("kind", S), ("token_hash", S), ("actor_id", S), ("args", S),
     ),
+    "currencies": _schema(("id", S), ("name", S), ("rate", DecimalType(18, 6)), *_STAMPS),
+    "stores": _schema(
+        ("id", S), ("name", S), ("url", S), ("image_path", S), ("category", S), ("is_active", BooleanType()), *_STAMPS,
+    ),
+    "office_log": _schema(("seq", LongType()), ("ts", TS), ("kind", S), ("actor_id", S), ("args", S)),
     "profiles": _schema(
         ("id", S), ("full_name", S), ("phone", S), ("email", S), ("country", S), ("address", S), ("role", S),
         *_STAMPS,
@@ -96,7 +101,7 @@ JSON_COLUMN = {
 }
 
 # The primary key of each table.
-KEYS = {name: ("token_hash" if name == "portal_sessions" else "seq" if name == "change_log" else "id")
+KEYS = {name: ("token_hash" if name == "portal_sessions" else "seq" if name.endswith("_log") else "id")
         for name in SCHEMAS}
 
 STORED_TABLES = tuple(REQUIRED)
