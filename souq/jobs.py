@@ -484,9 +484,10 @@ def flatten_customer_documents(spark, snapshot, out=None):
 
 
 def import_directory_documents(spark, snapshot, out=None):
-    """Legacy staff, branch and settlement lists keyed by natural keys."""
+    """Legacy staff, branch and settlement lists loaded into their tables by natural keys."""
     s = Snapshot(spark, snapshot)
-    return _finish(spark, out, "import_directory_documents", legacy.import_directory_documents(s.change_log))
+    tables = legacy.load_directory(legacy.directory_rows(s.change_log), s.staff, s.branches, s.settlement_reports)
+    return _finish(spark, out, "import_directory_documents", legacy.import_directory_documents(s.change_log), tables)
 
 
 def consolidate_legacy_records(spark, snapshot, out=None):

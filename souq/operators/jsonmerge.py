@@ -45,6 +45,11 @@ def drop_keys(m: Column, *keys: str) -> Column:
     return F.map_filter(m, lambda k, _v: ~k.isin(*keys))
 
 
+def without_keys(json_text: Column, *keys: str) -> Column:
+    """JSON object text without ``keys``; text that is no JSON object stays as it is."""
+    return F.coalesce(F.to_json(drop_keys(as_map(json_text), *keys)), json_text)
+
+
 def to_sorted_json(m: Column) -> Column:
     """Compact JSON object text with keys in ascending order."""
     entries = F.array_sort(F.map_entries(m), lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from souq.functions import json as J
 from souq.functions.text import digits, js_trim, strip_whitespace
-from souq.operators.jsonmerge import OBJ, as_map, drop_keys, merged_text, shallow_merge, to_sorted_json
+from souq.operators.jsonmerge import OBJ, as_map, drop_keys, merged_text, shallow_merge, to_sorted_json, without_keys
 from souq.operators.keys import latest_by, oldest_first
+from souq.operators.upsert import upsert_by_key
 from souq.plans.identity import attribute_orders_best
 from souq.sources.changes import call_args
 
@@ -256,16 +257,16 @@ def legacy_import(change_log: DataFrame, customers: DataFrame, orders: DataFrame
     return {"result": summary, "customers": c["customers"], "shop_orders": o["shop_orders"]}
 
 
-def import_directory_documents(change_log: DataFrame) -> DataFrame:
-    """Staff, courier, branch and settlement lists keyed by the loader's natural keys."""
+def directory_rows(change_log: DataFrame) -> DataFrame:
+    """Staff, courier, branch and settlement lists, the last item per natural key."""
     writes = doc_writes(change_log).where(F.col("doc_key").isin(*DIRECTORY_LISTS))
-    items = writes.select("seq", "doc_key", F.posexplode(F.try_variant_get("value", "$", "array<variant>")).alias("pos", "item"))
+    items = writes.select("seq", "ts", "doc_key", F.posexplode(F.try_variant_get("value", "$", "array<variant>")).alias("pos", "item"))
     item = F.col("item")
     kind = F.when(F.col("doc_key").isin("employeesList", "deliveryList"), "staff").when(
         F.col("doc_key") == "branchList", "branch").otherwise("settlement")
     role = F.when(F.col("doc_key") == "employeesList", "employee").when(F.col("doc_key") == "deliveryList", "delivery")
     settlement_id = F.coalesce(J.truthy_text(item, "id"), J.truthy_text(item, "reportId"))
-    items = items.select("seq", "pos", kind.alias("kind"), role.alias("role"), "item",
+    items = items.select("seq", "ts", "pos", kind.alias("kind"), role.alias("role"), "item",
                          settlement_id.alias("sid"))
     # N counts the id-less settlement items of the same write, from 0.
     w = Window.partitionBy("seq").orderBy("pos")
@@ -283,8 +284,32 @@ def import_directory_documents(change_log: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "branch", branch_name).otherwise(F.coalesce(J.text(item, "name"), F.lit(""))).alias("name"),
         F.coalesce(J.truthy_text(item, "status"), F.lit("active")).alias("status"),
         F.when(F.col("kind") == "settlement", F.coalesce(J.truthy_text(item, "type"), F.lit("branch"))).alias("report_type"),
+        "role", F.when(F.col("kind") == "staff", _phone(item)).otherwise(J.truthy_text(item, "phone")).alias("phone"), "ts",
+        to_sorted_json(drop_keys(F.try_variant_get(item, "$", OBJ), *SECRET_KEYS)).alias("payload"),
     ).where(F.col("natural_key").isNotNull())
-    return latest_by(rows, ["kind", "natural_key"], F.struct("seq", "pos"), ["name", "status", "report_type"])
+    return latest_by(rows, ["kind", "natural_key"], F.struct("seq", "pos"))
+
+
+def import_directory_documents(change_log: DataFrame) -> DataFrame:
+    """What the directory lists hold per natural key."""
+    return directory_rows(change_log).select("kind", "natural_key", "name", "status", "report_type")
+
+
+def load_directory(rows: DataFrame, staff: DataFrame, branches: DataFrame, settlements: DataFrame) -> dict[str, DataFrame]:
+    """The next staff, branches and settlement_reports: ``directory_rows`` upserted by
+    role and phone, by name and by legacy id.  No payload keeps a plain-text password."""
+
+    def load(table: DataFrame, kind: str, keys: list[str], columns: list[str], saved: DataFrame) -> DataFrame:
+        new_id = F.concat(F.lit(f"{kind}-"), F.md5(F.to_json(F.array(*[F.col(f"c.{k}") for k in keys]))))
+        nxt = upsert_by_key(table, saved.where(F.col("kind") == kind), keys, columns, new_id=new_id)
+        return nxt.withColumn("payload", without_keys(F.col("payload"), *SECRET_KEYS)).select(*table.columns)
+
+    return {
+        "staff": load(staff, "staff", ["role", "phone"], ["name", "status", "payload"], rows),
+        "branches": load(branches, "branch", ["name"], ["phone", "status", "payload"], rows),
+        "settlement_reports": load(settlements, "settlement", ["legacy_id"], ["report_type", "payload"],
+                                   rows.withColumnRenamed("natural_key", "legacy_id")),
+    }
 
 
 def export_directory_documents(staff: DataFrame, branches: DataFrame, settlements: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from souq.functions.text import js_trim
 from souq.operators.holders import holders_at, spans
-from souq.operators.jsonmerge import as_map, drop_keys, shallow_merge
+from souq.operators.jsonmerge import as_map, merged_text, without_keys
 from souq.plans.legacy import SECRET_KEYS
 from souq.session import stored
 from souq.sources.changes import call_args
@@ -80,12 +80,6 @@ def _settled(calls: DataFrame, rows: DataFrame) -> DataFrame:
         decided = now
 
 
-def _payload(address: Column | None = None) -> Column:
-    """The row's payload without passwords and, if given, with another address."""
-    kept = drop_keys(as_map(F.coalesce("payload", F.lit("{}"))), *SECRET_KEYS)
-    return F.to_json(kept if address is None else shallow_merge(kept, as_map(F.to_json(F.struct(address.alias("address"))))))
-
-
 def apply_office_saves(office_log: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Apply the office log to ``tables`` (branches, staff, currencies, stores).
 
@@ -115,9 +109,9 @@ def apply_office_saves(office_log: DataFrame, tables: dict[str, DataFrame]) -> d
         columns |= {c: F.when(saves, F.col(f"new.{c}")).otherwise(F.col(c)) for c in given}
         if name in ("branches", "staff"):
             columns["status"] = F.when(saves, "active").otherwise(F.col("status"))
-            columns["payload"] = _payload()
-        if name == "branches":
-            columns["payload"] = F.when(saves, _payload(F.col("new.address"))).otherwise(_payload())
+            clean = without_keys(F.coalesce("payload", F.lit("{}")), *SECRET_KEYS)
+            address = as_map(F.to_json(F.struct("new.address")))
+            columns["payload"] = F.when(saves & F.lit(name == "branches"), merged_text(clean, address)).otherwise(clean)
         if name == "stores":
             columns |= {"image_path": F.when(saves, F.col("new.image")).otherwise(F.col("image_path")), "is_active": F.coalesce("is_active", F.lit(True))}
         nxt[name] = j.withColumns(columns).select(*table.columns)

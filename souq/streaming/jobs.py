@@ -257,15 +257,19 @@ def stream_document_sync(spark: SparkSession, snapshot: str, out: str | None = N
     store = EventStore(spark, f"{home}/writes")
     routes = VersionedTable(spark, f"{home}/routes")
     customers_t = VersionedTable(spark, f"{home}/customers")
-    directory_t = VersionedTable(spark, f"{home}/directory")
+    snap = Snapshot(spark, snapshot)
+    loaded = {name: VersionedTable(spark, f"{home}/{name}") for name in ("orders", "staff", "branches", "settlement_reports")}
     settings_t = VersionedTable(spark, f"{home}/settings")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store.add(batch, batch_id)
         stored = store.read()
         routes.write(document_routes(stored), batch_id)
-        customers_t.write(legacy.flatten_customers(legacy.customer_docs(stored)), batch_id)
-        directory_t.write(legacy.import_directory_documents(stored), batch_id)
+        documents = legacy.flatten_customer_documents(stored)
+        customers_t.write(documents["customers"], batch_id)
+        directory = legacy.load_directory(legacy.directory_rows(stored), snap.staff, snap.branches, snap.settlement_reports)
+        for name, table in {"orders": documents["orders"], **directory}.items():
+            loaded[name].write(table, batch_id)
         kv = legacy.doc_writes(stored).where(document_route(F.col("doc_key")) == "setting").select(
             "seq", "doc_key", F.to_json("value").alias("value"))
         settings_t.write(kv.groupBy("doc_key").agg(F.max_by("value", "seq").alias("value")), batch_id)

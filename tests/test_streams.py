@@ -86,6 +86,22 @@ def test_document_sync_routes(spark, snap, scratch):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_document_sync_tables_equal_the_batch_loaders(spark, sf001, scratch):
+    from souq.plans import legacy
+    from souq.streaming.state import VersionedTable
+    feed, files = _feed_folder(spark, sf001, scratch)
+    for src, dst in files:
+        os.link(src, dst)
+    out = os.path.join(scratch, "stream")
+    streams.stream_document_sync(spark, sf001, out=out, source=feed, max_files_per_trigger=3)
+    s = Snapshot(spark, sf001)
+    want = legacy.flatten_customer_documents(s.change_log)
+    want |= legacy.load_directory(legacy.directory_rows(s.change_log), s.staff, s.branches, s.settlement_reports)
+    for name in ("customers", "orders", "staff", "branches", "settlement_reports"):
+        got = VersionedTable(spark, os.path.join(out, name)).read()
+        assert rows_of_spark(got) == rows_of_spark(want[name]) and got.count() > 0
+
+
 def test_stream_courier_ledger_equals_batch(spark, snap, scratch):
     from souq.plans import orders
     from souq.streaming.state import VersionedTable
