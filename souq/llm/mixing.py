@@ -51,7 +51,7 @@ def apportion(rows: DataFrame, groups: list[str], votes: str, seats: str, key: s
     near that share are ranked; those before them are sure.
     """
     group = Window.partitionBy(*groups)
-    exact = F.col(votes) * F.col(seats) / F.sum(votes).over(group)
+    exact = F.try_divide(F.col(votes) * F.col(seats), F.sum(votes).over(group))  # null where nobody has votes
     sure = F.greatest(F.lit(0), F.floor(F.coalesce(exact, F.lit(0.0))) - 2).cast("long")
     ranked = rows.withColumn("_sure", sure).withColumn("_open", F.col(seats) - F.sum("_sure").over(group))
     ranked = ranked.withColumn("_k", F.explode(F.sequence(F.col("_sure"), F.col("_sure") + 5)))

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from souq.llm.consult import QUESTIONS, Answers, answers, deal, questions
 from souq.llm.text import Fingerprints, mix, slices
@@ -93,13 +94,14 @@ def _later(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     return again | earlier
 
 
-def remove_repeats(documents: DataFrame, min_length: int = 400, keep_first: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_length: int = 400, keep_first: bool = True, carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` bytes that also starts elsewhere.
 
     ``documents``: doc_id, text (null counts as empty).  Strings lie within a
     text and are judged on the input; overlapping copies count.  With
     ``keep_first``, the first of equal strings stays, in an order of the corpus
-    that is the same on every run; otherwise all copies go.  Returns doc_id,
+    that is the same on every run; otherwise all copies go.  With
+    ``whole_characters``, a character that loses a byte goes entirely.  Returns doc_id,
     n_bytes, kept (the remaining bytes), starts and ends (the removed runs), and
     the columns named in ``carry``.  An empty table gives an empty result.
     """
@@ -142,6 +144,11 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, keep_first: bool
             cover = np.bincount(part.first[whole], minlength=n + 1) - np.bincount(part.last[whole] + min_length, minlength=n + 1)
             cover += np.bincount(at[again], minlength=n + 1) - np.bincount(at[again] + min_length, minlength=n + 1)
             gone = np.cumsum(cover) > 0
+            if whole_characters and gone.any():
+                character = np.cumsum((part.data & 0xC0) != 0x80)
+                hurt = np.zeros(character[-1] + 1, bool)
+                hurt[character[gone[:n]]] = True
+                gone[:n] = hurt[character]
             for i, j in zip(part.offsets[:-1], part.offsets[1:]):
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[i:j], [False]]).astype(np.int8)))
                 sizes.append(j - i)
@@ -155,6 +162,8 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, keep_first: bool
     told = stored(answers(bare.groupBy("chunk").applyInArrow(ask_segments, QUESTIONS)))
     strings = answers(bare.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(ask_strings, QUESTIONS))
     both = told.withColumn("strings", F.lit(False)).unionByName(strings.withColumn("strings", F.lit(True)))
-    schema = ", ".join(["doc_id long, n_bytes long, kept binary, starts array<long>, ends array<long>", *(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carry)])
+    schema = StructType.fromDDL("doc_id long, n_bytes long, kept binary, starts array<long>, ends array<long>")
+    for c in carry:
+        schema = schema.add(c, documents.schema[c].dataType)
     return dealt.groupBy("chunk").cogroup(both.groupBy("chunk")).applyInArrow(cut, schema)
 
