@@ -19,11 +19,14 @@ from souq.session import stored
 SEQUENCE_TOKENS = 4_096
 #: Nearly every passage of over 50 words has so many bytes.
 REPEATED_BYTES = 250
+#: A task packs pieces with their tokens, so it holds fewer than where only lengths count.
+PARTITION_PIECES = 8_000
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """One number for each distinct row, and the row itself."""
-    return docs.select(F.xxhash64(*docs.columns).alias("key"), F.struct(*docs.columns).alias("row"))
+    """Two numbers that tell distinct rows apart, and the row itself.  Where the first one
+    is the same for different rows, the second keeps both of them."""
+    return docs.select(F.xxhash64(*docs.columns).alias("key"), F.xxhash64(F.lit("second"), *docs.columns).alias("key2"), F.struct(*docs.columns).alias("row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,17 +40,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     rows = _keyed(docs)
     groups = near_duplicates.components(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key", "key2"]).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of long strings; those with nothing left go."""
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    found = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*rest, F.col("n_chars")).alias("row")), REPEATED_BYTES, carry=("row",))
-    whole = F.col("kept").cast("string")
-    # A cut can fall inside a character; what is left of it goes.
-    text = F.when(F.size("starts") > 0, F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit(""))).otherwise(whole)
-    kept = found.where("n_bytes = 0 or octet_length(kept) > 0").select("doc_id", text.alias("text"), "row.*")
+    found = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*rest, F.col("n_chars")).alias("row")), REPEATED_BYTES, carry=("row",), whole_characters=True)
+    kept = found.where("n_bytes = 0 or octet_length(kept) > 0").select("doc_id", F.col("kept").cast("string").alias("text"), "row.*")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sizes = rows.select(F.col("key").alias("doc_id"), F.col("row.source").alias("source"), F.col("row.text").alias("text"))
     mixed = mixing.mix(sizes.select("doc_id", "source", mixing.word_count("text").alias("size")))
     taken = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.sum("taken").alias("taken"), F.first("size").alias("size")).where("taken > 0")
-    times = rows.join(taken, "key").dropDuplicates(["key"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
+    times = rows.join(taken, "key").dropDuplicates(["key", "key2"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
     words = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     start = F.array_join(F.slice(F.split("row.text", rf"(?<=[{mixing.BLANKS}])(?=[^{mixing.BLANKS}])"), F.lit(1), words.cast("int")), "")
     text = F.when(words < F.col("size"), start).otherwise(F.col("row.text"))
@@ -66,9 +66,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens stand in the training sequences."""
+    """Every document's token ids and their places in the training sequences.
+
+    A sequence is the ``ids`` (little-endian unsigned 32-bit numbers) of all rows with
+    its sequence_id, by ascending offset.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.tokenized(docs, tokenizer, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return packing.pack(packing.tokenized(docs, tokenizer, SEQUENCE_TOKENS, keep_ids=True), SEQUENCE_TOKENS, PARTITION_PIECES)
 
 
 STAGES = [
