@@ -19,8 +19,6 @@ from souq.session import stored
 SEQUENCE_TOKENS = 4_096
 #: Nearly every passage of over 50 words has so many bytes.
 REPEATED_BYTES = 250
-#: A task packs pieces with their tokens, so it holds fewer than where only lengths count.
-PARTITION_PIECES = 8_000
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -72,7 +70,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     its sequence_id, by ascending offset.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.tokenized(docs, tokenizer, SEQUENCE_TOKENS, keep_ids=True), SEQUENCE_TOKENS, PARTITION_PIECES)
+    pieces = packing.tokenized(docs, tokenizer, SEQUENCE_TOKENS, keep_ids=True)
+    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()))
+    # Only lengths are packed, so that no task holds the tokens of many pieces.
+    places = packing.pack(pieces.select("number", "length"), SEQUENCE_TOKENS)
+    return pieces.join(places.drop("length"), "number").drop("number")
 
 
 STAGES = [
