@@ -672,6 +672,30 @@ def bought_together(spark, snapshot, out=None):
     return _finish(spark, out, "bought_together", reports.bought_together(s.carts, s.cart_items))
 
 
+def suggested_products(spark, snapshot, out=None):
+    """Ten products per customer that most often go with what it has ordered."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "suggested_products", reports.suggested_products(s.carts, s.cart_items, s.products))
+
+
+def checkout_check(spark, snapshot, out=None):
+    """Lines of active carts with wrong prices, withdrawn products or too little stock marked."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "checkout_check", reports.checkout_check(s.carts, s.cart_items, s.products))
+
+
+def delivery_times(spark, snapshot, out=None):
+    """Time from placing to hand-over per branch and courier."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "delivery_times", reports.delivery_times(s.shop_orders, s.change_log))
+
+
+def cash_reversals(spark, snapshot, out=None):
+    """Cash booked as collected and later taken back, and by whom."""
+    s = Snapshot(spark, snapshot)
+    return _finish(spark, out, "cash_reversals", reports.cash_reversals(s.shop_orders, s.change_log))
+
+
 # --- streams ------------------------------------------------------------------
 
 def stream_cart_state(spark, snapshot, out=None):

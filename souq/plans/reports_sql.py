@@ -82,3 +82,56 @@ SELECT product_a, product_b, p.baskets, x.baskets AS baskets_a, y.baskets AS bas
        p.baskets * (SELECT count(DISTINCT cart_id) FROM lines) / (x.baskets * y.baskets) AS lift
 FROM pairs p JOIN n x ON x.product_id = product_a JOIN n y ON y.product_id = product_b
 """
+
+SUGGESTED_PRODUCTS_SQL = """
+WITH lines AS (SELECT DISTINCT i.cart_id, i.product_id, c.customer_id FROM cart_items i JOIN carts c ON c.id = i.cart_id WHERE c.status = 'ordered'),
+owned AS (SELECT DISTINCT customer_id, product_id FROM lines WHERE customer_id IS NOT NULL),
+pairs AS (
+  SELECT a.product_id AS p, b.product_id AS q, count(*) AS n FROM lines a JOIN lines b ON a.cart_id = b.cart_id AND a.product_id <> b.product_id
+  WHERE b.product_id IN (SELECT id FROM products WHERE is_active) GROUP BY 1, 2
+),
+scores AS (SELECT o.customer_id, q, sum(n) AS score FROM owned o JOIN pairs ON p = o.product_id GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, q) AS position FROM scores
+  WHERE (customer_id, q) NOT IN (SELECT (customer_id, product_id) FROM owned)
+)
+SELECT customer_id, position, q AS product_id, CAST(score AS BIGINT) AS score FROM ranked WHERE position <= 10
+"""
+
+CHECKOUT_CHECK_SQL = """
+WITH lines AS (
+  SELECT i.*, c.customer_id, sum(i.quantity) OVER (PARTITION BY i.product_id) AS wanted FROM cart_items i JOIN carts c ON c.id = i.cart_id WHERE c.status = 'active'
+)
+SELECT l.id AS item_id, cart_id, customer_id, product_id, quantity, unit_price, p.price AS catalog_price, coalesce(unit_price <> p.price, false) AS price_differs,
+       NOT coalesce(p.is_active, false) AS unavailable, CAST(wanted AS BIGINT) AS wanted, coalesce(wanted > p.stock_quantity, false) AS short
+FROM lines l LEFT JOIN products p ON p.id = l.product_id
+"""
+
+DELIVERY_TIMES_SQL = f"""
+WITH {ORDER_FACTS_CTE}, handed AS (
+  SELECT json_extract_string(args, '$.order_id') AS order_id, json_extract_string(args, '$.status') AS status, ts FROM change_log WHERE kind = 'status_update'
+),
+times AS (
+  SELECT f.order_id, branch, courier, CAST(floor((epoch_us(min(ts)) - epoch_us(f.created_at)) / 1000000) AS BIGINT) AS seconds
+  FROM order_facts f JOIN (SELECT order_id, ts FROM handed WHERE {_COMPLETED}) h ON h.order_id = f.order_id AND ts >= f.created_at
+  GROUP BY f.order_id, branch, courier, f.created_at
+)
+SELECT branch, courier, count(*) AS orders, quantile_disc(seconds, 0.5) AS median_seconds, quantile_disc(seconds, 0.9) AS p90_seconds, max(seconds) AS slowest_seconds
+FROM times GROUP BY branch, courier
+"""
+
+CASH_REVERSALS_SQL = f"""
+WITH {ORDER_FACTS_CTE}, calls AS (
+  SELECT DISTINCT seq, ts, actor_id, json_extract_string(args, '$.order_id') AS order_id, json_extract(args, '$.collected') = 'true' AS booked
+  FROM change_log WHERE kind = 'collection'
+),
+known AS (
+  SELECT c.*, f.branch, f.courier, f.amount, coalesce(lag(booked) OVER w, f.collected) AS before, lag(seq) OVER w IS NULL AS first,
+         lag(ts) OVER w AS booked_at, max(CASE WHEN booked THEN seq END) OVER (PARTITION BY c.order_id) AS last_booked
+  FROM calls c JOIN order_facts f USING (order_id) WINDOW w AS (PARTITION BY c.order_id ORDER BY seq)
+)
+SELECT k.seq, k.ts AS reversed_at, k.actor_id, k.order_id, k.branch, k.courier, k.amount,
+       CASE WHEN first THEN CAST(TRY_CAST(json_extract_string(o.payload, '$.branchCollectDate') AS TIMESTAMPTZ) AS TIMESTAMP) ELSE booked_at END AS collected_at,
+       coalesce(last_booked > seq, false) AS collected_again
+FROM known k JOIN shop_orders o ON o.id = k.order_id WHERE before AND NOT coalesce(booked, false)
+"""

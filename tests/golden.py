@@ -15,7 +15,7 @@ from souq.sources.schemas import SCHEMAS
 
 
 def ts(day: int, minute: int = 0) -> dt.datetime:
-    return dt.datetime(2024, 1, day, 0, minute)
+    return dt.datetime(2024, 1, day) + dt.timedelta(minutes=minute)
 
 
 def frame(spark, name: str, rows: list[dict]):

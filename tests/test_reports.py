@@ -1,14 +1,17 @@
 """Management reports against their reference SQL, and cases made up for the tests."""
 
 import datetime as dt
+import decimal
 
 import pytest
 
 from souq import jobs
 from souq.plans import reports, reports_sql
+from tests import golden
 from tests.compare import assert_same_rows
 
-REPORTS = ["repeat_customers", "monthly_sales", "uncollected_cash_aging", "order_count_comparison", "reply_times", "bought_together"]
+REPORTS = ["repeat_customers", "monthly_sales", "uncollected_cash_aging", "order_count_comparison", "reply_times", "bought_together",
+           "suggested_products", "checkout_check", "delivery_times", "cash_reversals"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -37,3 +40,42 @@ def test_courier_days(spark):
     settled = spark.createDataFrame([("{\"deliveryName\": \"Ali\", \"amount\": \"7.5\"}", dt.datetime(2024, 5, 3))], "payload string, created_at timestamp")
     got = {(r.staff_id, r.day.day): (r.handed_over, float(r.collected), float(r.settled)) for r in reports.courier_day_ledger(orders, staff, settled, log).collect()}
     assert got == {(s, d): x for s in ("s1", "s2") for d, x in ((1, (1, 10.0, 0.0)), (3, (0, 5.0, 7.5)))}
+
+
+def test_reversed_cash_across_parts(spark):
+    # Made-up calls: o1 is stored as collected, o4 is not; unknown orders are ignored.
+    marks = [(1, "o1", False), (2, "o1", False), (3, "o1", True), (12, "o1", False), (13, "o1", True), (4, "o4", False), (25, "o4", True), (26, "o4", "yes"), (27, "none", True), (28, "none", False)]
+    log = golden.change_log(spark, [(seq, "collection", None, {"order_id": o, "collected": c}) for seq, o, c in marks])
+    for size in (1, 10, 100_000):
+        got = {r.seq: (r.order_id, r.collected_at and r.collected_at.minute, r.collected_again) for r in reports.cash_reversals(golden.orders(spark), log, size).collect()}
+        assert got == {1: ("o1", None, True), 12: ("o1", 3, True), 26: ("o4", 25, False)}
+
+
+def test_delivery_times_over_several_hours(spark):
+    # Made-up orders of one courier, placed at the start of day 5 and handed over after so many minutes.
+    minutes = {"a": 10, "b": 50, "c": 200, "d": 700}
+    orders = golden.frame(spark, "shop_orders", [{"id": o, "payload": "{}", "created_at": golden.ts(5)} for o in [*minutes, "e"]])
+    calls = [(n, "status_update", None, {"order_id": o, "status": " Delivered "}) for o, n in minutes.items()]
+    later = [(900, "status_update", None, {"order_id": "a", "status": "completed"}), (901, "status_update", None, {"order_id": "e", "status": "new"})]
+    got = reports.delivery_times(orders, golden.change_log(spark, [*calls, *later, calls[0]])).collect()
+    assert [tuple(r) for r in got] == [("", "", 4, 50 * 60, 700 * 60, 700 * 60)]
+
+
+def test_faults_of_active_carts(spark):
+    # Made-up carts: two active ones want the same product, of which there are three.
+    carts = golden.frame(spark, "carts", [{"id": "a", "customer_id": "c1", "status": "active"}, {"id": "b", "status": "active"}, {"id": "c", "status": "ordered"}])
+    items = [("1", "a", "p", 2, 5), ("2", "b", "p", 2, 4), ("3", "c", "p", 9, 5), ("4", "a", "gone", 1, 5), ("5", "b", "old", 1, 5), ("6", "none", "p", 1, 5)]
+    lines = golden.frame(spark, "cart_items", [{"id": i, "cart_id": c, "product_id": p, "quantity": q, "unit_price": decimal.Decimal(u)} for i, c, p, q, u in items])
+    products = golden.frame(spark, "products", [{"id": p, "price": decimal.Decimal(5), "stock_quantity": 3, "is_active": p == "p"} for p in ("p", "old")])
+    got = {r.item_id: (r.price_differs, r.unavailable, r.wanted, r.short) for r in reports.checkout_check(carts, lines, products).collect()}
+    assert got == {"1": (False, False, 4, True), "2": (True, False, 4, True), "4": (False, True, 1, False), "5": (False, True, 1, False)}
+
+
+def test_suggestions_leave_out_what_was_ordered(spark):
+    # Made-up baskets: x orders p and q in two carts, and r only ever goes with them elsewhere.
+    carts = golden.frame(spark, "carts", [{"id": str(n), "customer_id": c, "status": "ordered"} for n, c in enumerate(["x", "x", None, None, "y"])])
+    baskets = ["p", "q", "prs", "qrz", "s"]
+    lines = golden.frame(spark, "cart_items", [{"id": f"{n}{p}", "cart_id": str(n), "product_id": p} for n, b in enumerate(baskets) for p in b])
+    products = golden.frame(spark, "products", [{"id": p, "is_active": p != "z"} for p in "pqrsz"])
+    got = sorted(tuple(r) for r in reports.suggested_products(carts, lines, products).collect())
+    assert got == [("x", 1, "r", 2), ("x", 2, "s", 1), ("y", 1, "p", 1), ("y", 2, "r", 1)]
