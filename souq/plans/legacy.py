@@ -370,14 +370,17 @@ def nest_customer_documents(customers: DataFrame, orders: DataFrame) -> dict[str
     )
     lists = doc_orders.groupBy("customer_id").agg(
         F.sort_array(F.collect_list(F.struct("created_at", "order_id", "order_doc"))).alias("l"))
-    j = customers.select(F.col("id").alias("customer_id"), "phone", "name").join(lists, "customer_id", "left")
+    # The ids are listed without the documents, which only a written export needs.
+    ids = owners.join(o.select("order_id", "created_at"), "order_id").groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("created_at", "order_id"))).alias("l"))
+    who = customers.select(F.col("id").alias("customer_id"), "phone", "name")
     empty = F.array().cast("array<string>")
-    result = j.select(
+    result = who.join(ids, "customer_id", "left").select(
         "customer_id", "phone", "name",
         F.coalesce(F.transform("l", lambda s: s["order_id"]), empty).alias("order_ids"),
         F.coalesce(F.size("l"), F.lit(0)).cast("bigint").alias("order_count"),
     )
-    documents = j.select(
+    documents = who.join(lists, "customer_id", "left").select(
         "customer_id", "phone", "name",
         F.transform(F.coalesce(F.transform("l", lambda s: s["order_doc"]), empty), F.parse_json).alias("orders"),
     )

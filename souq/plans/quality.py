@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from souq.functions.text import js_trim
 from souq.operators.joins import salted_join
+from souq.operators.keys import latest_by
 from souq.operators.ordering import global_positions, range_partitioned
-from souq.plans.changes import apply_status_updates
-from souq.plans.orders import order_view
+from souq.plans.changes import status_changes
 from souq.sources.schemas import JSON_COLUMN, KEYS, OPTIONAL, REQUIRED
 from souq.sources.snapshot import publish, read_table, table_path, with_month, write_table
 
@@ -69,25 +69,16 @@ def snapshot_write(spark: SparkSession, tables: dict[str, DataFrame], out: str)
     return result
 
 
-def _signature(orders: DataFrame) -> DataFrame:
-    return order_view(orders).select(
-        "order_id", F.struct("order_id", "label", "status", "customer_id", "customer_phone").alias("sig"), "status")
-
-
 def snapshot_diff(orders: DataFrame, change_log: DataFrame) -> DataFrame:
-    """Orders whose display signature changes when logged status updates are applied."""
-    before = _signature(orders).alias("b")
-    after = _signature(apply_status_updates(orders, change_log)["shop_orders"]).alias("a")
-    j = before.join(after, F.col("b.order_id") == F.col("a.order_id"), "full_outer")
-    change = (
-        F.when(F.col("b.order_id").isNull(), "added")
-        .when(F.col("a.order_id").isNull(), "removed")
-        .when(~F.col("b.sig").eqNullSafe(F.col("a.sig")), "changed")
-    )
-    return j.select(
-        F.coalesce("b.order_id", "a.order_id").alias("order_id"), change.alias("change"),
-        F.col("b.status").alias("status_before"), F.col("a.status").alias("status_after"),
-    ).where(F.col("change").isNotNull())
+    """Orders whose display signature changes when logged status updates are applied.
+
+    Of what an order shows, these updates change the status alone, and they add
+    and remove no orders.  So only updated orders are looked at.
+    """
+    latest = latest_by(status_changes(change_log), ["order_id"], "seq", ["new_status"])
+    updated = orders.select("id", F.col("status").alias("status_before")).join(latest, F.col("id") == F.col("order_id"))
+    return updated.where(~F.col("status_before").eqNullSafe(F.col("new_status"))).select(
+        "order_id", F.lit("changed").alias("change"), "status_before", F.col("new_status").alias("status_after"))
 
 
 def change_feed_audit(change_log: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -215,7 +206,10 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     for child, col, parent in FOREIGN:
         if child in tables and parent in tables:
             ref = tables[parent].select(F.col(KEYS[parent]).alias("_ref"))
-            orphans = tables[child].where(F.col(col).isNotNull()).join(ref, F.col(col) == F.col("_ref"), "left_anti")
+            # Each key is looked up once, however many rows carry it; the few unknown ones then find their rows.
+            used = tables[child].where(F.col(col).isNotNull()).select(F.col(col).alias("_used")).distinct()
+            unknown = used.join(ref, F.col("_used") == F.col("_ref"), "left_anti")
+            orphans = tables[child].join(unknown, F.col(col) == F.col("_used"), "left_semi")
             emit(orphans.select(F.lit(child).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule"),
                                 F.col(KEYS[child]).alias("key")))
     out = parts[0]
