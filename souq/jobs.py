@@ -513,7 +513,7 @@ def merge_legacy_customers(spark, snapshot, out=None):
 def merge_legacy_orders(spark, snapshot, out=None):
     """Legacy orders upserted on legacy id for customers found by exact phone."""
     s = Snapshot(spark, snapshot)
-    r = legacy.merge_legacy_orders(s.shop_orders, s.customers, legacy.incoming_orders(s.change_log))
+    r = legacy.merge_legacy_orders(s.shop_orders, s.customers, legacy.incoming_orders(legacy.customer_docs(s.change_log)))
     return _finish(spark, out, "merge_legacy_orders", r["result"], {"shop_orders": r["shop_orders"], "dropped": r["dropped"]})
 
 

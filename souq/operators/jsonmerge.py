@@ -2,8 +2,8 @@
 
 Incoming top-level keys replace old ones whole (nested objects are not merged
 and JSON nulls are kept); keys only in the old object stay.  Objects are
-handled as ``map<string, variant>`` and written back as compact JSON text with
-sorted keys.
+handled as ``map<string, variant>`` and written back as compact JSON text;
+``to_sorted_json`` puts its keys in order.
 """
 
 from __future__ import annotations

@@ -19,6 +19,7 @@ from souq.operators.jsonmerge import OBJ, as_map, drop_keys, merged_text, shallo
 from souq.operators.keys import latest_by, oldest_first
 from souq.operators.upsert import upsert_by_key
 from souq.plans.identity import attribute_orders_best
+from souq.session import stored
 from souq.sources.changes import call_args
 
 CUSTOMER_LIST = "adminCustomersList"
@@ -140,8 +141,8 @@ def merge_legacy_customers(customers: DataFrame, incoming: DataFrame) -> dict[st
     c, i = customers.alias("c"), incoming.alias("i")
     j = i.join(c, F.col("i.phone") == F.col("c.phone"), "left")
     matched = F.col("c.id").isNotNull()
-    merged_payload = F.when(matched, merged_text(F.col("c.payload"), as_map(F.col("i.payload")))) \
-        .otherwise(F.col("i.payload"))
+    merged = merged_text(F.col("c.payload"), as_map(F.col("i.payload")))
+    merged_payload = F.when(matched, F.coalesce(to_sorted_json(as_map(merged)), merged)).otherwise(F.col("i.payload"))
     result = j.select(
         F.col("i.phone").alias("phone"),
         F.when(matched, "updated").otherwise("inserted").alias("outcome"),
@@ -171,9 +172,9 @@ def merge_legacy_customers(customers: DataFrame, incoming: DataFrame) -> dict[st
     return {"result": result.drop("_id", "_seq", "_ts"), "customers": kept.unionByName(inserted)}
 
 
-def incoming_orders(change_log: DataFrame) -> DataFrame:
+def incoming_orders(docs: DataFrame) -> DataFrame:
     """Flattened legacy orders with re-keyed ids; the last duplicate wins."""
-    rows = flatten_orders(customer_docs(change_log))
+    rows = flatten_orders(docs)
     keys = rekey(rows)
     rows = rows.join(keys, ["original", "phone"], "left").withColumn(
         "legacy_id", F.coalesce("new_legacy_id", "legacy_id"))
@@ -229,7 +230,7 @@ def reconcile_load(change_log: DataFrame, customers: DataFrame, orders: DataFram
         F.col("phone").alias("expected_key"),
         F.col("digit_customer").alias("customer_id"),
     )
-    ids = incoming_orders(change_log).select("legacy_id")
+    ids = incoming_orders(docs).select("legacy_id")
     have = orders.where(F.col("legacy_id").isNotNull()).select(F.col("legacy_id").alias("_l"))
     order_checks = ids.join(have, F.col("legacy_id") == F.col("_l"), "left_anti").select(
         F.lit("order_missing").alias("check_name"), F.col("legacy_id").alias("expected_key"),
@@ -240,9 +241,9 @@ def reconcile_load(change_log: DataFrame, customers: DataFrame, orders: DataFram
 
 def legacy_import(change_log: DataFrame, customers: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
     """Flatten, re-key, merge customers then orders, and count the outcomes."""
-    docs = customer_docs(change_log)
-    c = merge_legacy_customers(customers, flatten_customers(docs))
-    o = merge_legacy_orders(orders, c["customers"], incoming_orders(change_log))
+    docs = stored(customer_docs(change_log))
+    c = merge_legacy_customers(customers, stored(flatten_customers(docs)))
+    o = merge_legacy_orders(orders, c["customers"], stored(incoming_orders(docs)))
 
     def counts(result: DataFrame, name: str, skipped: DataFrame) -> DataFrame:
         tagged = result.select("outcome").unionByName(skipped.select(F.lit("skipped").alias("outcome")))
