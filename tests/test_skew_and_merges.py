@@ -1,11 +1,16 @@
 """Long chains, many hot keys and unusual payloads, on made-up rows."""
 
+import datetime as dt
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
 from souq.operators.components import connected_components
 from souq.operators.joins import salted_join
 from souq.operators.jsonmerge import as_map, merged_text
+from souq.plans import customers
+from souq.sources.schemas import SCHEMAS
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -41,3 +46,25 @@ def test_merges_lose_nothing(spark, old, new):
         assert json.loads(row.m) == json.loads(new)
     except json.JSONDecodeError:
         assert row.m == new
+
+
+def test_customer_documents_never_gather_pairs(spark):
+    """Many customers and many orders without phone digits: the orders are listed before
+    they meet the customers, and each customer still gets all of them, newest first."""
+    hour = dt.timedelta(hours=1)
+    at = dt.datetime(2024, 1, 1)
+    people = spark.createDataFrame([{"id": f"c{i:02}", "phone": "none" if i % 2 else "", "status": "active"} for i in range(40)], SCHEMAS["customers"])
+    orders = spark.createDataFrame(
+        [{"id": f"o{i:02}", "customer_phone": "", "payload": "{}", "customer_id": "c00", "created_at": at - i * hour} for i in range(60)]
+        + [{"id": "p", "customer_phone": "77", "payload": "{}", "customer_id": "c01", "created_at": at - 1.5 * hour}], SCHEMAS["shop_orders"])
+    nothing = [spark.createDataFrame([], SCHEMAS[name]) for name in ("messages", "rewards")]
+    found = customers.customer_360(people, orders, *nothing)
+    lists = {r["customer_id"]: r["order_ids"] for r in found.collect()}
+    every = [f"o{i:02}" for i in range(60)]
+    assert lists == {f"c{i:02}": every for i in range(40)} | {"c01": ["o00", "o01", "p", *every[2:]]}
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    for i, line in enumerate(plan):
+        if "Aggregate" in line and "collect_list" in line:
+            inside = itertools.takewhile(lambda j: depth[j] > depth[i], range(i + 1, len(plan)))
+            assert not any("Join" in plan[j] for j in inside)
