@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from souq.operators.components import connected_components
 from souq.operators.joins import salted_join
 from souq.operators.jsonmerge import as_map, merged_text
-from souq.plans import customers
+from souq.plans import catalog, customers
 from souq.sources.schemas import SCHEMAS
+from souq.sources.snapshot import Snapshot
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -68,3 +69,9 @@ def test_customer_documents_never_gather_pairs(spark):
         if "Aggregate" in line and "collect_list" in line:
             inside = itertools.takewhile(lambda j: depth[j] > depth[i], range(i + 1, len(plan)))
             assert not any("Join" in plan[j] for j in inside)
+
+
+def test_the_gram_index_is_never_broadcast(spark, sf001):
+    s = Snapshot(spark, sf001)
+    found = catalog.search_catalog(s.products, s.shop_orders)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
