@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -306,3 +307,14 @@ def test_word_encoder_equals_the_tokenizer():
     for text in ("", " \t\n", "It's o'clock'll 'd x's", "a.b,,c 12ab34 ١٢٣", "İstanbul ΟΔΟΣ é e\u0301 ﬁ 각", "x🙂🙂y \u200b \u00a0a\u2003b", "\x00a\x7f b\x1cc", "<|endoftext|> A", "word " * 5_000):
         ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text.encode()), np.uint32).tolist() == ids
+
+
+def test_segments_hold_little_more_than_their_text():
+    data = np.random.default_rng(1).integers(97, 123, 1 << 20).astype(np.uint8)
+    offsets = np.arange(0, len(data) + 1, 1 << 14)
+    repeats._Segments(data, offsets, 400)  # fills the tables that all slices share
+    tracemalloc.start()
+    kept = [repeats._Segments(data, offsets, 400) for _ in range(3)]
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < len(kept) * len(data)
