@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souq.operators.components import connected_components
+from souq.operators.holders import holders_at
 from souq.operators.joins import salted_join
 from souq.operators.jsonmerge import as_map, merged_text
 from souq.plans import catalog, customers
@@ -75,3 +76,11 @@ def test_the_gram_index_is_never_broadcast(spark, sf001):
     s = Snapshot(spark, sf001)
     found = catalog.search_catalog(s.products, s.shop_orders)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_holders_are_never_broadcast(spark):
+    """Blocks of holders are many more than the rows that they come from."""
+    holders = spark.createDataFrame([("k", "a", None, None, 5), ("k", "b", None, 2, None)], "key string, id string, created_at timestamp, since long, until long")
+    found = holders_at(holders, spark.createDataFrame([(3, "k"), (7, "k")], "seq long, key string"), 9)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.seq, r.lowest, r.highest) for r in found.collect()} == {(3, "a", "b"), (7, "b", "b")}
