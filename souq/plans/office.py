@@ -1,18 +1,22 @@
 """The admins' saves and deletions of branches, staff, currencies and stores.
 
 Names (for staff, role and phone) are taken, changed and freed again in log order.
-The calls are settled in passes, as in ``close``: each pass decides every call by
-who holds its keys at that moment if the decisions of the pass before are right,
-and the passes end when nothing changes.
+Calls that share a row or a name, directly or through others, form a group.  Each
+group is replayed in log order in one sweep, however long its calls wait for each
+other, and the groups are spread over the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souq.functions.text import js_trim
-from souq.operators.holders import holders_at, spans
+from souq.operators.components import component_labels
+from souq.operators.joins import shuffled
 from souq.operators.jsonmerge import as_map, merged_text, without_keys
 from souq.plans.legacy import SECRET_KEYS
 from souq.session import stored
@@ -51,33 +55,49 @@ def _key(kind: str, value: Column | str) -> Column:
     return F.concat(F.lit(f"{kind}:"), F.col("table"), F.lit(":"), value)
 
 
+def _replayed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide the calls of one group after the other.  Rows come by group and seq, the
+    stored ones first; only what the group's rows are called is kept in memory."""
+    group, names, holders = None, {}, {}
+    for batch in batches:
+        decided = []
+        for r in batch.to_pylist():
+            if r["group"] != group:
+                group, names, holders = r["group"], {}, {}
+            given, wants, reason = r["given_id"], r["wants"], None
+            others = holders.get(wants, set()) - {given}
+            if r["seq"] is None:
+                target, outcome = given, "stored"
+            elif given not in names if given is not None else r["deletes"]:
+                target, outcome = given, "ignored"
+            elif r["deletes"]:
+                target, outcome = given, "deleted"
+            else:
+                reason = r["fault"] or ("taken" if others and not r["shares"] else None)
+                target = given or (min(others) if others else r["fresh"])
+                outcome = "rejected" if reason else "updated" if target in names else "inserted"
+            if outcome not in ("ignored", "rejected"):
+                holders.get(names.pop(target, None), set()).discard(target)
+            if outcome in ("stored", "inserted", "updated"):
+                names[target] = wants
+                if wants is not None:
+                    holders.setdefault(wants, set()).add(target)
+            if outcome != "stored":
+                decided.append({"seq": r["seq"], "id": target, "outcome": outcome, "reason": reason})
+        yield pa.RecordBatch.from_pylist(decided, pa.schema([("seq", pa.int64()), *[(c, pa.string()) for c in ("id", "outcome", "reason")]]))
+
+
 def _settled(calls: DataFrame, rows: DataFrame) -> DataFrame:
-    """(seq, id, outcome, reason) of all ``calls``.  ``rows``: table, id, unique, created_at of the stored ones."""
-    last = calls.agg(F.max("seq")).first()[0] or 0
-    questions = stored(calls.select("seq", F.explode(F.array(_key("id", F.col("given_id")), _key("unique", F.col("wants")))).alias("key")).where("key is not null"))
-    before = rows.select("table", "id", "unique", "created_at", F.lit(None).cast("long").alias("seq"), F.lit(False).alias("deletes"))
-    own = Window.partitionBy("table", "id").orderBy(F.col("seq").asc_nulls_first())
-    decided = stored(calls.select("seq", F.lit("").alias("id"), F.lit("open").alias("outcome"), F.lit(None).cast("string").alias("reason")))
-    while True:
-        effects = calls.join(decided.where("outcome in ('inserted', 'updated', 'deleted')"), "seq").select(
-            "table", "id", F.col("wants").alias("unique"), F.col("ts").alias("created_at"), "seq", "deletes")
-        versions = before.unionByName(effects).withColumns({"since": F.col("seq"), "until": F.lead("seq").over(own)}).where("not deletes")
-        holders = holders_at(spans(versions.withColumn("keys", F.array(_key("id", F.col("id")), _key("unique", F.col("unique"))))), questions, last)
-        found = holders.groupBy("seq").agg(
-            F.bool_or(F.col("key").startswith("id:")).alias("exists"), F.max(F.when(F.col("key").startswith("unique:"), F.col("lowest"))).alias("holder"))
-        j = calls.join(found, "seq", "left")
-        currency = F.col("kind") == "currency_save"
-        lost = F.col("given_id").isNotNull() & ~F.coalesce("exists", F.lit(False))
-        taken = ~currency & (F.col("holder") != F.coalesce("given_id", F.lit("")))
-        reason = F.when(~F.col("deletes") & ~lost, F.coalesce("fault", F.when(taken, "taken")))
-        outcome = (F.when(lost | (F.col("deletes") & F.col("given_id").isNull()), "ignored").when(reason.isNotNull(), "rejected").when(F.col("deletes"), "deleted")
-                   .when(F.col("given_id").isNotNull() | (currency & F.col("holder").isNotNull()), "updated").otherwise("inserted"))
-        fresh = F.concat("table", F.lit("-"), F.md5(F.col("seq").cast("string")))
-        now = stored(j.select("seq", F.coalesce("given_id", F.when(currency, F.col("holder")), fresh).alias("id"), outcome.alias("outcome"), reason.alias("reason")))
-        was = decided.select("seq", F.struct("id", "outcome", "reason").alias("was"))
-        if now.join(was, "seq").where(~F.col("was").eqNullSafe(F.struct("id", "outcome", "reason"))).isEmpty():
-            return now
-        decided = now
+    """(seq, id, outcome, reason) of all ``calls``.  ``rows``: table, id, unique of the stored ones."""
+    fresh = F.concat("table", F.lit("-"), F.md5(F.col("seq").cast("string")))
+    asked = calls.select("table", "seq", "given_id", F.when(F.col("fault").isNull(), F.col("wants")).alias("wants"), "deletes", "fault",
+                         (F.col("kind") == "currency_save").alias("shares"), fresh.alias("fresh"))
+    every = asked.unionByName(rows.select("table", F.col("id").alias("given_id"), F.col("unique").alias("wants")), allowMissingColumns=True)
+    keyed = stored(every.withColumns({"u": _key("id", F.coalesce("given_id", "fresh")), "v": _key("unique", F.col("wants"))}))
+    groups = component_labels(keyed.select("u", F.coalesce("v", "u").alias("v")))
+    grouped = keyed.drop("v").join(shuffled(groups), F.col("u") == F.col("node")).withColumnRenamed("component", "group").drop("u", "node")
+    in_order = grouped.repartition("group").sortWithinPartitions("group", F.col("seq").asc_nulls_first())
+    return in_order.mapInArrow(_replayed, "seq long, id string, outcome string, reason string")
 
 
 def apply_office_saves(office_log: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -90,7 +110,7 @@ def apply_office_saves(office_log: DataFrame, tables: dict[str, DataFrame]) -> d
     rows = None
     for name, table in tables.items():
         role, phone = (F.col("role"), F.col("phone")) if name == "staff" else (F.lit(""), F.lit(""))
-        part = table.select(F.lit(name).alias("table"), "id", _unique(F.lit(name), role, phone, F.col("name")).alias("unique"), "created_at")
+        part = table.select(F.lit(name).alias("table"), "id", _unique(F.lit(name), role, phone, F.col("name")).alias("unique"))
         rows = part if rows is None else rows.unionByName(part)
     decided = _settled(calls, stored(rows))
     done = stored(calls.join(decided, "seq"))

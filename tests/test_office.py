@@ -10,6 +10,7 @@ import pytest
 
 from souq.functions.text import JS_WHITESPACE_CHARS
 from souq.plans import office
+from souq.session import stored
 from souq.sources.schemas import SCHEMAS
 from souq.sources.snapshot import Snapshot
 
@@ -97,3 +98,21 @@ def test_made_up_log(spark, seed):
                      "rate": r.choice([1, "2.5", -1, "abc"]), "url": r.choice(["u", ""]), "password": "made-up"}
         log.append((seq, ts, kind, None, json.dumps(args)))
     check(spark.createDataFrame([*log, *log[:9]], SCHEMAS["office_log"]), tables)
+
+
+def test_a_long_chain_takes_no_more_steps(spark, monkeypatch):
+    """Each branch takes the name that the one before has just given up, so every call hangs on all earlier ones."""
+    ts = dt.datetime(2024, 1, 1)
+    steps = []
+    monkeypatch.setattr(office, "stored", lambda df: steps.append(1) or stored(df))
+
+    def run(n):
+        steps.clear()
+        rows = [(f"b{i:02}", f"n{i:02}", "1", "active", "{}", ts, ts) for i in range(n)]
+        tables = {name: spark.createDataFrame(rows if name == "branches" else [], SCHEMAS[name]) for name in office.TABLES}
+        log = [(i, ts, "branch_save", None, json.dumps({"id": f"b{i:02}", "name": f"n{i - 1:02}" if i else "free", "phone": "1", "address": "here"})) for i in range(n)]
+        result = office.apply_office_saves(spark.createDataFrame(log, SCHEMAS["office_log"]), tables)["result"]
+        assert {r.outcome for r in result.collect()} == {"updated"}
+        return len(steps)
+
+    assert run(30) == run(3)
