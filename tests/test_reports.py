@@ -79,3 +79,25 @@ def test_suggestions_leave_out_what_was_ordered(spark):
     products = golden.frame(spark, "products", [{"id": p, "is_active": p != "z"} for p in "pqrsz"])
     got = sorted(tuple(r) for r in reports.suggested_products(carts, lines, products).collect())
     assert got == [("x", 1, "r", 2), ("x", 2, "s", 1), ("y", 1, "p", 1), ("y", 2, "r", 1)]
+
+
+def _most_rows(node) -> int:
+    """The most rows that any step of an executed plan put out."""
+    rows = node.metrics().get("numOutputRows")
+    inner = [getattr(node, name)() for kind, name in (("AdaptiveSparkPlanExec", "executedPlan"), ("QueryStageExec", "plan")) if node.getClass().getSimpleName().endswith(kind)]
+    children = node.children()
+    below = [*inner, *[children.apply(i) for i in range(children.size())]]
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, below)])
+
+
+def test_customers_do_not_meet_all_partners_of_a_popular_product(spark):
+    # Made-up baskets: all 300 customers order a, each with another product; three carts pair a with twelve more.
+    strong = [f"s{n}" for n in range(12)]
+    baskets = [(None, ["a", *strong])] * 3 + [(f"c{n}", ["a", f"w{n}"]) for n in range(300)]
+    carts = golden.frame(spark, "carts", [{"id": str(n), "customer_id": c, "status": "ordered"} for n, (c, _) in enumerate(baskets)])
+    lines = golden.frame(spark, "cart_items", [{"id": f"{n}{p}", "cart_id": str(n), "product_id": p} for n, (_, b) in enumerate(baskets) for p in b])
+    products = golden.frame(spark, "products", [{"id": p, "is_active": True} for p in ["a", *strong, *[f"w{n}" for n in range(300)]]])
+    found = reports.suggested_products(carts, lines, products)
+    got = found.collect()
+    assert sorted(tuple(r) for r in got) == sorted((f"c{n}", k, p, 3) for n in range(300) for k, p in enumerate(sorted(strong)[:10], 1))
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) < 30_000
