@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souq.plans import catalog, changes, legacy, orders, signups
+from souq.session import stored
 from souq.sources.snapshot import Snapshot
 from souq.streaming.state import EventStore, VersionedTable, change_stream, run_available, stream_home
 
@@ -89,6 +90,9 @@ def stream_order_changes(spark: SparkSession, snapshot: str, out: str | None = N
     """
     home = stream_home(spark, "stream_order_changes", out)
     snap = Snapshot(spark, snapshot)
+    # Of the payload only one key counts here; the rest would be most of what is shuffled.
+    settled = F.to_json(F.from_json("payload", "isSettled variant"))
+    slim = snap.shop_orders.select("id", "customer_id", "status", settled.alias("payload"), "updated_at")
     store = EventStore(spark, f"{home}/calls")
     result = VersionedTable(spark, f"{home}/result")
 
@@ -96,7 +100,7 @@ def stream_order_changes(spark: SparkSession, snapshot: str, out: str | None = N
         fresh = store.add(_with_order_id(batch), batch_id)
         touched = fresh.where(F.col("order_id").isNotNull()).select("order_id").distinct()
         calls = store.read().join(touched, "order_id", "left_semi")
-        their_orders = snap.shop_orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi")
+        their_orders = stored(slim.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi"))
         redone = changes.order_change_batch(their_orders, calls.drop("order_id"), snap.portal_sessions)["result"]
         last = calls.groupBy("order_id").agg(F.max("seq").alias("last_seq"))
         redone = redone.join(last, "order_id", "left")
